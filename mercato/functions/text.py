@@ -21,11 +21,11 @@ WHITESPACE_CLASS = (
 )
 _TRIM_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
-# One CSV field after its separating comma: either a quoted field (doubled
-# quotes inside, an optional closing quote, then any text up to the next
-# comma) or a plain run of non-comma characters.
-_CSV_FIELD = ',("(?:[^"]|"")*"?[^,]*|[^,]*)'
-_QUOTED_PARTS = '^"((?:[^"]|"")*)"?(.*)$'
+# One CSV field after its separating comma, in three groups: a quoted
+# field's inside (doubled quotes kept) and any text after its closing quote,
+# or a plain run of non-comma characters. A field that is absent from a
+# match yields '' in its unused groups.
+_CSV_FIELD = ',(?:"((?:[^"]|"")*)"?([^,]*)|([^,]*))'
 
 # A plain decimal number: optional sign, digits with an optional fraction (or
 # a bare fraction), optional exponent. Rejects nan, inf, 1_000, 5d, 12,500, $5.
@@ -43,9 +43,11 @@ def trim_unicode(col: Column) -> Column:
     """Strip leading and trailing white space, Unicode spaces included.
 
     Spark's ``trim`` only removes ASCII spaces, so tabs, U+00A0 and U+3000
-    would survive it.
+    would survive it. The replacement runs only when the first or last
+    character is white space, which most values are not.
     """
-    return F.regexp_replace(col, _TRIM_PATTERN, "")
+    ends = F.concat(F.substring(col, 1, 1), F.substring(col, -1, 1))
+    return F.when(ends.rlike(WHITESPACE_CLASS), F.regexp_replace(col, _TRIM_PATTERN, "")).otherwise(col)
 
 
 def blank_to_empty(col: Column) -> Column:
@@ -53,29 +55,34 @@ def blank_to_empty(col: Column) -> Column:
     return F.coalesce(trim_unicode(col), F.lit(""))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, _QUOTED_PARTS, 1)
-    tail = F.regexp_extract(field, _QUOTED_PARTS, 2)
-    return F.when(
-        field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail)
-    ).otherwise(field)
+def csv_line_parts(line: Column) -> Column:
+    """The pieces ``field_at`` reads a CSV line's fields from, as one struct.
 
-
-def split_csv_line(line: Column) -> Column:
-    """Split one CSV line into an array of unquoted field texts.
-
-    Commas inside double quotes do not split; a quoted field loses its
-    enclosing quotes and a doubled quote becomes one. An empty line yields
-    one empty field. Lines without any quote take the cheap ``split`` path.
+    Lines without a quote are only ``split`` on commas. Quoted lines are
+    matched field by field with one pattern whose three groups are read by
+    three ``regexp_extract_all`` calls, so no lambda is needed and the
+    expression stays inside generated code.
     """
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    quoted = F.transform(raw_fields, _unquote)
-    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
-
-
-def field_at(fields: Column, position: int) -> Column:
-    """0-based field of a split line, NULL when the line is shorter."""
-    return F.get(fields, position)
+    quoted = F.instr(line, '"') > 0
+    padded = F.concat(F.lit(","), line)
+    return F.struct(
+        F.when(~quoted, F.split(line, ",", -1)).alias("plain"),
+        F.when(quoted, F.regexp_extract_all(padded, F.lit(_CSV_FIELD), 1)).alias("inner"),
+        F.when(quoted, F.regexp_extract_all(padded, F.lit(_CSV_FIELD), 2)).alias("tail"),
+        F.when(quoted, F.regexp_extract_all(padded, F.lit(_CSV_FIELD), 3)).alias("bare"),
+    )
+
+
+def field_at(parts: Column, position: int) -> Column:
+    """0-based field of a line split by ``csv_line_parts``; NULL when the
+    line is shorter. A quoted field loses its enclosing quotes and a doubled
+    quote becomes one; an empty line yields one empty field."""
+    from_quoted = F.concat(
+        F.replace(F.get(parts["inner"], position), F.lit('""'), F.lit('"')),
+        F.get(parts["tail"], position),
+        F.get(parts["bare"], position),
+    )
+    return F.when(parts["inner"].isNotNull(), from_quoted).otherwise(F.get(parts["plain"], position))
 
 
 def parse_decimal(text: Column, precision: int = 18, scale: int = 4) -> Column:
@@ -109,10 +116,8 @@ def parse_wallclock_ntz(text: Column) -> Column:
     NULL unless the text is a readable, real calendar time (see
     ``DATETIME_TEXT``); ``2026-02-30`` and hour 24 are not.
     """
-    date_part = F.regexp_extract(text, DATETIME_TEXT, 1)
-    time_part = F.regexp_extract(text, DATETIME_TEXT, 2)
-    wallclock = F.concat_ws(" ", date_part, time_part).try_cast("timestamp_ntz")
-    return F.when(text.rlike(DATETIME_TEXT), wallclock)
+    without_zone = F.regexp_extract(text, r"^(.{16}[^Z+-]*)", 1)
+    return F.when(text.rlike(DATETIME_TEXT), without_zone.try_cast("timestamp_ntz"))
 
 
 def parse_wallclock_utc(text: Column) -> Column:

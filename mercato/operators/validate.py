@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from mercato.functions.text import (
     blank_to_empty,
+    csv_line_parts,
     field_at,
     parse_decimal,
     parse_wallclock_utc,
-    split_csv_line,
 )
 from mercato.plans import retail
 
@@ -36,17 +36,18 @@ def parse_csv_fields(feed: DataFrame, fields: Sequence[str], keep_line: bool = F
 
     Quotes are honoured, nothing is trimmed; a field absent from a short line
     is NULL, extra fields are dropped and an empty line gives '' for the
-    first field.
+    first field. The split is produced by a one-row ``inline`` generator:
+    filters on the fields cannot be pushed below a generator's output, so a
+    line is split once however many rules read its fields.
     """
-    parts = split_csv_line(F.col("line"))
-    cols = [F.col(c) for c in LINE_KEY]
-    if keep_line:
-        cols.append(F.col("line"))
-    lines = data_lines(feed).select(*cols, parts.alias("_fields"))
+    extra = [F.col("line")] if keep_line else []
+    lines = data_lines(feed).select(
+        *[F.col(c) for c in LINE_KEY], *extra, F.inline(F.array(F.struct(csv_line_parts(F.col("line")).alias("_parts"))))
+    )
     return lines.select(
         *[F.col(c) for c in LINE_KEY],
-        *([F.col("line")] if keep_line else []),
-        *[field_at(F.col("_fields"), i).alias(name) for i, name in enumerate(fields)],
+        *extra,
+        *[field_at(F.col("_parts"), i).alias(name) for i, name in enumerate(fields)],
     )
 
 

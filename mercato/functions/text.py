@@ -110,6 +110,32 @@ def instant_to_ntz(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch_ntz())
 
 
+UTC_ZONES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Universal", "Zulu")
+
+
+def session_is_utc() -> bool:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in UTC_ZONES
+
+
+def instants_to_ntz(col: Column) -> Column:
+    """An array of TIMESTAMP instants as zoneless UTC wall-clock values.
+
+    In a UTC session this is a plain cast, kept in generated code; in any
+    other session each element goes through epoch microseconds.
+    """
+    if session_is_utc():
+        return col.cast("array<timestamp_ntz>")
+    return F.transform(col, instant_to_ntz)
+
+
+def instant_to_ntz_fast(ts: Column) -> Column:
+    """``instant_to_ntz`` as a plain cast when the session zone is UTC."""
+    return ts.cast("timestamp_ntz") if session_is_utc() else instant_to_ntz(ts)
+
+
 def parse_wallclock_ntz(text: Column) -> Column:
     """Read a written date-time as its wall-clock value, ignoring any zone.
 

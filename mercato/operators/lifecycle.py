@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.numeric import hours_between
-from mercato.functions.text import instant_to_ntz
+from mercato.functions.text import instant_to_ntz_fast, instants_to_ntz
 from mercato.operators.nesting import one_row_per_key
 from mercato.plans import retail
 
@@ -34,23 +34,34 @@ def stage_silver(silver: DataFrame) -> DataFrame:
         F.col("store").alias("store_id"),
         F.col("raw_amount").cast("decimal(18,4)").alias("raw_amount"),
         "currency",
-        instant_to_ntz(F.col("processed_at")).alias("processed_at"),
+        instant_to_ntz_fast(F.col("processed_at")).alias("processed_at"),
         "batch_id",
         "history_status",
-        F.transform("history_date", instant_to_ntz).alias("history_date"),
+        instants_to_ntz(F.col("history_date")).alias("history_date"),
     )
 
 
-def first_time_of(status: str) -> Column:
+def events_by_status() -> Column:
+    """The history as ``(status, date)`` pairs sorted by status, then date.
+
+    In this order the first pair of a status holds its earliest date, so
+    first times are found with ``array_position`` instead of a lambda, and
+    the expression stays inside generated code. Event dates of a staged
+    history are never NULL.
+    """
+    return F.sort_array(F.arrays_zip(F.col("history_status").alias("s"), F.col("history_date").alias("d")))
+
+
+def first_time_of(status: str, events: Column | None = None) -> Column:
     """Earliest history date whose status equals ``status``; NULL if none."""
-    return F.array_min(
-        F.filter("history_date", lambda d, i: F.get(F.col("history_status"), i) == F.lit(status))
-    )
+    ev = events_by_status() if events is None else events
+    pos = F.array_position(ev["s"], F.lit(status))
+    return F.when(pos > 0, F.element_at(ev["d"], pos.cast("int")))
 
 
 def has_status(status: str) -> Column:
     """Whether any event has ``status``; false (never NULL) otherwise."""
-    return F.coalesce(F.exists("history_status", lambda s: s == F.lit(status)), F.lit(False))
+    return F.coalesce(F.array_contains("history_status", F.lit(status)), F.lit(False))
 
 
 def lifecycle(staged: DataFrame) -> DataFrame:

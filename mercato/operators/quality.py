@@ -72,28 +72,29 @@ def _row(check: Check, failures: Column) -> Column:
 
 def check_suite(models: dict[str, DataFrame], checks: Sequence[Check], rates: DataFrame | None = None) -> DataFrame:
     """Evaluate every check; one row per check with ``failures`` and
-    ``passed``. All not-null and accepted-value counts of a model share one
-    aggregation pass; each unique check is one grouped count."""
+    ``passed``. All not-null, accepted-value and USD checks of a model share
+    one aggregation pass; each unique check is one grouped count."""
     parts: list[DataFrame] = []
     for model, df in models.items():
         mine = [c for c in checks if c.model == model]
-        simple = [c for c in mine if c.kind in ("not_null", "accepted_values")]
-        if simple:
-            aggs = []
-            for c in simple:
-                if c.kind == "not_null":
-                    aggs.append(_row(c, F.count_if(F.col(c.column).isNull())))
-                else:
-                    bad = F.when(F.col(c.column).isNotNull() & ~F.col(c.column).isin(list(c.values)), F.col(c.column))
-                    aggs.append(_row(c, F.count_distinct(bad)))
+        if any(c.kind == "amount_usd_positive" for c in mine):
+            joined = join_rates(df, rates)
+            df = joined.withColumn("amount_usd", amount_usd_10(F.col("raw_amount"), F.col("rate_to_usd")))
+        aggs = []
+        for c in mine:
+            if c.kind == "not_null":
+                aggs.append(_row(c, F.count_if(F.col(c.column).isNull())))
+            elif c.kind == "accepted_values":
+                bad = F.when(F.col(c.column).isNotNull() & ~F.col(c.column).isin(list(c.values)), F.col(c.column))
+                aggs.append(_row(c, F.count_distinct(bad)))
+            elif c.kind == "amount_usd_positive":
+                aggs.append(_row(c, F.count_if(F.col(c.column).isNull() | (F.col(c.column) <= 0))))
+        if aggs:
             parts.append(df.agg(F.array(*aggs).alias("r")).select(F.inline("r")))
         for c in mine:
             if c.kind == "unique":
                 dup = check_unique(df, c.column)
                 parts.append(dup.agg(_row(c, F.count(F.lit(1))).alias("r")).select("r.*"))
-            elif c.kind == "amount_usd_positive":
-                bad = check_usd_positive(df, rates)
-                parts.append(bad.agg(_row(c, F.count(F.lit(1))).alias("r")).select("r.*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

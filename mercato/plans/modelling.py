@@ -108,7 +108,7 @@ def run_checks(staged_all: DataFrame, lifecycle: DataFrame, kpis: DataFrame, rat
 def check_suite(spark: SparkSession, folder: str) -> DataFrame:
     silver = silver_landing(spark, folder)
     rates = read_rates(spark, folder)
-    lc = L.transaction_lifecycle(silver)
+    lc = L.transaction_lifecycle(silver).checkpoint()
     return run_checks(L.stage_silver(silver), lc, M.daily_store_kpis(lc, rates), rates)
 
 

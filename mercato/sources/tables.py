@@ -22,12 +22,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` kept under ``folder``."""
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A delivered feed as text lines ``(file_name, line_no, line)``."""
-    return read_table(spark, folder, name).select("file_name", "line_no", "line")
+    """A delivered feed as text lines ``(file_name, line_no, line)``, spread
+    over the cores because every line is parsed before the first shuffle."""
+    return spread(read_table(spark, folder, name).select("file_name", "line_no", "line"))
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:

@@ -36,7 +36,9 @@ def sink_reject_audit(rejects: DataFrame, path: str) -> None:
 
 
 def read_reject_audit(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.AUDIT).options(**AUDIT_CSV).csv(path)
+    """Read an audit back; ``raw`` is always filled, so no text is taken as
+    NULL and an empty line reads back as ''."""
+    return spark.read.schema(schemas.AUDIT).options(**AUDIT_CSV).option("nullValue", "\u0000").csv(path)
 
 
 def materialize_table(df: DataFrame, name: str, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

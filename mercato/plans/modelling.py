@@ -142,9 +142,7 @@ def restate_gold_dates(
     lc = L.transaction_lifecycle(silver)
     in_range = lc.where(F.to_date("created_at").between(F.lit(lo), F.lit(hi)))
     fresh = M.daily_store_kpis(in_range, rates)
-    table_cols = spark.table(GOLD_TABLE).columns
-    sinks.replace_partitions(fresh.select(*table_cols), GOLD_TABLE)
-    spark.catalog.refreshTable(GOLD_TABLE)
+    sinks.replace_partitions(fresh, GOLD_TABLE, path, ("sale_date",))
     restated = spark.table(GOLD_TABLE).where(F.col("sale_date").between(F.lit(lo), F.lit(hi)))
     return M.order_daily_kpis(restated.select(*fresh.columns))
 

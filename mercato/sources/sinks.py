@@ -55,9 +55,14 @@ def materialize_table(df: DataFrame, name: str, path: str, partition_by: tuple[s
     return spark.table(name)
 
 
-def replace_partitions(df: DataFrame, name: str) -> None:
-    """Replace only the partitions of table ``name`` that ``df`` holds rows for."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+def replace_partitions(df: DataFrame, name: str, path: str, partition_by: tuple[str, ...]) -> None:
+    """Replace only the partitions of table ``name`` (stored at ``path``)
+    that ``df`` holds rows for; all other partitions stay as they were."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer.parquet(path)
+    spark = df.sparkSession
+    spark.catalog.refreshTable(name)
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:

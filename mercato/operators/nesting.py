@@ -43,9 +43,10 @@ def hot_keys(df: DataFrame, key: Keys, share: float = HOT_KEY_SHARE, min_rows: i
 
     Counting is a hash aggregate with map-side combine, so even a key with a
     third of the rows reaches the reducer as one partial count per task. The
-    result has at most ``1 / share`` rows.
+    counts are checkpointed, so the input is read once for both the total
+    and the hot set. The result has at most ``1 / share`` rows.
     """
-    counts = df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     total = counts.agg(F.sum("_n")).first()[0] or 0
     threshold = max(int(total * share), min_rows)
     return counts.where(F.col("_n") >= threshold).select(*_keys(key))

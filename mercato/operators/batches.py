@@ -81,3 +81,29 @@ def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     incoming = newer_than(latest, stored)
     kept = stored.join(incoming.select("id"), "id", "left_anti")
     return kept.unionByName(incoming)
+
+
+def restated_amount_changes(silver: DataFrame) -> DataFrame:
+    """Ids landed in several batches whose store, amount or currency differ
+    between the first landing (smallest batch, newest record in it) and the
+    last landing (greatest batch, newest record in it)."""
+    value = F.struct("store", "raw_amount", "currency")
+    grouped = silver.groupBy("id").agg(
+        F.count_distinct("batch_id").alias("_batches"),
+        F.min("batch_id").alias("first_batch_id"),
+        F.max("batch_id").alias("last_batch_id"),
+        F.min_by(value, F.struct(F.col("batch_id"), -F.unix_micros("processed_at"))).alias("_f"),
+        F.max_by(value, F.struct(F.col("batch_id"), F.unix_micros("processed_at"))).alias("_l"),
+    )
+    changed = grouped.where((F.col("_batches") >= 2) & ~F.col("_f").eqNullSafe(F.col("_l")))
+    return changed.select(
+        "id",
+        "first_batch_id",
+        "last_batch_id",
+        F.col("_f.store").alias("first_store"),
+        F.col("_l.store").alias("last_store"),
+        F.col("_f.raw_amount").alias("first_amount"),
+        F.col("_l.raw_amount").alias("last_amount"),
+        F.col("_f.currency").alias("first_currency"),
+        F.col("_l.currency").alias("last_currency"),
+    )

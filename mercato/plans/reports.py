@@ -3,18 +3,16 @@ returns its result as a DataFrame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.numeric import ratio_round
 from mercato.functions.text import blank_to_empty, file_day, instant_to_ntz
 from mercato.operators import batches as B
 from mercato.operators import lifecycle as L
-from mercato.operators import marts as M
 from mercato.operators import nesting
 from mercato.operators import reports as R
 from mercato.operators import validate as V
-from mercato.plans import retail
 from mercato.plans.ingest import routed_feeds, valid_logs, valid_sales
 from mercato.plans.modelling import current_staged, gold, silver_landing
 from mercato.schemas import SILVER_COLUMNS
@@ -101,7 +99,7 @@ def top_log_keys(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
         F.max("status_date").alias("last_seen"),
     )
     top = counts.orderBy(F.col("logs").desc(), F.col("transaction_id").asc()).limit(k)
-    w = R.Window.orderBy(F.col("logs").desc(), F.col("transaction_id").asc())
+    w = Window.orderBy(F.col("logs").desc(), F.col("transaction_id").asc())
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"),
         "transaction_id",
@@ -204,7 +202,7 @@ def approx_top_skus(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     the per-currency top-k is a window filtered on rank, which Spark limits
     per partition before it shuffles."""
     counts = valid_sales(spark, folder).groupBy("currency", "sku").agg(F.count(F.lit(1)).alias("approx_lines"))
-    w = R.Window.partitionBy("currency").orderBy(F.col("approx_lines").desc(), F.col("sku").asc())
+    w = Window.partitionBy("currency").orderBy(F.col("approx_lines").desc(), F.col("sku").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("currency", F.col("rank").cast("int"), "sku", F.col("approx_lines").cast("bigint"))
 
@@ -249,3 +247,33 @@ def upsert_silver_batches(
         merged.write.mode("overwrite").parquet(target)
         stored = read_silver(spark, target)
     return stored
+
+
+# --- delivery and restatement audits -----------------------------------------
+
+
+def late_sale_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from each sale's first CREATED event to the delivery day of the
+    sales file that carried it, per store: finds tills that upload late.
+
+    The kept sale line per id (as in the Silver build) is joined to the
+    first CREATED time of the id's valid logs. Both sides hold one row per
+    id, and the CREATED times come from a combined aggregate, so a replayed
+    id with many logs reaches the join as one row.
+    """
+    first = nesting.first_sale_per_id(valid_sales(spark, folder)).select("transaction_id", "store_id", "file_name")
+    created = (
+        valid_logs(spark, folder)
+        .where(F.col("status") == "CREATED")
+        .groupBy("transaction_id")
+        .agg(F.min("status_date").alias("_created"))
+    )
+    joined = first.join(created, "transaction_id")
+    lag = F.datediff(file_day(F.col("file_name")), F.to_date(instant_to_ntz(F.col("_created"))))
+    return joined.groupBy("store_id", lag.cast("int").alias("days_late")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("sales")
+    )
+
+
+def restated_amount_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return B.restated_amount_changes(silver_landing(spark, folder))

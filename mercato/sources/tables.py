@@ -50,7 +50,7 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     deliveries. ``file_name`` is the path relative to ``path``.
     """
     root = path.rstrip("/") + "/"
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     files = files.select(F.input_file_name().alias("_path"), F.col("value"))
     lines = files.select(
         F.regexp_replace(F.col("_path"), r"^.*?" + _escape(root.lstrip("/")), "").alias("file_name"),

@@ -212,3 +212,17 @@ def test_approximate_reports_within_bounds(spark, feeds, folder):
     for r in reports.approx_top_skus(spark, folder).collect():
         n = sum(counts[r.currency].values())
         assert abs(r.approx_lines - counts[r.currency][r.sku]) <= math.ceil(0.001 * n)
+
+
+def test_late_sale_arrivals(spark, feeds, folder):
+    created = {}
+    for e in feeds.logs:
+        if e["status"] == "CREATED":
+            k = e["transaction_id"]
+            created[k] = min(created.get(k, e["status_date"]), e["status_date"])
+    want = Counter()
+    for k, s in feeds.first_sales().items():
+        if k in created:
+            want[(s["store_id"], (_day(s["file_name"]) - created[k].date()).days)] += 1
+    want = Counter({(store, lag, n): 1 for (store, lag), n in want.items()})
+    assert_same_rows(spark_rows(reports.late_sale_arrivals(spark, folder)), want)

@@ -120,29 +120,51 @@ def route_logs(feed: DataFrame) -> DataFrame:
     return route(parsed, rules)
 
 
+def sales_columns() -> dict[str, Column]:
+    """The typed fields of a valid sales line, by output name."""
+    return {
+        "transaction_id": blank_to_empty(F.col("transaction_id")),
+        "store_id": blank_to_empty(F.col("store_id")),
+        "sku": blank_to_empty(F.col("sku")),
+        "amount": parse_decimal(blank_to_empty(F.col("amount")), retail.AMOUNT_PRECISION, retail.AMOUNT_SCALE),
+        "currency": blank_to_empty(F.col("currency")),
+    }
+
+
+def logs_columns() -> dict[str, Column]:
+    """The typed fields of a valid status-log line (time read as UTC)."""
+    return {
+        "transaction_id": blank_to_empty(F.col("transaction_id")),
+        "status": blank_to_empty(F.col("status_name")),
+        "status_date": parse_wallclock_utc(blank_to_empty(F.col("status_date"))),
+    }
+
+
 def valid_sales(routed: DataFrame) -> DataFrame:
     """Trimmed, typed valid sales from routed sales lines."""
-    return routed.where(F.col("reason").isNull()).select(
-        "file_name",
-        "line_no",
-        blank_to_empty(F.col("transaction_id")).alias("transaction_id"),
-        blank_to_empty(F.col("store_id")).alias("store_id"),
-        blank_to_empty(F.col("sku")).alias("sku"),
-        parse_decimal(blank_to_empty(F.col("amount")), retail.AMOUNT_PRECISION, retail.AMOUNT_SCALE).alias(
-            "amount"
-        ),
-        blank_to_empty(F.col("currency")).alias("currency"),
-    )
+    typed = [c.alias(n) for n, c in sales_columns().items()]
+    return routed.where(F.col("reason").isNull()).select("file_name", "line_no", *typed)
 
 
 def valid_logs(routed: DataFrame) -> DataFrame:
     """Trimmed valid status events, their time read as UTC wall clock."""
-    return routed.where(F.col("reason").isNull()).select(
+    typed = [c.alias(n) for n, c in logs_columns().items()]
+    return routed.where(F.col("reason").isNull()).select("file_name", "line_no", *typed)
+
+
+def both_sides(routed: DataFrame, typed: dict[str, Column]) -> DataFrame:
+    """Every line once with its ``side`` ('valid' or 'rejected'): typed
+    fields on valid lines, ``reason`` and the raw text on rejected ones.
+    Written partitioned by ``side``, one pass over a feed serves both the
+    valid rows and the audit."""
+    ok = F.col("reason").isNull()
+    return routed.select(
         "file_name",
         "line_no",
-        blank_to_empty(F.col("transaction_id")).alias("transaction_id"),
-        blank_to_empty(F.col("status_name")).alias("status"),
-        parse_wallclock_utc(blank_to_empty(F.col("status_date"))).alias("status_date"),
+        F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")).alias("side"),
+        *[F.when(ok, c).alias(n) for n, c in typed.items()],
+        "reason",
+        F.when(~ok, F.col("line")).alias("raw"),
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +33,29 @@ def silver_records(valid_sales: DataFrame, valid_logs: DataFrame, batch_id: Colu
     return nesting.nest_record(joined, processed_at, batch_id)
 
 
+def stage_routed(spark: SparkSession, folder: str, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Route both feeds once into a staging table partitioned by validity.
+
+    Returns (valid sales, valid logs, rejects) read back from it: the valid
+    partitions carry only typed fields, the rejected ones only reason and
+    raw text. The write cuts the lineage, so a lost executor never forces
+    the feeds to be parsed again.
+    """
+    sales, logs = routed_feeds(spark, folder)
+    for name, routed, typed in (("sales", sales, V.sales_columns()), ("logs", logs, V.logs_columns())):
+        V.both_sides(routed, typed).write.mode("overwrite").partitionBy("side").parquet(f"{path}/{name}")
+    back = {n: spark.read.parquet(f"{path}/{n}") for n in ("sales", "logs")}
+    vs = back["sales"].where(F.col("side") == "valid").select("file_name", "line_no", *list(V.sales_columns()))
+    vl = back["logs"].where(F.col("side") == "valid").select("file_name", "line_no", *list(V.logs_columns()))
+    rejects = V.union_rejects(
+        *[
+            back[n].where(F.col("side") == "rejected").select(F.lit(n).alias("source"), "file_name", "line_no", "reason", "raw")
+            for n in ("sales", "logs")
+        ]
+    )
+    return vs, vl, rejects
+
+
 def build_silver(
     spark: SparkSession,
     folder: str,
@@ -44,21 +66,15 @@ def build_silver(
     """Validate both feeds, write Silver and the reject audit, and return the
     Silver just written (read back, so lineage ends at the files).
 
-    The routed feeds are persisted across the two writes so each feed is
-    parsed once; both writes replace the previous run's output.
+    Each feed is parsed once, into a staging table partitioned by validity;
+    Silver is built from its valid partition and the audit from its rejected
+    one. Both writes replace the previous run's output.
     """
     out = out or work_dir(spark, "build_silver")
-    sales, logs = routed_feeds(spark, folder)
-    sales = sales.persist(StorageLevel.MEMORY_AND_DISK)
-    logs = logs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        silver = silver_records(V.valid_sales(sales), V.valid_logs(logs), F.lit(batch_id), run_time(processed_at))
-        sinks.sink_nested_parquet(silver, f"{out}/silver")
-        audit = V.union_rejects(V.rejects(sales, "sales"), V.rejects(logs, "logs"))
-        sinks.sink_reject_audit(audit, f"{out}/audit")
-    finally:
-        sales.unpersist()
-        logs.unpersist()
+    vs, vl, rejects = stage_routed(spark, folder, f"{out}/_routed")
+    silver = silver_records(vs, vl, F.lit(batch_id), run_time(processed_at))
+    sinks.sink_nested_parquet(silver, f"{out}/silver")
+    sinks.sink_reject_audit(rejects, f"{out}/audit")
     return read_silver(spark, f"{out}/silver")
 
 

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.session import cut_lineage
+
 # An id is hot when it holds at least this share of all rows. At most
 # 1 / HOT_KEY_SHARE ids can qualify, which bounds the broadcast side.
 HOT_KEY_SHARE = 0.001
@@ -46,7 +48,7 @@ def hot_keys(df: DataFrame, key: Keys, share: float = HOT_KEY_SHARE, min_rows: i
     counts are checkpointed, so the input is read once for both the total
     and the hot set. The result has at most ``1 / share`` rows.
     """
-    counts = df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    counts = cut_lineage(df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias("_n")))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     threshold = max(int(total * share), min_rows)
     return counts.where(F.col("_n") >= threshold).select(*_keys(key))

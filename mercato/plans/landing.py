@@ -15,7 +15,7 @@ from mercato.operators import lifecycle as L
 from mercato.operators import marts as M
 from mercato.operators import quality as Q
 from mercato.plans import modelling, retail
-from mercato.session import work_dir
+from mercato.session import cut_lineage, work_dir
 from mercato.sources import sinks
 from mercato.sources.tables import read_rates, read_table, spread
 
@@ -89,7 +89,7 @@ def gold_from_landing_json(spark: SparkSession, folder: str, out: str | None = N
     """
     out = out or work_dir(spark, "gold_from_landing_json")
     rates = sinks.load_seed(read_rates(spark, folder), modelling.RATES_TABLE, f"{out}/{modelling.RATES_TABLE}")
-    staged = sinks.materialize_view(stage_landing(landing_rows(spark, folder)).checkpoint(), modelling.STG_VIEW)
+    staged = sinks.materialize_view(cut_lineage(stage_landing(landing_rows(spark, folder))), modelling.STG_VIEW)
     life = sinks.materialize_view(L.lifecycle(staged), modelling.LIFECYCLE_VIEW)
     gold = sinks.materialize_table(
         M.daily_store_kpis(life, rates), modelling.GOLD_TABLE, f"{out}/{modelling.GOLD_TABLE}"

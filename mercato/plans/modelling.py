@@ -11,7 +11,7 @@ from mercato.operators import lifecycle as L
 from mercato.operators import marts as M
 from mercato.operators import quality as Q
 from mercato.plans import retail
-from mercato.session import work_dir
+from mercato.session import cut_lineage, work_dir
 from mercato.sources import sinks
 from mercato.sources.tables import read_rates, read_table
 
@@ -108,7 +108,7 @@ def run_checks(staged_all: DataFrame, lifecycle: DataFrame, kpis: DataFrame, rat
 def check_suite(spark: SparkSession, folder: str) -> DataFrame:
     silver = silver_landing(spark, folder)
     rates = read_rates(spark, folder)
-    lc = L.transaction_lifecycle(silver).checkpoint()
+    lc = cut_lineage(L.transaction_lifecycle(silver))
     return run_checks(L.stage_silver(silver), lc, M.daily_store_kpis(lc, rates), rates)
 
 

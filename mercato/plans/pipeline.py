@@ -8,7 +8,7 @@ from mercato.operators import lifecycle as L
 from mercato.operators import marts as M
 from mercato.operators import quality as Q
 from mercato.plans import ingest, landing, modelling, retail
-from mercato.session import work_dir
+from mercato.session import cut_lineage, work_dir
 from mercato.sources import sinks
 from mercato.sources.tables import read_rates
 
@@ -33,7 +33,7 @@ def raw_to_gold(
     sinks.materialize_table(landing.pack_landing(silver), landing.LANDING_TABLE, f"{out}/{landing.LANDING_TABLE}")
     rates = sinks.load_seed(read_rates(spark, folder), modelling.RATES_TABLE, f"{out}/{modelling.RATES_TABLE}")
     staged = sinks.materialize_view(L.stage_silver(silver), modelling.STG_VIEW)
-    life = sinks.materialize_view(L.lifecycle(staged).checkpoint(), modelling.LIFECYCLE_VIEW)
+    life = sinks.materialize_view(cut_lineage(L.lifecycle(staged)), modelling.LIFECYCLE_VIEW)
     gold = sinks.materialize_table(
         M.daily_store_kpis(life, rates), modelling.GOLD_TABLE, f"{out}/{modelling.GOLD_TABLE}"
     )

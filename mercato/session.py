@@ -84,3 +84,10 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def cut_lineage(df):
+    """Reliable checkpoint of ``df`` into the shared checkpoint folder, so a
+    lost executor never forces its lineage to be recomputed."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

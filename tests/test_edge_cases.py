@@ -1,4 +1,5 @@
-"""One small input per rule the sample data does not exercise."""
+"""One small input per rule the sample data does not exercise. Every feed
+line, id and store below is made up for the test."""
 
 from __future__ import annotations
 

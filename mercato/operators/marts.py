@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 
 from mercato.functions.numeric import ratio_round
 
+KPI_COLUMNS = (
+    "store_id",
+    "sale_date",
+    "currency",
+    "total_transactions",
+    "total_sales_usd",
+    "avg_conversion_time",
+    "refund_rate",
+    "ticket_promedio_usd",
+)
+
 # A side is broadcast only when it holds at most this many rows.
 BROADCAST_ROW_LIMIT = 100_000
 
@@ -87,18 +98,7 @@ def order_daily_kpis(kpis: DataFrame) -> DataFrame:
 def daily_store_kpis(lifecycle: DataFrame, rates: DataFrame) -> DataFrame:
     """The Gold fact table by store, sale date and currency, in its order."""
     kpis = kpis_by(lifecycle, rates, ["store_id", "sale_date", "currency"])
-    return order_daily_kpis(
-        kpis.select(
-            "store_id",
-            "sale_date",
-            "currency",
-            "total_transactions",
-            "total_sales_usd",
-            "avg_conversion_time",
-            "refund_rate",
-            "ticket_promedio_usd",
-        )
-    )
+    return order_daily_kpis(kpis.select(*KPI_COLUMNS))
 
 
 def country_daily_kpis(lifecycle: DataFrame, rates: DataFrame) -> DataFrame:

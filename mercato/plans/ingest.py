@@ -98,18 +98,24 @@ def daily_batch_silver(
     folder: str,
     processed_at: str = retail.DEFAULT_PROCESSED_AT,
     out: str | None = None,
+    days: list[str] | None = None,
 ) -> DataFrame:
     """Replay the daily ingest: the files of each delivery day alone give
     that day's Silver batch, with batch_id ``YYYYMMDD000000`` of the day.
 
     All days are built in one job keyed by (delivery_day, transaction_id)
-    and written partitioned by day with dynamic partition overwrite, so a
-    rerun of some days replaces only those days' folders.
+    and written partitioned by day with dynamic partition overwrite. Given
+    ``days`` (ISO dates), only those days are rebuilt and only their folders
+    are replaced; the other days stay as they were. Returns every day.
     """
     out = out or work_dir(spark, "daily_batch_silver")
     sales, logs = routed_feeds(spark, folder)
     vs = V.valid_sales(sales).withColumn("delivery_day", file_day(F.col("file_name")))
     vl = V.valid_logs(logs).withColumn("delivery_day", file_day(F.col("file_name")))
+    if days is not None:
+        wanted = [F.lit(d).cast("date") for d in days]
+        vs = vs.where(F.col("delivery_day").isin(wanted))
+        vl = vl.where(F.col("delivery_day").isin(wanted))
     batch = F.concat(F.date_format("delivery_day", "yyyyMMdd"), F.lit("000000"))
     first = nesting.first_sale_per_id(vs, ["delivery_day", "transaction_id"])
     joined = nesting.attach_history(first, vl, ["delivery_day", "transaction_id"])

@@ -226,3 +226,9 @@ def test_late_sale_arrivals(spark, feeds, folder):
             want[(s["store_id"], (_day(s["file_name"]) - created[k].date()).days)] += 1
     want = Counter({(store, lag, n): 1 for (store, lag), n in want.items()})
     assert_same_rows(spark_rows(reports.late_sale_arrivals(spark, folder)), want)
+
+
+def test_daily_batch_rerun_of_one_day_leaves_the_others(spark, folder, tmp_path):
+    full = spark_rows(ingest.daily_batch_silver(spark, folder, "2026-07-01T03:15:00Z", out=str(tmp_path)))
+    again = spark_rows(ingest.daily_batch_silver(spark, folder, "2026-07-01T03:15:00Z", out=str(tmp_path), days=["2026-03-02"]))
+    assert_same_rows(again, full)

@@ -34,24 +34,29 @@ def silver_records(valid_sales: DataFrame, valid_logs: DataFrame, batch_id: Colu
 
 
 def stage_routed(spark: SparkSession, folder: str, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Route both feeds once into a staging table partitioned by validity.
+    """Route both feeds once into a staging table partitioned by feed and
+    validity.
 
     Returns (valid sales, valid logs, rejects) read back from it: the valid
     partitions carry only typed fields, the rejected ones only reason and
-    raw text. The write cuts the lineage, so a lost executor never forces
-    the feeds to be parsed again.
+    raw text. Both feeds are written by one job, and the write cuts the
+    lineage, so a lost executor never forces the feeds to be parsed again.
     """
     sales, logs = routed_feeds(spark, folder)
-    for name, routed, typed in (("sales", sales, V.sales_columns()), ("logs", logs, V.logs_columns())):
-        V.both_sides(routed, typed).write.mode("overwrite").partitionBy("side").parquet(f"{path}/{name}")
-    back = {n: spark.read.parquet(f"{path}/{n}") for n in ("sales", "logs")}
-    vs = back["sales"].where(F.col("side") == "valid").select("file_name", "line_no", *list(V.sales_columns()))
-    vl = back["logs"].where(F.col("side") == "valid").select("file_name", "line_no", *list(V.logs_columns()))
+    both = (
+        V.both_sides(sales, V.sales_columns())
+        .withColumn("source", F.lit("sales"))
+        .unionByName(V.both_sides(logs, V.logs_columns()).withColumn("source", F.lit("logs")), allowMissingColumns=True)
+    )
+    both.write.mode("overwrite").partitionBy("source", "side").parquet(path)
+    back = spark.read.parquet(path)
+    side = {
+        (src, sd): back.where((F.col("source") == src) & (F.col("side") == sd)) for src in ("sales", "logs") for sd in ("valid", "rejected")
+    }
+    vs = side[("sales", "valid")].select("file_name", "line_no", *list(V.sales_columns()))
+    vl = side[("logs", "valid")].select("file_name", "line_no", *list(V.logs_columns()))
     rejects = V.union_rejects(
-        *[
-            back[n].where(F.col("side") == "rejected").select(F.lit(n).alias("source"), "file_name", "line_no", "reason", "raw")
-            for n in ("sales", "logs")
-        ]
+        *[side[(n, "rejected")].select("source", "file_name", "line_no", "reason", "raw") for n in ("sales", "logs")]
     )
     return vs, vl, rejects
 

@@ -54,7 +54,13 @@ def hot_keys(df: DataFrame, key: Keys, share: float = HOT_KEY_SHARE, min_rows: i
     return counts.where(F.col("_n") >= threshold).select(*_keys(key))
 
 
-def drop_hot_orphans(logs: DataFrame, parents: DataFrame, key: Keys) -> DataFrame:
+def drop_hot_orphans(
+    logs: DataFrame,
+    parents: DataFrame,
+    key: Keys,
+    share: float = HOT_KEY_SHARE,
+    min_rows: int = HOT_KEY_MIN_ROWS,
+) -> DataFrame:
     """Remove the rows of hot keys that have no parent row, map-side.
 
     ``parents`` must hold one row per key. The hot keys are found by a
@@ -63,7 +69,7 @@ def drop_hot_orphans(logs: DataFrame, parents: DataFrame, key: Keys) -> DataFram
     broadcast anti join, which needs no shuffle of the logs.
     """
     keys = _keys(key)
-    hot = hot_keys(logs, keys)
+    hot = hot_keys(logs, keys, share, min_rows)
     hot_orphans = hot.join(parents.select(*keys), keys, "left_anti")
     return logs.join(F.broadcast(hot_orphans), keys, "left_anti")
 
@@ -87,13 +93,19 @@ def collect_history(logs: DataFrame, key: Keys, status: str, date: str) -> DataF
     )
 
 
-def attach_history(sales: DataFrame, logs: DataFrame, key: Keys = "transaction_id") -> DataFrame:
+def attach_history(
+    sales: DataFrame,
+    logs: DataFrame,
+    key: Keys = "transaction_id",
+    hot_share: float = HOT_KEY_SHARE,
+    hot_min_rows: int = HOT_KEY_MIN_ROWS,
+) -> DataFrame:
     """Sales (one row per key) left-joined to their sorted histories.
 
     A sale without logs gets empty arrays; logs without a sale vanish.
     """
     keys = _keys(key)
-    logs = drop_hot_orphans(logs, sales, keys)
+    logs = drop_hot_orphans(logs, sales, keys, hot_share, hot_min_rows)
     kept = logs.join(sales.select(*keys), keys, "left_semi")
     histories = collect_history(kept, keys, "status", "status_date")
     joined = sales.join(histories, keys, "left")

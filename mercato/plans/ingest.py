@@ -10,7 +10,7 @@ from mercato.operators import nesting
 from mercato.operators import validate as V
 from mercato.plans import retail
 from mercato.schemas import SILVER_COLUMNS
-from mercato.session import work_dir
+from mercato.session import cut_lineage, work_dir
 from mercato.sources import sinks
 from mercato.sources.tables import read_feed, read_silver
 
@@ -88,7 +88,7 @@ def reject_audit(spark: SparkSession, folder: str, out: str | None = None) -> Da
     the audit CSV (replacing the last one) and returns the rows."""
     out = out or work_dir(spark, "reject_audit")
     sales, logs = routed_feeds(spark, folder)
-    audit = V.union_rejects(V.rejects(sales, "sales"), V.rejects(logs, "logs"))
+    audit = cut_lineage(V.union_rejects(V.rejects(sales, "sales"), V.rejects(logs, "logs")))
     sinks.sink_reject_audit(audit, f"{out}/audit")
     return audit
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.numeric import ratio_round
-from mercato.operators.lifecycle import first_time_of, has_status
+from mercato.operators.lifecycle import events_by_status, first_time_of, has_status
 from mercato.operators.marts import join_rates, usable_rate
 from mercato.plans import retail
 
@@ -222,3 +222,43 @@ def history_anomalies(staged: DataFrame) -> DataFrame:
     )
     any_flag = F.greatest(*[F.col(c) for c in flags.columns[1:]])
     return flags.where(any_flag)
+
+
+def minutes_between(start: Column, end: Column) -> Column:
+    """Minutes from ``start`` to ``end``, half away from zero to 2 places."""
+    return ratio_round(F.timestamp_diff("MICROSECOND", start, end), F.lit(60_000_000), 2, precision=18)
+
+
+def status_step_latency(staged: DataFrame) -> DataFrame:
+    """Exact (nearest-rank) median minutes from first CREATED to first
+    PENDING and from first PENDING to first COMPLETED, per store and hour of
+    creation: slow tills show up as long steps. A step whose end is missing
+    is left out of its median; ``n_*`` count the steps measured."""
+    events = events_by_status()
+    rows = staged.select(
+        "store_id",
+        first_time_of(retail.CREATED, events).alias("_c"),
+        first_time_of(retail.PENDING, events).alias("_p"),
+        first_time_of(retail.COMPLETED, events).alias("_d"),
+    ).where(F.col("_c").isNotNull())
+    steps = rows.select(
+        "store_id",
+        F.hour("_c").cast("int").alias("hour"),
+        minutes_between(F.col("_c"), F.col("_p")).alias("to_pending"),
+        minutes_between(F.col("_p"), F.col("_d")).alias("to_completed"),
+    )
+    keys = ["store_id", "hour"]
+    pending = nearest_rank_percentiles(steps, keys, "to_pending", [50]).select(
+        *keys, F.col("n").alias("n_to_pending"), F.col("p50").alias("median_to_pending")
+    )
+    completed = nearest_rank_percentiles(steps, keys, "to_completed", [50]).select(
+        *keys, F.col("n").alias("n_to_completed"), F.col("p50").alias("median_to_completed")
+    )
+    joined = pending.join(completed, keys, "full")
+    return joined.select(
+        *keys,
+        F.coalesce("n_to_pending", F.lit(0)).cast("bigint").alias("n_to_pending"),
+        "median_to_pending",
+        F.coalesce("n_to_completed", F.lit(0)).cast("bigint").alias("n_to_completed"),
+        "median_to_completed",
+    )

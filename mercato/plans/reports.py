@@ -60,6 +60,10 @@ def refund_lag(spark: SparkSession, folder: str) -> DataFrame:
     return R.refund_lag(current_staged(silver_landing(spark, folder)))
 
 
+def status_step_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return R.status_step_latency(current_staged(silver_landing(spark, folder)))
+
+
 def history_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return R.history_anomalies(current_staged(silver_landing(spark, folder)))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,14 @@ from mercato.sources import sinks
 from mercato.sources.tables import read_feed, read_silver
 
 
+def run_parameters(now: dt.datetime | None = None) -> tuple[str, str]:
+    """A run's ``(batch_id, processed_at)`` from one reading of the clock:
+    the batch id is that UTC time as 14 digits, processed_at the same time
+    in ISO form. Read once per run and passed to every job of the run."""
+    at = (now or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).replace(microsecond=0)
+    return at.strftime("%Y%m%d%H%M%S"), at.strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
 def run_time(processed_at: str) -> Column:
     """A run's processed_at as a TIMESTAMP literal (ISO text with a zone)."""
     return F.lit(processed_at).cast("timestamp")

@@ -27,3 +27,28 @@ def test_scan_text_lines_numbers_every_line(spark, tmp_path):
     ]
     reasons = {r.line_no: r.reason for r in V.route_sales(lines).where("file_name LIKE '%0620%'").collect()}
     assert reasons == {2: None, 3: "CSV parse error: empty line", 4: None}
+
+
+def test_run_parameters_share_one_clock_reading():
+    import datetime as dt
+
+    from mercato.plans.ingest import run_parameters
+
+    at = dt.datetime(2026, 7, 1, 3, 15, 0, 123456, tzinfo=dt.timezone(dt.timedelta(hours=-3)))
+    assert run_parameters(at) == ("20260701061500", "2026-07-01T06:15:00Z")
+
+
+def test_load_seed_csv_replaces_the_rates_table(spark, tmp_path):
+    from decimal import Decimal
+
+    from mercato.sources.sinks import load_seed_csv
+
+    csv = tmp_path / "rates.csv"
+    csv.write_text("currency,rate_to_usd\nCLP,950\nPEN,3.7\nARS,800\n")
+    first = load_seed_csv(spark, str(csv), "ref_exchange_rates", str(tmp_path / "table")).collect()
+    csv.write_text("currency,rate_to_usd\nCLP,931.25\n")
+    second = load_seed_csv(spark, str(csv), "ref_exchange_rates", str(tmp_path / "table")).collect()
+    assert sorted((r.currency, r.rate_to_usd) for r in first) == [
+        ("ARS", Decimal("800.000000")), ("CLP", Decimal("950.000000")), ("PEN", Decimal("3.700000"))
+    ]
+    assert [(r.currency, r.rate_to_usd) for r in second] == [("CLP", Decimal("931.250000"))]

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from mercato.session import cut_lineage
 
 # An id is hot when it holds at least this share of all rows. At most
-# 1 / HOT_KEY_SHARE ids can qualify, which bounds the broadcast side.
-HOT_KEY_SHARE = 0.001
-# Below this many rows no id is treated as hot.
-HOT_KEY_MIN_ROWS = 100_000
+# 1 / HOT_KEY_SHARE = 100,000 ids can qualify, which bounds the broadcast.
+HOT_KEY_SHARE = 0.00001
+# Below this many rows (what one task handles comfortably) no id is hot.
+HOT_KEY_MIN_ROWS = 1_000_000
 
 
 Keys = str | Sequence[str]

@@ -58,3 +58,17 @@ def test_load_seed_replaces_rows(spark, tmp_path):
     first = modelling.load_seed(spark, folder, out=str(tmp_path)).collect()
     again = modelling.load_seed(spark, folder, out=str(tmp_path)).collect()
     assert sorted(first) == sorted(again) == sorted(read_rates(spark, folder).collect())
+
+
+def test_upsert_resumes_after_the_last_committed_batch(spark, tmp_path):
+    from mercato.plans import reports as jobs
+    from mercato.session import list_dir
+
+    folder = str(data_root() / "sf0.01")
+    out = str(tmp_path / "upsert")
+    first = sorted(map(tuple, jobs.upsert_silver_batches(spark, folder, out=out, batches_per_commit=50).collect()))
+    versions = sorted(list_dir(spark, f"{out}/silver"))
+    again = sorted(map(tuple, jobs.upsert_silver_batches(spark, folder, out=out, batches_per_commit=50).collect()))
+    assert again == first
+    assert sorted(list_dir(spark, f"{out}/silver")) == versions
+    assert len(versions) >= 2

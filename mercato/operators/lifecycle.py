@@ -1,8 +1,9 @@
 """Staging and lifecycle measures of Silver records.
 
-The measures are read straight off each record's history arrays with
-higher-order functions, so deriving the lifecycle needs no unnest, no
-self-join and no shuffle: it is a projection of the staged rows.
+The measures are read straight off each record's history arrays (sorted
+``(status, date)`` pairs, ``array_position``, ``array_contains``), so
+deriving the lifecycle needs no unnest, no self-join and no shuffle: it is
+a projection of the staged rows, inside generated code.
 """
 
 from __future__ import annotations

@@ -143,11 +143,12 @@ def cogroup_by_key(sales: DataFrame, logs: DataFrame, key: str = "transaction_id
 
     Each side is collected with partial aggregation before its shuffle; the
     join of the two grouped sides is by key, reusing both partitionings.
+    Lists are sorted, so the result does not depend on arrival order.
     """
     s = sales.groupBy(key).agg(
-        F.collect_list(F.struct("store_id", "sku", "amount", "currency")).alias("sales")
+        F.sort_array(F.collect_list(F.struct("store_id", "sku", "amount", "currency"))).alias("sales")
     )
-    lg = logs.groupBy(key).agg(F.collect_list(F.struct("status", "status_date")).alias("logs"))
+    lg = logs.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("status", "status_date"))).alias("logs"))
     joined = s.join(lg, key, "full")
     return joined.select(
         key,

@@ -47,18 +47,23 @@ def blocks(data: bytes, window: int) -> Iterator[tuple[int, bytes]]:
 
 
 def digits(sums: np.ndarray, depth: int, window: int) -> np.ndarray:
-    """The digit of every window at a depth, from the text's rolling sums."""
+    """The digit of every window at a depth, from the text's rolling sums.
+
+    Digits above the last pass only select, so 48 bits do: a chance match costs
+    a little work. At the full depth all 64 bits count.
+    """
     starts = np.arange(len(sums) - depth)
-    return sliding_minimum(span_hashes(sums, starts, starts + depth), window - depth + 1)
+    found = sliding_minimum(span_hashes(sums, starts, starts + depth), window - depth + 1)
+    return found if depth == window else found >> np.uint64(16)
 
 
 def contexts(sums: np.ndarray, depth: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one digit: digit, context fingerprint (lowest bit
-    clear) and number of windows."""
+    """Runs of windows with one digit: digit, context fingerprint (56 bits, the
+    lowest clear) and number of windows."""
     found = digits(sums, depth, window)
     starts = np.flatnonzero(np.diff(found, prepend=~found[:1]))
     ends = np.append(starts[1:], len(found))
-    return found[starts], span_hashes(sums, starts, ends - 1 + window) & ~_OPEN, ends - starts
+    return found[starts], (span_hashes(sums, starts, ends - 1 + window) >> np.uint64(8)) & ~_OPEN, ends - starts
 
 
 def _first_pass(batches: Iterator[pa.RecordBatch], depth: int, window: int) -> Iterator[pa.RecordBatch]:

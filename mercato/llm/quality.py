@@ -64,7 +64,7 @@ def fit(
     if not rejected.any() or rejected.all():
         return LogisticModel(weights, -20.0)
     n, rate = len(rows), rejected.mean()
-    columns, owners = np.concatenate(rows), np.repeat(np.arange(n), [len(row) for row in rows])
+    columns, owners = np.concatenate(rows), np.repeat(np.arange(n, dtype=np.int32), [len(row) for row in rows])
     held = np.bincount(columns, minlength=FEATURES)
     deviation = np.bincount(columns, rejected[owners], FEATURES) - held * rate
     telling = np.flatnonzero(np.abs(deviation) > least_deviation * np.sqrt(held * rate * (1 - rate)))

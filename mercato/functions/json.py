@@ -18,9 +18,10 @@ JSON_WRITE_OPTIONS = {
 
 # A Python-style datetime call, with an optional tzinfo argument that may
 # itself hold (nested) calls: datetime.datetime(2026, 6, 20, 10, 0, tzinfo=<UTC>).
+# The repeated groups are possessive, so cut-off text of any length is safe.
 _DATETIME_CALL = (
     r"datetime\.datetime\(\s*([0-9]+(?:\s*,\s*[0-9]+)*)\s*"
-    r"(?:,\s*tzinfo\s*=\s*(?:[^()]|\((?:[^()]|\([^()]*\))*\))*)?\)"
+    r"(?:,\s*tzinfo\s*=\s*(?:[^()]|\((?:[^()]|\([^()]*+\))*+\))*+)?\)"
 )
 # Entries of a Python-style list separated by a newline (or a comma).
 _ENTRY_GAP = r"\}\s*,?\s*\{"
@@ -42,11 +43,17 @@ def history_to_json(status: Column, date: Column) -> Column:
     return nested_to_json(pairs)
 
 
+def read_whole(text: Column, data_type: str) -> Column:
+    """``from_json`` for text that is one value and nothing more; NULL when
+    anything follows the value."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{data_type}>")
+    return F.when(F.size(values) == 1, values[0])
+
+
 def unwrap_json_string(text: Column) -> Column:
     """Text that is one JSON string literal, decoded; other text unchanged."""
     t = trim_unicode(text)
-    decoded = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>")[0]
-    return F.when(t.startswith('"'), decoded).otherwise(t)
+    return F.when(t.startswith('"'), read_whole(t, "string")).otherwise(t)
 
 
 def repr_history_to_json(text: Column) -> Column:
@@ -88,12 +95,12 @@ def parse_history_text(text: Column) -> Column:
     """
     body = unwrap_json_string(text)
     is_repr = body.contains("datetime.datetime(") | body.startswith("[{'")
-    json_events = F.from_json(body, "array<struct<status:string,date:string>>")
+    json_events = read_whole(body, "array<struct<status:string,date:string>>")
     json_ok = _complete(json_events, lambda e: parse_wallclock_ntz(trim_unicode(e["date"])))
     json_typed = F.transform(
         json_ok, lambda e: F.struct(e["status"].alias("status"), parse_wallclock_ntz(trim_unicode(e["date"])).alias("date"))
     )
-    repr_events = F.from_json(repr_history_to_json(body), "array<struct<status:string,date:array<int>>>")
+    repr_events = read_whole(repr_history_to_json(body), "array<struct<status:string,date:array<int>>>")
     repr_ok = _complete(repr_events, lambda e: _datetime_parts(e["date"]))
     repr_typed = F.transform(
         repr_ok, lambda e: F.struct(e["status"].alias("status"), _datetime_parts(e["date"]).alias("date"))
@@ -105,7 +112,7 @@ def parse_history_text(text: Column) -> Column:
 def read_financials(text: Column) -> Column:
     """``{raw_amount decimal(18,4), currency}`` from the financials text;
     NULL fields when unreadable. Amounts round half up to 4 places."""
-    f = F.from_json(text, "struct<raw_amount:string,currency:string>")
+    f = read_whole(text, "struct<raw_amount:string,currency:string>")
     amount = trim_unicode(f["raw_amount"]).try_cast("decimal(18,4)")
     return F.struct(amount.alias("raw_amount"), f["currency"].alias("currency"))
 
@@ -113,7 +120,7 @@ def read_financials(text: Column) -> Column:
 def read_metadata(text: Column) -> Column:
     """``{processed_at timestamp_ntz, batch_id}``; the written wall-clock
     time with its offset ignored."""
-    m = F.from_json(text, "struct<processed_at:string,batch_id:string>")
+    m = read_whole(text, "struct<processed_at:string,batch_id:string>")
     return F.struct(
         parse_wallclock_ntz(trim_unicode(m["processed_at"])).alias("processed_at"),
         m["batch_id"].alias("batch_id"),

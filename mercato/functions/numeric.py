@@ -16,18 +16,20 @@ from pyspark.sql import functions as F
 def ratio_round(numerator: Column, denominator: Column, places: int, precision: int = 28) -> Column:
     """``numerator / denominator`` rounded half away from zero to ``places``.
 
-    Exact for decimal or integral operands: the magnitude is
-    ``(2 * 10^places * |n| + d) div (2 * d)`` and the sign of ``n`` is put
-    back. NULL when either side is NULL or the denominator is not positive.
+    Exact for decimal or integral operands: the whole part is the quotient
+    without its remainder, the fraction ``(2 * 10^places * (|n| % d) + d) div (2 * d)``, and the sign
+    of ``n`` is put back. (``div`` gives a BIGINT, which holds the fraction but
+    not a large ratio in units of the last place.) NULL when either side is NULL or the denominator is not positive.
     The result type is ``decimal(precision, places)``.
     """
     factor = 10**places
-    magnitude = F.call_function(
-        "div", F.abs(numerator) * F.lit(2 * factor) + denominator, denominator * F.lit(2)
-    )
-    signed = F.when(numerator < 0, -magnitude).otherwise(magnitude)
-    scaled = signed.cast("decimal(38,0)") / F.lit(factor).cast(f"decimal({places + 1},0)")
-    return F.when(denominator > 0, scaled.cast(f"decimal({precision},{places})"))
+    usable = F.when(denominator > 0, denominator)
+    remainder = F.abs(numerator) % usable
+    whole = (F.abs(numerator) - remainder) / usable
+    fraction = F.call_function("div", remainder * F.lit(2 * factor) + usable, usable * F.lit(2))
+    parts = fraction.cast("decimal(20,0)") / F.lit(factor).cast(f"decimal({places + 1},0)")
+    magnitude = whole.cast(f"decimal({precision},{places})") + parts.cast(f"decimal({places + 2},{places})")
+    return F.when(numerator < 0, -magnitude).otherwise(magnitude).cast(f"decimal({precision},{places})")
 
 
 def hours_between(start: Column, end: Column) -> Column:

@@ -24,8 +24,9 @@ _TRIM_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 # One CSV field after its separating comma, in three groups: a quoted
 # field's inside (doubled quotes kept) and any text after its closing quote,
 # or a plain run of non-comma characters. A field that is absent from a
-# match yields '' in its unused groups.
-_CSV_FIELD = ',(?:"((?:[^"]|"")*)"?([^,]*)|([^,]*))'
+# match yields '' in its unused groups. The repeated group is possessive: it
+# never steps back, so a field of any length needs no stack.
+_CSV_FIELD = ',(?:"((?:[^"]|"")*+)"?([^,]*)|([^,]*))'
 
 # A plain decimal number: optional sign, digits with an optional fraction (or
 # a bare fraction), optional exponent. Rejects nan, inf, 1_000, 5d, 12,500, $5.

@@ -23,8 +23,6 @@ from mercato.session import cut_lineage
 # An id is hot when it holds at least this share of all rows. At most
 # 1 / HOT_KEY_SHARE = 100,000 ids can qualify, which bounds the broadcast.
 HOT_KEY_SHARE = 0.00001
-# Below this many rows (what one task handles comfortably) no id is hot.
-HOT_KEY_MIN_ROWS = 1_000_000
 
 
 Keys = str | Sequence[str]
@@ -40,18 +38,16 @@ def one_row_per_key(df: DataFrame, key: Keys, order: Sequence[Column]) -> DataFr
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def hot_keys(df: DataFrame, key: Keys, share: float = HOT_KEY_SHARE, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """Keys holding at least ``share`` of the rows (and ``min_rows``).
+def hot_keys(df: DataFrame, key: Keys, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Keys holding at least ``share`` of the rows.
 
     Counting is a hash aggregate with map-side combine, so even a key with a
-    third of the rows reaches the reducer as one partial count per task. The
-    counts are checkpointed, so the input is read once for both the total
-    and the hot set. The result has at most ``1 / share`` rows.
+    third of the rows reaches the reducer as one partial count per task. Only
+    the hot set, at most ``1 / share`` rows, is written. ``df`` is read twice,
+    so pass staged rows.
     """
-    counts = cut_lineage(df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias("_n")))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    threshold = max(int(total * share), min_rows)
-    return counts.where(F.col("_n") >= threshold).select(*_keys(key))
+    counts = df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias("_n"))
+    return cut_lineage(counts.where(F.col("_n") >= df.count() * share).select(*_keys(key)))
 
 
 def drop_hot_orphans(
@@ -59,7 +55,6 @@ def drop_hot_orphans(
     parents: DataFrame,
     key: Keys,
     share: float = HOT_KEY_SHARE,
-    min_rows: int = HOT_KEY_MIN_ROWS,
 ) -> DataFrame:
     """Remove the rows of hot keys that have no parent row, map-side.
 
@@ -69,7 +64,7 @@ def drop_hot_orphans(
     broadcast anti join, which needs no shuffle of the logs.
     """
     keys = _keys(key)
-    hot = hot_keys(logs, keys, share, min_rows)
+    hot = hot_keys(logs, keys, share)
     hot_orphans = hot.join(parents.select(*keys), keys, "left_anti")
     return logs.join(F.broadcast(hot_orphans), keys, "left_anti")
 
@@ -98,14 +93,13 @@ def attach_history(
     logs: DataFrame,
     key: Keys = "transaction_id",
     hot_share: float = HOT_KEY_SHARE,
-    hot_min_rows: int = HOT_KEY_MIN_ROWS,
 ) -> DataFrame:
     """Sales (one row per key) left-joined to their sorted histories.
 
     A sale without logs gets empty arrays; logs without a sale vanish.
     """
     keys = _keys(key)
-    logs = drop_hot_orphans(logs, sales, keys, hot_share, hot_min_rows)
+    logs = drop_hot_orphans(logs, sales, keys, hot_share)
     kept = logs.join(sales.select(*keys), keys, "left_semi")
     histories = collect_history(kept, keys, "status", "status_date")
     joined = sales.join(histories, keys, "left")

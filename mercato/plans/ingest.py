@@ -59,7 +59,7 @@ def stage_routed(spark: SparkSession, folder: str, path: str) -> tuple[DataFrame
         .unionByName(V.both_sides(logs, V.logs_columns()).withColumn("source", F.lit("logs")), allowMissingColumns=True)
     )
     both.write.mode("overwrite").partitionBy("source", "side").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(both.schema).parquet(path)
     side = {
         (src, sd): back.where((F.col("source") == src) & (F.col("side") == sd)) for src in ("sales", "logs") for sd in ("valid", "rejected")
     }
@@ -119,14 +119,14 @@ def daily_batch_silver(
     that day's Silver batch, with batch_id ``YYYYMMDD000000`` of the day.
 
     All days are built in one job keyed by (delivery_day, transaction_id)
-    and written partitioned by day with dynamic partition overwrite. Given
+    and written partitioned by day. Given
     ``days`` (ISO dates), only those days are rebuilt and only their folders
     are replaced; the other days stay as they were. Returns every day.
     """
     out = out or work_dir(spark, "daily_batch_silver")
-    sales, logs = routed_feeds(spark, folder)
-    vs = V.valid_sales(sales).withColumn("delivery_day", file_day(F.col("file_name")))
-    vl = V.valid_logs(logs).withColumn("delivery_day", file_day(F.col("file_name")))
+    vs, vl, _ = stage_routed(spark, folder, f"{out}/_routed")
+    vs = vs.withColumn("delivery_day", file_day(F.col("file_name")))
+    vl = vl.withColumn("delivery_day", file_day(F.col("file_name")))
     if days is not None:
         wanted = [F.lit(d).cast("date") for d in days]
         vs = vs.where(F.col("delivery_day").isin(wanted))
@@ -135,10 +135,9 @@ def daily_batch_silver(
     first = nesting.first_sale_per_id(vs, ["delivery_day", "transaction_id"])
     joined = nesting.attach_history(first, vl, ["delivery_day", "transaction_id"])
     silver = nesting.nest_record(joined, run_time(processed_at), batch, keep=["delivery_day"])
-    silver.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_day").parquet(
-        f"{out}/silver"
-    )
-    back = spark.read.parquet(f"{out}/silver")
+    rebuilt = None if days is None else {dt.date.fromisoformat(day) for day in days}
+    sinks.replace_days(silver, f"{out}/silver", "delivery_day", lambda day: rebuilt is None or day in rebuilt)
+    back = spark.read.schema(silver.schema).parquet(f"{out}/silver")
     return back.select("delivery_day", *SILVER_COLUMNS)
 
 
@@ -164,7 +163,7 @@ def orphan_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Valid logs whose id matches no valid sale anywhere. Hot ids are
     matched map-side first so the anti join's shuffle stays balanced."""
     vs = valid_sales(spark, folder).select("transaction_id").distinct()
-    vl = valid_logs(spark, folder)
+    vl = cut_lineage(valid_logs(spark, folder))
     hot = nesting.hot_keys(vl, "transaction_id")
     hot_orphan = hot.join(vs, "transaction_id", "left_anti")
     hot_rows = vl.join(F.broadcast(hot_orphan), "transaction_id", "left_semi")

@@ -11,7 +11,7 @@ from mercato.operators import lifecycle as L
 from mercato.operators import marts as M
 from mercato.operators import quality as Q
 from mercato.plans import retail
-from mercato.session import cut_lineage, work_dir
+from mercato.session import cut_lineage, path_exists, work_dir
 from mercato.sources import sinks
 from mercato.sources.tables import read_rates, read_table
 
@@ -49,8 +49,8 @@ def daily_store_kpis(spark: SparkSession, folder: str, out: str | None = None) -
     """Build Gold from landed Silver and replace the ``fct_sales`` table."""
     out = out or work_dir(spark, "daily_store_kpis")
     kpis = gold(silver_landing(spark, folder), read_rates(spark, folder))
-    table = sinks.materialize_table(kpis, GOLD_TABLE, f"{out}/{GOLD_TABLE}")
-    return M.order_daily_kpis(table)
+    table = sinks.materialize_table(kpis, GOLD_TABLE, f"{out}/{GOLD_TABLE}", partition_by=("sale_date",))
+    return M.order_daily_kpis(table.select(*M.KPI_COLUMNS))
 
 
 def store_currency_revenue(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -126,23 +126,24 @@ def restate_gold_dates(
     """Recompute Gold for sale dates in ``[from_date, to_date]`` and replace
     only those dates' partitions of ``fct_sales``.
 
-    ``fct_sales`` is kept partitioned by ``sale_date``; the restatement
-    writes just the recomputed dates with dynamic partition overwrite, so
-    other dates and the NULL-date group stay as they were. When the table
-    does not exist yet it is first built in full.
+    The table is restated where the daily job published it: recomputed dates
+    are replaced, dates of the range that have no sales any more are emptied,
+    and other dates and the NULL-date group stay as they were. When there is
+    no such table yet, it is first built in full under ``out``.
     """
-    out = out or work_dir(spark, "restate_gold_dates")
-    path = f"{out}/{GOLD_TABLE}"
     silver = silver_landing(spark, folder)
     rates = read_rates(spark, folder)
     lo, hi = dt.date.fromisoformat(from_date), dt.date.fromisoformat(to_date)
-    if not spark.catalog.tableExists(GOLD_TABLE) or _table_path(spark, GOLD_TABLE) != path:
-        full = gold(silver, rates)
-        sinks.materialize_table(full, GOLD_TABLE, path, partition_by=("sale_date",))
+    path = _table_path(spark, GOLD_TABLE) if spark.catalog.tableExists(GOLD_TABLE) else None
+    if path is None or not path_exists(spark, path):
+        path = f"{out or work_dir(spark, 'restate_gold_dates')}/{GOLD_TABLE}"
+        sinks.materialize_table(gold(silver, rates), GOLD_TABLE, path, partition_by=("sale_date",))
     lc = L.transaction_lifecycle(silver)
     in_range = lc.where(F.to_date("created_at").between(F.lit(lo), F.lit(hi)))
     fresh = M.daily_store_kpis(in_range, rates)
-    sinks.replace_partitions(fresh, GOLD_TABLE, path, ("sale_date",))
+    sinks.replace_days(fresh, path, "sale_date", lambda day: day is not None and lo <= day <= hi)
+    spark.catalog.refreshTable(GOLD_TABLE)
+    spark.sql(f"ALTER TABLE {GOLD_TABLE} RECOVER PARTITIONS")
     restated = spark.table(GOLD_TABLE).where(F.col("sale_date").between(F.lit(lo), F.lit(hi)))
     return M.order_daily_kpis(restated.select(*fresh.columns))
 

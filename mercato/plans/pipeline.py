@@ -35,8 +35,8 @@ def raw_to_gold(
     staged = sinks.materialize_view(L.stage_silver(silver), modelling.STG_VIEW)
     life = sinks.materialize_view(cut_lineage(L.lifecycle(staged)), modelling.LIFECYCLE_VIEW)
     gold = sinks.materialize_table(
-        M.daily_store_kpis(life, rates), modelling.GOLD_TABLE, f"{out}/{modelling.GOLD_TABLE}"
-    )
+        M.daily_store_kpis(life, rates), modelling.GOLD_TABLE, f"{out}/{modelling.GOLD_TABLE}", partition_by=("sale_date",)
+    ).select(*M.KPI_COLUMNS)
     results = modelling.run_checks(staged, life, gold, rates)
     checks = sinks.materialize_table(results, "check_results", f"{out}/check_results")
     last_run_failed[out] = Q.suite_failed(checks)

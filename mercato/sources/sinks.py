@@ -7,14 +7,20 @@ part files written by all tasks in parallel, never a single file.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato import schemas
+from mercato.session import cut_lineage, list_dir
 
 # CSV options of the reject audit: every field quoted, quotes doubled, white
-# space kept, so that commas, quotes and padded text survive a read back.
+# space kept and only line feeds ending a row, so that commas, quotes, padding
+# and carriage returns survive a read back.
 AUDIT_CSV = {
+    "lineSep": "\n",
     "header": "false",
     "quoteAll": "true",
     "quote": '"',
@@ -55,14 +61,24 @@ def materialize_table(df: DataFrame, name: str, path: str, partition_by: tuple[s
     return spark.table(name)
 
 
-def replace_partitions(df: DataFrame, name: str, path: str, partition_by: tuple[str, ...]) -> None:
-    """Replace only the partitions of table ``name`` (stored at ``path``)
-    that ``df`` holds rows for; all other partitions stay as they were."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+def replace_days(df: DataFrame, path: str, column: str, wanted: Callable[[dt.date | None], bool]) -> None:
+    """Replace the days of a Parquet folder partitioned by the date ``column``.
+
+    ``df`` holds all rows of the ``wanted`` days and may be read from the same
+    folder. Wanted days for which it has no rows are replaced by empty files;
+    all other days stay as they were. Each day is replaced on its own, so a
+    run that stopped half-way is mended by running it again.
+    """
     spark = df.sparkSession
-    spark.catalog.refreshTable(name)
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    rows = cut_lineage(df)
+    filled = {row[0] for row in rows.select(column).distinct().collect()}
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    for name in list_dir(spark, path):
+        if name.startswith(f"{column}="):
+            value = name.partition("=")[2]
+            day = None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value)
+            if wanted(day) and day not in filled:
+                rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{name}")
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:

@@ -8,27 +8,15 @@ from pyspark.sql import functions as F
 from mercato import schemas
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when its files give fewer splits than
-    there are cores (a Parquet row group is never split, so one large row
-    group would otherwise be parsed by a single task). A scan of many files
-    already has enough splits and is returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` kept under ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A delivered feed as text lines ``(file_name, line_no, line)``, spread
-    over the cores because every line is parsed before the first shuffle."""
-    return spread(read_table(spark, folder, name).select("file_name", "line_no", "line"))
+    """A delivered feed as text lines ``(file_name, line_no, line)``. A row
+    group is one task's work, so land large feeds in row groups of a split."""
+    return read_table(spark, folder, name).select("file_name", "line_no", "line")
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:

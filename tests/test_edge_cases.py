@@ -212,10 +212,10 @@ def test_hot_orphan_ids_are_dropped_before_the_shuffle(spark):
     logs += ["TX-2,CREATED,2026-06-20T11:00:00Z", "TX-2,COMPLETED,2026-06-20T12:00:00Z"]
     s = V.validate_sales(feed(spark, "s_20260620.csv", [HEADER_S, "TX-1,S,P,10,CLP", "TX-2,S,P,5,PEN"]))
     lg = V.validate_status_logs(feed(spark, "l_20260620.csv", [HEADER_L, *logs]))
-    hot = sorted(r[0] for r in nesting.hot_keys(lg, "transaction_id", share=0.1, min_rows=5).collect())
+    hot = sorted(r[0] for r in nesting.hot_keys(lg, "transaction_id", share=0.1).collect())
     assert hot == ["TX-0", "TX-1"]
-    plain = nesting.attach_history(s, lg, hot_min_rows=10**9)
-    guarded = nesting.attach_history(s, lg, hot_share=0.1, hot_min_rows=5)
+    plain = nesting.attach_history(s, lg, hot_share=2.0)
+    guarded = nesting.attach_history(s, lg, hot_share=0.1)
     assert "BroadcastHashJoin" in guarded._jdf.queryExecution().executedPlan().toString()
     rows = {r.transaction_id: len(r.history_status) for r in guarded.collect()}
     assert rows == {"TX-1": 12, "TX-2": 2}

@@ -1,4 +1,4 @@
-"""The ten-sale, nineteen-log sample run through every layer, against results
+"""A small sample of sales and logs run through every layer, against results
 derived by hand."""
 
 from __future__ import annotations
@@ -17,43 +17,36 @@ from mercato.operators import validate as V
 from mercato.plans import retail
 from mercato.plans.ingest import silver_records
 
-# A made-up ten-sale sample for the test, with planted faults.
+# Eight sales made up for this test; three of them are faulty on purpose.
 SALES = [
     "transaction_id,store_id,sku,amount,currency",
-    "TX-001,ST-CHI-01,PROD-100,28500,CLP",
-    "TX-002,ST-PER-01,PROD-200,150.50,PEN",
-    "TX-003,ST-ARG-02,PROD-100,12000,ARS",
-    "TX-004,ST-CHI-02,PROD-300,-5000,CLP",
-    "TX-005,ST-PER-02,PROD-100,0,PEN",
-    "TX-006,ST-ARG-01,,4500,ARS",
-    "TX-007,,PROD-200,95000,CLP",
-    "TX-008,ST-CHI-01,PROD-400,INVALID_AMT,CLP",
-    "TX-009,ST-PER-01,PROD-300,75.00,PEN",
-    "TX-010,ST-ARG-02,PROD-400,32000,ARS",
+    "A-11,ST-PE-LIM-004,SKU-7,740.00,PEN",
+    "A-12,ST-PE-LIM-004,SKU-9,92.50,PEN",
+    "A-13,ST-CL-VAP-002,SKU-7,19000,CLP",
+    "A-14,ST-AR-COR-003,SKU-1,abc,ARS",
+    "A-15,ST-AR-COR-003,SKU-2,64000.40,ARS",
+    "A-16,,SKU-3,4750,CLP",
+    "A-17,ST-CL-VAP-002,   ,800,CLP",
+    "A-18,ST-CL-VAP-002,SKU-4,-1,CLP",
 ]
 
-# Made-up status logs for the sample sales above.
+# Status logs made up for these sales, one of an unknown sale, one faulty.
 LOGS = [
     "transaction_id,status_name,status_date",
-    "TX-001,CREATED,2026-06-20T10:00:00Z",
-    "TX-001,PENDING,2026-06-20T10:05:00Z",
-    "TX-001,COMPLETED,2026-06-20T10:30:00Z",
-    "TX-002,CREATED,2026-06-20T11:15:00Z",
-    "TX-002,PENDING,2026-06-20T11:20:00Z",
-    "TX-003,CREATED,2026-06-20T12:00:00Z",
-    "TX-003,PENDING,2026-06-20T12:02:00Z",
-    "TX-003,COMPLETED,2026-06-20T14:15:00Z",
-    "TX-003,REFUNDED,2026-06-21T09:00:00Z",
-    "TX-004,CREATED,2026-06-20T13:00:00Z",
-    "TX-005,CREATED,2026-06-20T14:00:00Z",
-    "TX-006,CREATED,2026-06-20T15:00:00Z",
-    "TX-007,CREATED,2026-06-20T16:00:00Z",
-    "TX-008,CREATED,2026-06-20T17:00:00Z",
-    "TX-009,CREATED,2026-06-20T18:00:00Z",
-    "TX-009,PENDING,2026-06-20T18:10:00Z",
-    "TX-009,COMPLETED,2026-06-20T18:12:00Z",
-    "TX-010,CREATED,2026-06-20T19:00:00Z",
-    "TX-010,BAD_STATUS,2026-06-20T19:30:00Z",
+    "A-11,CREATED,2026-03-02T08:00:00Z",
+    "A-11,COMPLETED,2026-03-02T08:45:00Z",
+    "A-12,REFUNDED,2026-03-09T16:20:00Z",
+    "A-12,CREATED,2026-03-02T09:00:00Z",
+    "A-12,PENDING,2026-03-02T09:01:00Z",
+    "A-12,COMPLETED,2026-03-02T13:00:00Z",
+    "A-13,PENDING,2026-03-02T10:00:00Z",
+    "A-13,CREATED,2026-03-02T09:50:00Z",
+    "A-14,CREATED,2026-03-02T11:00:00Z",
+    "A-15,CREATED,2026-03-03T00:30:00Z",
+    "A-15,COMPLETED,2026-03-03T00:36:00Z",
+    "A-15,VOID,2026-03-04T00:00:00Z",
+    "A-16,CREATED,2026-03-02T23:59:59Z",
+    "A-99,COMPLETED,2026-03-02T12:00:00Z",
 ]
 
 
@@ -84,56 +77,58 @@ def test_rejects_and_their_reasons(layers):
         for r in V.union_rejects(V.rejects(layers["sales"], "sales"), V.rejects(layers["logs"], "logs")).collect()
     )
     assert got == [
-        ("logs", "TX-010", "Invalid status: BAD_STATUS"),
-        ("sales", "TX-004", "Financial anomaly: not positive"),
-        ("sales", "TX-005", "Financial anomaly: not positive"),
-        ("sales", "TX-006", "Missing required field: sku"),
-        ("sales", "TX-008", "Financial anomaly: not a number"),
+        ("logs", "A-15", "Invalid status: VOID"),
+        ("sales", "A-14", "Financial anomaly: not a number"),
+        ("sales", "A-17", "Missing required field: sku"),
+        ("sales", "A-18", "Financial anomaly: not positive"),
     ]
 
 
-def test_silver_has_six_rows_and_fourteen_events(layers):
+def test_silver_has_one_row_per_valid_sale(layers):
     rows = {r.id: r for r in layers["silver"].collect()}
-    assert sorted(rows) == ["TX-001", "TX-002", "TX-003", "TX-007", "TX-009", "TX-010"]
-    assert sum(len(r.history_status) for r in rows.values()) == 14
-    assert rows["TX-007"].store == ""
-    assert rows["TX-003"].history_status == ["CREATED", "PENDING", "COMPLETED", "REFUNDED"]
+    assert sorted(rows) == ["A-11", "A-12", "A-13", "A-15", "A-16"]
+    assert sum(len(r.history_status) for r in rows.values()) == 11
+    assert rows["A-16"].store == ""
+    assert rows["A-12"].history_status == ["CREATED", "PENDING", "COMPLETED", "REFUNDED"]
     assert {r.batch_id for r in rows.values()} == {"20260621000000"}
 
 
-def test_four_valid_logs_are_orphans(layers):
+def test_two_valid_logs_are_orphans(layers):
     valid = V.valid_logs(layers["logs"])
     sale_ids = V.valid_sales(layers["sales"]).select("transaction_id")
-    assert valid.join(sale_ids, "transaction_id", "left_anti").count() == 4
+    assert valid.join(sale_ids, "transaction_id", "left_anti").count() == 2
 
 
 def test_lifecycle_hours(layers):
     got = {r.transaction_id: (r.conversion_time_hours, r.is_refunded) for r in layers["life"].collect()}
-    assert got["TX-001"] == (Decimal("0.50"), False)
-    assert got["TX-002"] == (None, False)
-    assert got["TX-003"] == (Decimal("2.25"), True)
-    assert got["TX-009"] == (Decimal("0.20"), False)
+    assert got == {
+        "A-11": (Decimal("0.75"), False),
+        "A-12": (Decimal("4.00"), True),
+        "A-13": (None, False),
+        "A-15": (Decimal("0.10"), False),
+        "A-16": (None, False),
+    }
 
 
 def test_daily_store_kpis(spark, layers):
     got = [tuple(r) for r in M.daily_store_kpis(layers["life"], rates(spark)).collect()]
-    day = dt.date(2026, 6, 20)
-    want = [
-        ("", day, "CLP", 1, Decimal("100.00"), None, Decimal("0.00"), Decimal("100.00")),
-        ("ST-PER-01", day, "PEN", 2, Decimal("60.95"), Decimal("0.20"), Decimal("0.00"), Decimal("30.47")),
-        ("ST-ARG-02", day, "ARS", 2, Decimal("55.00"), Decimal("2.25"), Decimal("50.00"), Decimal("27.50")),
-        ("ST-CHI-01", day, "CLP", 1, Decimal("30.00"), Decimal("0.50"), Decimal("0.00"), Decimal("30.00")),
+    day = dt.date(2026, 3, 2)
+    zero = Decimal("0.00")
+    assert got == [
+        ("ST-AR-COR-003", dt.date(2026, 3, 3), "ARS", 1, Decimal("80.00"), Decimal("0.10"), zero, Decimal("80.00")),
+        ("ST-PE-LIM-004", day, "PEN", 2, Decimal("225.00"), Decimal("2.38"), Decimal("50.00"), Decimal("112.50")),
+        ("ST-CL-VAP-002", day, "CLP", 1, Decimal("20.00"), None, zero, Decimal("20.00")),
+        ("", day, "CLP", 1, Decimal("5.00"), None, zero, Decimal("5.00")),
     ]
-    assert got == want
 
 
 def test_store_currency_revenue(layers):
     got = [tuple(r) for r in M.store_currency_revenue(layers["staged"]).collect()]
     assert got == [
-        ("", "CLP", 1, Decimal("95000.0000")),
-        ("ST-ARG-02", "ARS", 2, Decimal("44000.0000")),
-        ("ST-CHI-01", "CLP", 1, Decimal("28500.0000")),
-        ("ST-PER-01", "PEN", 2, Decimal("225.5000")),
+        ("ST-AR-COR-003", "ARS", 1, Decimal("64000.4000")),
+        ("ST-CL-VAP-002", "CLP", 1, Decimal("19000.0000")),
+        ("", "CLP", 1, Decimal("4750.0000")),
+        ("ST-PE-LIM-004", "PEN", 2, Decimal("832.5000")),
     ]
 
 

@@ -111,7 +111,11 @@ def compare_groups(members: DataFrame, are_linked: Callable[[list, list | None],
             found = pd.concat([found, other])
         return found[found["n_links"] > 0]
 
-    found = placed.groupBy("group_id", "low", "high").applyInPandas(compare, "id long, n_links long, label long")
+    task = ["group_id", "low", "high"]
+    # A fixed number of partitions: comparing takes time, not space, and few
+    # bytes would otherwise be merged into one task.
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = placed.repartition(partitions, *task).groupBy(*task).applyInPandas(compare, "id long, n_links long, label long")
     return cut_lineage(found)
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from mercato.llm.words import BLOCK_BYTES, byte_sums, span_hashes
 
 _OPEN = np.uint64(1)
+_SELECTING = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -50,11 +51,12 @@ def digits(sums: np.ndarray, depth: int, window: int) -> np.ndarray:
     """The digit of every window at a depth, from the text's rolling sums.
 
     Digits above the last pass only select, so 48 bits do: a chance match costs
-    a little work. At the full depth all 64 bits count.
+    a little work. (They are the upper bits: in a shuffled row the zeros then lie
+    beside those of the id and compress away.) At the full depth all 64 count.
     """
     starts = np.arange(len(sums) - depth)
     found = sliding_minimum(span_hashes(sums, starts, starts + depth), window - depth + 1)
-    return found if depth == window else found >> np.uint64(16)
+    return found if depth == window else found & _SELECTING
 
 
 def contexts(sums: np.ndarray, depth: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,6 +74,8 @@ def _first_pass(batches: Iterator[pa.RecordBatch], depth: int, window: int) -> I
         for key, text in zip(batch["id"].to_numpy(zero_copy_only=False), batch["text"], strict=True):
             for _, piece in blocks(text.as_py(), window):
                 digit, context, _ = contexts(byte_sums(piece), depth, window)
+                context, first = np.unique(context, return_index=True)
+                digit = digit[first]
                 ids.append(np.full(len(digit), key))
                 keys.append(digit)
                 found.append(context)
@@ -194,6 +198,7 @@ def remove_repeated_passages(
     known = (
         states.where(repeated_context | left_open)
         .select("id", F.when(repeated_context, F.col("context")).otherwise(F.col("context").bitwiseOR(1)).alias("mark"))
+        .repartition("id")  # few marks of an id meet before the shuffle; partial sets would only add bytes
         .groupBy("id")
         .agg(F.collect_set("mark").alias("known"))
     )
@@ -203,7 +208,7 @@ def remove_repeated_passages(
         rows = found.select("id", "digit").withColumns(
             {"least": F.min("id").over(same_digit), "most": F.max("id").over(same_digit)}
         )
-        return rows.where(is_shared).groupBy("id").agg(F.collect_set("digit").alias(name))
+        return rows.where(is_shared).select("id", "digit").repartition("id").groupBy("id").agg(F.collect_set("digit").alias(name))
 
     second = marked.select("id", F.explode(second_digits("text", "known")).alias("digit"))
     deeper = marked.join(shared(second, F.expr("least < most"), "shared"), "id", "left")

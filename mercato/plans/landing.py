@@ -84,7 +84,7 @@ def gold_from_landing_json(spark: SparkSession, folder: str, out: str | None = N
     """The modelling run over the landing table: seed the rates, publish
     staging and lifecycle views, replace ``fct_sales`` and run the checks.
 
-    Failing checks are reported in ``last_check_results`` and never raise.
+    Failing checks are reported as rows and never raise.
     """
     out = out or work_dir(spark, "gold_from_landing_json")
     rates = sinks.load_seed(read_rates(spark, folder), modelling.RATES_TABLE, f"{out}/{modelling.RATES_TABLE}")

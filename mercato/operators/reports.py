@@ -262,3 +262,39 @@ def status_step_latency(staged: DataFrame) -> DataFrame:
         F.coalesce("n_to_completed", F.lit(0)).cast("bigint").alias("n_to_completed"),
         "median_to_completed",
     )
+
+
+def store_silent_days(lifecycle: DataFrame, window: int = 28, min_days: int = 24) -> DataFrame:
+    """Days without a sale of a store that usually sells, while others of its
+    country (the same currency) sold.
+
+    A store usually sells if the ``window`` days up to its last sale day before
+    the gap hold at least ``min_days`` sale days. Gaps are read off neighbouring
+    sale days, so only their days are listed, not every store and day.
+    """
+    store = ["store_id", "currency"]
+    days = (
+        lifecycle.where("created_at is not null and store_id <> ''")
+        .select(*store, F.to_date("created_at").alias("day"))
+        .distinct()
+    )
+    selling = days.groupBy("currency", "day").agg(F.count(F.lit(1)).alias("stores_selling"))
+    last = selling.groupBy("currency").agg(F.max("day").alias("last_day"))
+    in_order = Window.partitionBy(*store).orderBy("number")
+    gaps = (
+        days.withColumn("number", F.unix_date("day"))
+        .withColumns(
+            {
+                "recent": F.count(F.lit(1)).over(in_order.rangeBetween(1 - window, 0)),
+                "next_day": F.lead("day").over(in_order),
+            }
+        )
+        .where(F.col("recent") >= min_days)
+        .join(last, "currency")
+        .withColumn("end", F.coalesce(F.date_sub("next_day", 1), "last_day"))
+        .where("end > day")
+    )
+    silent = gaps.select(
+        *store, F.col("day").alias("last_sale_date"), F.explode(F.sequence(F.date_add("day", 1), F.col("end"))).alias("day")
+    )
+    return silent.join(selling, ["currency", "day"]).select(*store, "day", "last_sale_date", "stores_selling")

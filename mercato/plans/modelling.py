@@ -135,7 +135,8 @@ def restate_gold_dates(
     rates = read_rates(spark, folder)
     lo, hi = dt.date.fromisoformat(from_date), dt.date.fromisoformat(to_date)
     path = _table_path(spark, GOLD_TABLE) if spark.catalog.tableExists(GOLD_TABLE) else None
-    if path is None or not path_exists(spark, path):
+    by_day = path and any(c.name == "sale_date" and c.isPartition for c in spark.catalog.listColumns(GOLD_TABLE))
+    if not by_day or not path_exists(spark, path):
         path = f"{out or work_dir(spark, 'restate_gold_dates')}/{GOLD_TABLE}"
         sinks.materialize_table(gold(silver, rates), GOLD_TABLE, path, partition_by=("sale_date",))
     lc = L.transaction_lifecycle(silver)

@@ -281,3 +281,9 @@ def late_sale_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def restated_amount_changes(spark: SparkSession, folder: str) -> DataFrame:
     return B.restated_amount_changes(silver_landing(spark, folder))
+
+
+def store_silent_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Outages and missing uploads: days on which a store that usually sells
+    recorded nothing."""
+    return R.store_silent_days(L.transaction_lifecycle(silver_landing(spark, folder)))

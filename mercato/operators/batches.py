@@ -6,6 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.operators import lifecycle as L
+from mercato.operators.marts import KPI_COLUMNS, join_rates, kpi_measures, priced_amount, usable_rate
+
 
 def batch_summary(silver: DataFrame) -> DataFrame:
     """Per batch: records, distinct and restated ids, repeated records,
@@ -107,3 +110,82 @@ def restated_amount_changes(silver: DataFrame) -> DataFrame:
         F.col("_f.currency").alias("first_currency"),
         F.col("_l.currency").alias("last_currency"),
     )
+
+
+def transaction_versions(silver: DataFrame) -> DataFrame:
+    """Every version of each landed record with the time it was valid.
+
+    A record that repeats the one before it (in landing order) only confirms
+    the running version. All steps share one shuffle by id.
+    """
+    in_order = Window.partitionBy("id").orderBy("batch_id", "processed_at")
+    content = ["store", "raw_amount", "currency", "history_status", "history_date"]
+    versions = (
+        silver.withColumn("_content", F.struct(*content))
+        .withColumn("_before", F.lag("_content").over(in_order))
+        .where(~F.col("_before").eqNullSafe(F.col("_content")))
+    )
+    return versions.select(
+        "id",
+        F.row_number().over(in_order).alias("version"),
+        *content,
+        "batch_id",
+        F.col("processed_at").alias("valid_from"),
+        F.lead("processed_at").over(in_order).alias("valid_to"),
+        F.lead(F.lit(1)).over(in_order).isNull().alias("is_current"),
+    )
+
+
+def gold_change_feed(silver: DataFrame, rates: DataFrame) -> DataFrame:
+    """What each landed batch inserted, updated or deleted in the Gold table.
+
+    Gold is not rebuilt per batch. A record counts from its own batch until
+    the batch that lands its id again, so it adds to the sums of its Gold key in
+    the first and takes them back in the second. Running sums over a key's
+    batches then give its measures after each of them.
+    """
+    in_order = Window.partitionBy("id").orderBy("batch_id", "processed_at")
+    last_of_batch = (
+        silver.withColumn("_next", F.lead("batch_id").over(in_order))
+        .where(~F.col("_next").eqNullSafe(F.col("batch_id")))
+    )
+    spans = L.lifecycle(L.stage_silver(last_of_batch, keep=["_next"]), keep=["_next"])
+    added = F.struct(F.col("batch_id"), F.lit(1).alias("sign"))
+    taken_back = F.struct(F.col("_next").alias("batch_id"), F.lit(-1).alias("sign"))
+    signed = (
+        join_rates(spans, rates)
+        .withColumn("_step", F.explode(F.array(added, taken_back)))
+        .where("_step.batch_id is not null")
+    )
+    key = ["store_id", "sale_date", "currency"]
+    sign = F.col("_step.sign")
+    sums = {
+        "rows": sign,
+        "amount": priced_amount() * sign,
+        "priced": F.when(priced_amount().isNotNull(), sign),
+        "hours": F.col("conversion_time_hours") * sign,
+        "timed": F.when(F.col("conversion_time_hours").isNotNull(), sign),
+        "refunded": F.when(F.col("is_refunded"), sign),
+    }
+    steps = signed.groupBy(
+        "store_id", F.to_date("created_at").alias("sale_date"), "currency", F.col("_step.batch_id").alias("batch_id")
+    ).agg(F.max("rate_to_usd").alias("rate"), *[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in sums.items()])
+
+    by_batch = Window.partitionBy(*key).orderBy("batch_id")
+    types = {"amount": "decimal(28,4)", "hours": "decimal(28,2)"}
+    after = steps.select(
+        *key, "batch_id", "rate", *[F.sum(name).over(by_batch).cast(types.get(name, "bigint")).alias(name) for name in sums]
+    )
+    measures = kpi_measures(
+        rows=F.col("rows"),
+        amount=F.when(F.col("priced") > 0, F.col("amount")),
+        priced=F.col("priced"),
+        rate=usable_rate(F.col("rate")),
+        hours=F.col("hours"),
+        timed=F.col("timed"),
+        refunded=F.col("refunded"),
+    )
+    state = after.select(*key, "batch_id", F.when(F.col("rows") > 0, F.struct(*measures)).alias("now"))
+    changed = state.withColumn("before", F.lag("now").over(by_batch)).where(~F.col("now").eqNullSafe(F.col("before")))
+    change = F.when(F.col("before").isNull(), "insert").when(F.col("now").isNull(), "delete").otherwise("update")
+    return changed.select("batch_id", *key, change.alias("change"), *[F.col(f"now.{name}") for name in KPI_COLUMNS[3:]])

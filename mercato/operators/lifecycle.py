@@ -8,6 +8,8 @@ a projection of the staged rows, inside generated code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,15 @@ def current_records(silver: DataFrame) -> DataFrame:
     return one_row_per_key(silver, "id", [F.col("batch_id").desc(), F.col("processed_at").desc()])
 
 
-def stage_silver(silver: DataFrame) -> DataFrame:
-    """Flatten Silver records into typed staging columns.
+def stage_silver(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Flatten Silver records into typed staging columns, after any columns
+    to ``keep``.
 
     Amounts become ``decimal(18,4)`` (half up); every timestamp becomes the
     zoneless value of its UTC wall-clock time.
     """
     return silver.select(
+        *keep,
         F.col("id").alias("transaction_id"),
         F.col("store").alias("store_id"),
         F.col("raw_amount").cast("decimal(18,4)").alias("raw_amount"),
@@ -65,11 +69,12 @@ def has_status(status: str) -> Column:
     return F.coalesce(F.array_contains("history_status", F.lit(status)), F.lit(False))
 
 
-def lifecycle(staged: DataFrame) -> DataFrame:
+def lifecycle(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per record: first CREATED and COMPLETED times, hours between them
     (half away from zero, 2 places, negative when completion comes first)
-    and whether it was ever refunded."""
+    and whether it was ever refunded, after any columns to ``keep``."""
     with_times = staged.select(
+        *keep,
         "transaction_id",
         "store_id",
         "raw_amount",
@@ -81,6 +86,7 @@ def lifecycle(staged: DataFrame) -> DataFrame:
         has_status(retail.REFUNDED).alias("is_refunded"),
     )
     return with_times.select(
+        *keep,
         "transaction_id",
         "store_id",
         "raw_amount",

@@ -63,31 +63,45 @@ def convert_currency(lifecycle: DataFrame, rates: DataFrame, places: int = 6) ->
     )
 
 
-def kpi_aggregates() -> list[Column]:
-    """The Gold measures over a group of lifecycle rows joined to rates."""
-    rate = usable_rate(F.max("rate_to_usd"))
-    local_sum = F.sum(F.when(F.col("rate_to_usd") != 0, F.col("raw_amount")))
-    local_n = F.count(F.when(F.col("rate_to_usd") != 0, F.col("raw_amount")))
+def kpi_measures(
+    rows: Column, amount: Column, priced: Column, rate: Column, hours: Column, timed: Column, refunded: Column
+) -> list[Column]:
+    """The Gold measures of a group from its counts and sums: rows, local
+    amount and rows that have one with a usable rate, hours and rows that have
+    them, refunded rows."""
     return [
-        F.count(F.lit(1)).alias("total_transactions"),
-        ratio_round(local_sum, rate, 2).alias("total_sales_usd"),
-        ratio_round(F.sum("conversion_time_hours"), F.count("conversion_time_hours"), 2, precision=12).alias(
-            "avg_conversion_time"
-        ),
-        ratio_round(
-            F.count_if(F.col("is_refunded")) * F.lit(100), F.count(F.lit(1)), 2, precision=5
-        ).alias("refund_rate"),
-        ratio_round(local_sum, rate * local_n, 2).alias("ticket_promedio_usd"),
+        rows.cast("bigint").alias("total_transactions"),
+        ratio_round(amount, rate, 2).alias("total_sales_usd"),
+        ratio_round(hours, timed, 2, precision=12).alias("avg_conversion_time"),
+        ratio_round(refunded * F.lit(100), rows, 2, precision=5).alias("refund_rate"),
+        ratio_round(amount, rate * priced, 2).alias("ticket_promedio_usd"),
     ]
 
 
+def priced_amount() -> Column:
+    """The local amount of a row joined to rates, NULL without a usable rate."""
+    return F.when(F.col("rate_to_usd") != 0, F.col("raw_amount"))
+
+
+def kpi_aggregates() -> list[Column]:
+    """The Gold measures over a group of lifecycle rows joined to rates."""
+    return kpi_measures(
+        rows=F.count(F.lit(1)),
+        amount=F.sum(priced_amount()),
+        priced=F.count(priced_amount()),
+        rate=usable_rate(F.max("rate_to_usd")),
+        hours=F.sum("conversion_time_hours"),
+        timed=F.count("conversion_time_hours"),
+        refunded=F.count_if(F.col("is_refunded")),
+    )
+
+
 def kpis_by(lifecycle: DataFrame, rates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """KPI measures grouped by ``keys`` (``sale_date`` is the calendar day of
     ``created_at``; a NULL date forms its own group)."""
     with_date = lifecycle.withColumn("sale_date", F.to_date("created_at"))
     joined = join_rates(with_date, rates)
-    out = joined.groupBy(*keys).agg(*kpi_aggregates())
-    return out.withColumn("total_transactions", F.col("total_transactions").cast("bigint"))
+    return joined.groupBy(*keys).agg(*kpi_aggregates())
 
 
 def order_daily_kpis(kpis: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.numeric import ratio_round
@@ -70,10 +70,13 @@ def _row(check: Check, failures: Column) -> Column:
     )
 
 
-def check_suite(models: dict[str, DataFrame], checks: Sequence[Check], rates: DataFrame | None = None) -> DataFrame:
+def check_suite(
+    models: dict[str, DataFrame], checks: Sequence[Check], rates: DataFrame | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Evaluate every check; one row per check with ``failures`` and
     ``passed``. All not-null, accepted-value and USD checks of a model share
-    one aggregation pass; each unique check is one grouped count."""
+    one aggregation pass; each unique check is one grouped count. With columns
+    ``by``, which all models must have, every group of rows is checked alone."""
     parts: list[DataFrame] = []
     for model, df in models.items():
         mine = [c for c in checks if c.model == model]
@@ -90,11 +93,12 @@ def check_suite(models: dict[str, DataFrame], checks: Sequence[Check], rates: Da
             elif c.kind == "amount_usd_positive":
                 aggs.append(_row(c, F.count_if(F.col(c.column).isNull() | (F.col(c.column) <= 0))))
         if aggs:
-            parts.append(df.agg(F.array(*aggs).alias("r")).select(F.inline("r")))
+            parts.append(df.groupBy(*by).agg(F.array(*aggs).alias("r")).select(*by, F.inline("r")))
         for c in mine:
             if c.kind == "unique":
-                dup = check_unique(df, c.column)
-                parts.append(dup.agg(_row(c, F.count(F.lit(1))).alias("r")).select("r.*"))
+                counts = df.groupBy(*by, F.col(c.column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+                repeated = F.count_if(F.col("value").isNotNull() & (F.col("n") > 1))
+                parts.append(counts.groupBy(*by).agg(_row(c, repeated).alias("r")).select(*by, "r.*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -106,8 +110,22 @@ def check_suite(models: dict[str, DataFrame], checks: Sequence[Check], rates: Da
             for (m, k, col), i in order.items()
         ]),
     )
-    return ranked.orderBy("_order").select(
-        "model", "check_name", "column_name", "failures", (F.col("failures") == 0).alias("passed")
+    return ranked.orderBy(*by, "_order").select(
+        *by, "model", "check_name", "column_name", "failures", (F.col("failures") == 0).alias("passed")
+    )
+
+
+def failing_runs(results: DataFrame, run: str) -> DataFrame:
+    """Add to the recorded results of successive runs whether any check of the
+    run failed, and for how many runs in a row, this one included, each check
+    has been failing."""
+    check = Window.partitionBy("model", "check_name", "column_name").orderBy(run)
+    return (
+        results.withColumn("run_failed", ~F.min("passed").over(Window.partitionBy(run)))
+        .withColumn("_place", F.row_number().over(check))
+        .withColumn("_last_pass", F.max(F.when(F.col("passed"), F.col("_place"))).over(check))
+        .withColumn("failing_runs", (F.col("_place") - F.coalesce("_last_pass", F.lit(0))).cast("bigint"))
+        .drop("_place", "_last_pass")
     )
 
 

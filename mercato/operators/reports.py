@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from mercato.functions.numeric import ratio_round
 from mercato.operators.lifecycle import events_by_status, first_time_of, has_status
-from mercato.operators.marts import join_rates, usable_rate
+from mercato.operators.marts import join_rates, priced_amount, usable_rate
+from mercato.operators.validate import sales_columns
 from mercato.plans import retail
+from mercato.session import cut_lineage
 
 
 def month_of(col: Column) -> Column:
@@ -298,3 +300,147 @@ def store_silent_days(lifecycle: DataFrame, window: int = 28, min_days: int = 24
         *store, F.col("day").alias("last_sale_date"), F.explode(F.sequence(F.date_add("day", 1), F.col("end"))).alias("day")
     )
     return silent.join(selling, ["currency", "day"]).select(*store, "day", "last_sale_date", "stores_selling")
+
+
+def open_sales_balance(staged: DataFrame, rates: DataFrame) -> DataFrame:
+    """Sales created but not yet completed or refunded at the end of each day,
+    per store and currency, up to the day of the latest event of any record.
+
+    A sale adds to the balance on the day it is created and leaves it on the day
+    it closes. Days without a change are filled in from the change before them.
+    """
+    store = ["store_id", "currency"]
+    days = join_rates(staged, rates).select(
+        *store,
+        "rate_to_usd",
+        priced_amount().alias("amount"),
+        F.to_date(first_time_of(retail.CREATED)).alias("created"),
+        F.to_date(F.least(first_time_of(retail.COMPLETED), first_time_of(retail.REFUNDED))).alias("closed"),
+        F.to_date(F.array_max("history_date")).alias("last_event"),
+    )
+    was_open = F.col("created").isNotNull() & F.coalesce(F.col("closed") > F.col("created"), F.lit(True))
+    opening = F.struct(F.when(was_open, F.col("created")).alias("day"), F.lit(1).alias("sign"))
+    closing = F.struct(F.when(was_open, F.col("closed")).alias("day"), F.lit(-1).alias("sign"))
+    # Rows without a day are kept until here for their latest event.
+    changes = cut_lineage(
+        days.withColumn("step", F.explode(F.array(opening, closing)))
+        .groupBy(*store, F.col("step.day").alias("day"))
+        .agg(
+            F.max("rate_to_usd").alias("rate"),
+            F.sum("step.sign").alias("sales"),
+            F.sum(F.when(F.col("amount").isNotNull(), F.col("step.sign"))).alias("priced"),
+            F.sum(F.col("amount") * F.col("step.sign")).alias("amount"),
+            F.max("last_event").alias("last_event"),
+        )
+    )
+    last_day = F.lit(changes.agg(F.max("last_event")).first()[0]).cast("date")
+    in_order = Window.partitionBy(*store).orderBy("day")
+    balance = changes.where("day is not null").select(
+        *store,
+        "day",
+        "rate",
+        F.sum("sales").over(in_order).alias("sales"),
+        F.sum("priced").over(in_order).alias("priced"),
+        F.sum("amount").over(in_order).cast("decimal(28,4)").alias("amount"),
+        F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), last_day).alias("until"),
+    )
+    usd = ratio_round(F.when(F.col("priced") > 0, F.col("amount")), usable_rate(F.col("rate")), 2)
+    return balance.where("sales > 0").select(
+        *store,
+        F.explode(F.sequence("day", "until")).alias("day"),
+        F.col("sales").cast("bigint").alias("open_transactions"),
+        usd.alias("open_usd"),
+    )
+
+
+def revenue_forecast(kpis: DataFrame, horizon: int = 14, level_days: int = 28, pattern_days: int = 56) -> DataFrame:
+    """Expected USD revenue per store for the ``horizon`` days after the last
+    sale date, and for the ``horizon`` days up to it as a back-test.
+
+    A forecast is the store's mean daily revenue over ``level_days`` times the
+    weight of the weekday, which all stores of the currency share and
+    ``pattern_days`` measure. Each half uses only the days before it.
+    """
+    store = ["store_id", "currency"]
+    sales = cut_lineage(
+        kpis.where("sale_date is not null").select(
+            *store, F.col("sale_date").alias("day"), F.coalesce("total_sales_usd", F.lit(0)).alias("usd")
+        )
+    )
+    last = F.lit(sales.agg(F.max("day")).first()[0]).cast("date")
+    origins = {True: F.date_sub(last, horizon), False: last}
+
+    def mean_before(origin: Column, days: int) -> Column:
+        recent = F.col("day").between(F.date_sub(origin, days - 1), origin)
+        return F.coalesce(F.sum(F.when(recent, F.col("usd"))).cast("double"), F.lit(0.0)) / days
+
+    levels = sales.groupBy(*store).agg(
+        F.min(F.when(F.col("usd") > 0, F.col("day"))).alias("first_day"),
+        F.array(*[
+            F.struct(F.lit(back).alias("is_backtest"), origin.alias("origin"), mean_before(origin, level_days).alias("level"))
+            for back, origin in origins.items()
+        ]).alias("halves"),
+    ).where(F.col("first_day") <= origins[True])
+    ahead = (
+        levels.select(*store, F.inline("halves"))
+        .withColumn("day", F.explode(F.sequence(F.date_add("origin", 1), F.date_add("origin", horizon))))
+        .withColumn("weekday", F.weekday("day"))
+    )
+    by_weekday = sales.groupBy("currency", F.weekday("day").alias("weekday")).agg(
+        *[(7 * mean_before(origin, pattern_days)).alias(f"mean_{back}") for back, origin in origins.items()]
+    )
+    currency = Window.partitionBy("currency")
+    weight = {back: F.try_divide(F.col(f"mean_{back}"), F.sum(f"mean_{back}").over(currency) / 7) for back in origins}
+    weights = by_weekday.select("currency", "weekday", *[w.alias(f"weight_{back}") for back, w in weight.items()]).select(
+        "currency",
+        "weekday",
+        F.inline(F.array(*[
+            F.struct(F.lit(back).alias("is_backtest"), F.col(f"weight_{back}").alias("weight")) for back in origins
+        ])),
+    )
+    expected = ahead.join(weights, ["currency", "weekday", "is_backtest"], "left")
+    actual = F.when(F.col("is_backtest"), F.coalesce("usd", F.lit(0))).cast("decimal(28,2)")
+    return expected.join(sales, [*store, "day"], "left").select(
+        *store,
+        "day",
+        "is_backtest",
+        actual.alias("actual_usd"),
+        (F.col("level") * F.coalesce("weight", F.lit(0.0))).alias("forecast_usd"),
+    )
+
+
+def lost_sales(routed_sales: DataFrame, logs: DataFrame) -> DataFrame:
+    """Ids with rejected sales lines only and a COMPLETED event: their number
+    of rejected lines, what the first of them holds, and their outcome.
+
+    Both sides are combined to one row per id before they are joined.
+    """
+    typed = sales_columns()
+    rejected = F.col("reason").isNotNull()
+    line = F.struct(
+        "file_name",
+        "line_no",
+        "reason",
+        F.col("line").alias("raw"),
+        *[typed[name].alias(name) for name in ("store_id", "currency")],
+        F.when(typed["amount"] > 0, typed["amount"]).alias("amount"),
+    )
+    lost = (
+        routed_sales.select(typed["transaction_id"].alias("transaction_id"), F.when(rejected, line).alias("line"))
+        .where("transaction_id <> ''")
+        .groupBy("transaction_id")
+        .agg(F.count("line").alias("rejected_lines"), F.count_if(F.col("line").isNull()).alias("valid"), F.min("line").alias("line"))
+        .where("valid = 0")
+    )
+    outcome = (
+        logs.where(F.col("status").isin(retail.COMPLETED, retail.REFUNDED))
+        .groupBy("transaction_id")
+        .agg(
+            F.min(F.when(F.col("status") == retail.COMPLETED, F.col("status_date"))).alias("completed_at"),
+            (F.count_if(F.col("status") == retail.REFUNDED) > 0).alias("is_refunded"),
+        )
+        .where("completed_at is not null")
+    )
+    return lost.join(outcome, "transaction_id").select(
+        "transaction_id", "rejected_lines", "line.*", "completed_at", "is_refunded"
+    )

@@ -43,23 +43,22 @@ def silver_records(valid_sales: DataFrame, valid_logs: DataFrame, batch_id: Colu
     return nesting.nest_record(joined, processed_at, batch_id)
 
 
-def stage_routed(spark: SparkSession, folder: str, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Route both feeds once into a staging table partitioned by feed and
-    validity.
+def stage_routed(sales: DataFrame, logs: DataFrame, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write both routed feeds once into a staging table partitioned by feed
+    and validity.
 
     Returns (valid sales, valid logs, rejects) read back from it: the valid
     partitions carry only typed fields, the rejected ones only reason and
     raw text. Both feeds are written by one job, and the write cuts the
     lineage, so a lost executor never forces the feeds to be parsed again.
     """
-    sales, logs = routed_feeds(spark, folder)
     both = (
         V.both_sides(sales, V.sales_columns())
         .withColumn("source", F.lit("sales"))
         .unionByName(V.both_sides(logs, V.logs_columns()).withColumn("source", F.lit("logs")), allowMissingColumns=True)
     )
     both.write.mode("overwrite").partitionBy("source", "side").parquet(path)
-    back = spark.read.schema(both.schema).parquet(path)
+    back = both.sparkSession.read.schema(both.schema).parquet(path)
     side = {
         (src, sd): back.where((F.col("source") == src) & (F.col("side") == sd)) for src in ("sales", "logs") for sd in ("valid", "rejected")
     }
@@ -86,11 +85,17 @@ def build_silver(
     one. Both writes replace the previous run's output.
     """
     out = out or work_dir(spark, "build_silver")
-    vs, vl, rejects = stage_routed(spark, folder, f"{out}/_routed")
+    return publish_silver(*routed_feeds(spark, folder), batch_id, processed_at, out)
+
+
+def publish_silver(sales: DataFrame, logs: DataFrame, batch_id: str, processed_at: str, out: str) -> DataFrame:
+    """Write Silver and the audit of two routed feeds under ``out``; returns
+    Silver as written."""
+    vs, vl, rejects = stage_routed(sales, logs, f"{out}/_routed")
     silver = silver_records(vs, vl, F.lit(batch_id), run_time(processed_at))
     sinks.sink_nested_parquet(silver, f"{out}/silver")
     sinks.sink_reject_audit(rejects, f"{out}/audit")
-    return read_silver(spark, f"{out}/silver")
+    return read_silver(sales.sparkSession, f"{out}/silver")
 
 
 def reject_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -124,7 +129,7 @@ def daily_batch_silver(
     are replaced; the other days stay as they were. Returns every day.
     """
     out = out or work_dir(spark, "daily_batch_silver")
-    vs, vl, _ = stage_routed(spark, folder, f"{out}/_routed")
+    vs, vl, _ = stage_routed(*routed_feeds(spark, folder), f"{out}/_routed")
     vs = vs.withColumn("delivery_day", file_day(F.col("file_name")))
     vl = vl.withColumn("delivery_day", file_day(F.col("file_name")))
     if days is not None:

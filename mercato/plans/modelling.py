@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from mercato.operators import lifecycle as L
 from mercato.operators import marts as M
 from mercato.operators import quality as Q
+from mercato.operators.nesting import one_row_per_key
 from mercato.plans import retail
-from mercato.session import cut_lineage, path_exists, work_dir
+from mercato.session import cut_lineage, path_exists, published_dir, work_dir
 from mercato.sources import sinks
 from mercato.sources.tables import read_rates, read_table
 
@@ -112,6 +113,34 @@ def check_suite(spark: SparkSession, folder: str) -> DataFrame:
     return run_checks(L.stage_silver(silver), lc, M.daily_store_kpis(lc, rates), rates)
 
 
+def run_check_log(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
+    """Check each landed batch as the nightly run that landed it saw it, and
+    record the results in ``log``, a Parquet folder with one partition per run.
+
+    Recording a run again replaces only its own partition, so the marks of
+    failed runs stay. The default log lies in the warehouse, one per source
+    folder, where later processes find it. Returns the log of the landed runs.
+    """
+    log = log or published_dir(spark, folder, "run_checks")
+    silver = silver_landing(spark, folder)
+    rates = read_rates(spark, folder)
+    newest = one_row_per_key(silver, ["batch_id", "id"], [F.col("processed_at").desc()])
+    life = cut_lineage(L.lifecycle(L.stage_silver(newest)))
+    kpis = M.kpis_by(life, rates, ["batch_id", "store_id", "sale_date", "currency"])
+    models = {"stg_sales": L.stage_silver(silver), "int_sales_enriched": life, "fct_sales": kpis}
+    per_run = Q.check_suite(models, retail.declared_checks(), rates=rates, by=["batch_id"])
+    # The rates are the same for every run: one row per check, put beside each run.
+    same = Q.check_suite({"ref_exchange_rates": rates}, retail.declared_checks()).collect()
+    runs = life.select("batch_id").distinct()
+    of_rates = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in row.asDict().items()]) for row in same])
+    results = cut_lineage(per_run.unionByName(runs.select("batch_id", F.inline(of_rates))))
+    results.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "batch_id"
+    ).parquet(log)
+    recorded = spark.read.schema(results.schema).parquet(log).join(runs, "batch_id", "left_semi")
+    return Q.failing_runs(recorded, "batch_id").select(*results.columns, "run_failed", "failing_runs")
+
+
 def check_unique_landed(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_unique(L.stage_silver(silver_landing(spark, folder)), "transaction_id")
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.operators import lifecycle as L
 from mercato.operators import marts as M
 from mercato.operators import quality as Q
+from mercato.operators import validate as V
 from mercato.plans import ingest, landing, modelling, retail
 from mercato.session import cut_lineage, work_dir
 from mercato.sources import sinks
-from mercato.sources.tables import read_rates
+from mercato.sources.tables import read_rates, scan_text_lines
 
 
 def raw_to_gold(
@@ -45,3 +46,25 @@ def raw_to_gold(
 
 # Outcome of the most recent run per output folder: True when a check failed.
 last_run_failed: dict[str, bool] = {}
+
+
+def silver_from_text_files(
+    spark: SparkSession,
+    sales_files: str,
+    log_files: str,
+    batch_id: str | None = None,
+    processed_at: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Ingest delivered CSV files: folders of sales files and status-log files
+    to Silver, the reject audit and the relational landing table.
+
+    The run's stamps come from one reading of the clock unless they are given.
+    """
+    clock = ingest.run_parameters()
+    out = out or work_dir(spark, "silver_from_text_files")
+    sales = V.route_sales(scan_text_lines(spark, sales_files))
+    logs = V.route_logs(scan_text_lines(spark, log_files))
+    silver = ingest.publish_silver(sales, logs, batch_id or clock[0], processed_at or clock[1], out)
+    sinks.materialize_table(landing.pack_landing(silver), landing.LANDING_TABLE, f"{out}/{landing.LANDING_TABLE}")
+    return silver

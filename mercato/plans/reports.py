@@ -220,37 +220,32 @@ def _complete_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(n for n in names if path_exists(spark, f"{root}/{n}/_SUCCESS"))
 
 
-def upsert_silver_batches(
-    spark: SparkSession, folder: str, out: str | None = None, batches_per_commit: int = 64
-) -> DataFrame:
+def upsert_silver_batches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Merge landed batches, in ascending batch_id, into one Silver table
     keyed by id; a newer (batch_id, processed_at) replaces the stored record.
 
-    Batches are merged in chunks of consecutive batch ids; each merged chunk
-    is committed as a new table version ``v=<last batch_id>``. A restarted
-    run starts from the newest complete version and merges only the batches
-    after it; re-merging a batch changes nothing. Because "newer" is a total
-    order, merging a chunk at once equals merging its batches one by one.
+    A run merges all batches that are not in the table yet and commits them as
+    a new table version ``v=<last batch_id>``. "Newer" is a total order, so
+    this equals merging them one by one, with a single write of the table. A
+    run that was stopped leaves the last version as it was, and the next one
+    starts from there; without new batches nothing is written.
     """
     out = out or work_dir(spark, "upsert_silver_batches")
     root = f"{out}/silver"
-    landed = silver_landing(spark, folder)
+    landed = silver_landing(spark, folder).select(*SILVER_COLUMNS)
     versions = _complete_versions(spark, root)
     if versions:
         stored = read_silver(spark, f"{root}/{versions[-1]}")
-        done = versions[-1].removeprefix("v=")
+        pending = landed.where(F.col("batch_id") > versions[-1].removeprefix("v="))
     else:
-        stored = spark.createDataFrame([], landed.select(*SILVER_COLUMNS).schema)
-        done = ""
-    pending = [r[0] for r in landed.where(F.col("batch_id") > done).select("batch_id").distinct().orderBy("batch_id").collect()]
-    for start in range(0, len(pending), batches_per_commit):
-        chunk = pending[start : start + batches_per_commit]
-        batch = landed.where(F.col("batch_id").between(chunk[0], chunk[-1])).select(*SILVER_COLUMNS)
-        merged = B.merge_batch(stored, batch)
-        target = f"{root}/v={chunk[-1]}"
-        merged.write.mode("overwrite").parquet(target)
-        stored = read_silver(spark, target)
-    return stored
+        stored = spark.createDataFrame([], landed.schema)
+        pending = landed
+    last = pending.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return stored
+    target = f"{root}/v={last}"
+    B.merge_batch(stored, pending).write.mode("overwrite").parquet(target)
+    return read_silver(spark, target)
 
 
 # --- delivery and restatement audits -----------------------------------------
@@ -287,3 +282,32 @@ def store_silent_days(spark: SparkSession, folder: str) -> DataFrame:
     """Outages and missing uploads: days on which a store that usually sells
     recorded nothing."""
     return R.store_silent_days(L.transaction_lifecycle(silver_landing(spark, folder)))
+
+
+def transaction_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """For auditors: every version of each transaction and when it was valid."""
+    return B.transaction_versions(silver_landing(spark, folder))
+
+
+def gold_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each nightly batch changed in the Gold table, to correct reports
+    already sent."""
+    return B.gold_change_feed(silver_landing(spark, folder), read_rates(spark, folder))
+
+
+def open_sales_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """For closing a period: sales still open at the end of each day."""
+    return R.open_sales_balance(current_staged(silver_landing(spark, folder)), read_rates(spark, folder))
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's expected daily revenue for the next fourteen days, with a
+    back-test over the last fourteen."""
+    return R.revenue_forecast(gold(silver_landing(spark, folder), read_rates(spark, folder)))
+
+
+def lost_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed transactions of which every delivered sales line was rejected,
+    with the first of these lines, so that the revenue can be recovered."""
+    sales, logs = routed_feeds(spark, folder)
+    return R.lost_sales(sales, V.valid_logs(logs))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -71,12 +72,25 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/mercato-{_RUN_TOKEN}/{job}"
 
 
+def published_dir(spark: SparkSession, folder: str, name: str) -> str:
+    """Lasting place in the warehouse for what a job publishes about the tables
+    in ``folder``. Every process finds the same place; it is no checkpoint."""
+    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/mercato-{source}/{name}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def raw_path(spark: SparkSession, path: str) -> str:
+    """``path`` without scheme and host, escaped as in the paths of scanned files."""
+    p, fs = _fs(spark, path)
+    return fs.makeQualified(p).toUri().getRawPath()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Hadoop can reach."""
     p, fs = _fs(spark, path)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato import schemas
+from mercato.session import cut_lineage, raw_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,21 +32,30 @@ def read_rates(spark: SparkSession, folder: str, name: str = "fx_rates") -> Data
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read delivered CSV files as ``(file_name, line_no, line)``.
+    """Read delivered text files as ``(file_name, line_no, line)``.
 
-    Spark's line reader keeps no line index, so each file is read whole and
-    split into numbered lines inside its own task; files are single daily
-    deliveries. ``file_name`` is the path relative to ``path``.
+    Only a line feed ends a line. ``file_name`` is the path relative to
+    ``path``. Large files are read by several tasks. Each notes where its part
+    of a file starts and the order of its lines; the lines are written once, and
+    the parts' line counts, added up in file order, then give every line its
+    number.
     """
-    root = path.rstrip("/") + "/"
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    files = files.select(F.input_file_name().alias("_path"), F.col("value"))
-    lines = files.select(
-        F.regexp_replace(F.col("_path"), r"^.*?" + _escape(root.lstrip("/")), "").alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)).alias("pos", "line"),
+    root = raw_path(spark, path)
+    located = F.col("_metadata.file_path")
+    name = F.substr(located, F.locate(root, located) + len(root) + 1)
+    lines = cut_lineage(
+        spark.read.option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_part"),
+            F.monotonically_increasing_id().alias("_place"),
+            F.col("value").alias("line"),
+        )
     )
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
-def _escape(text: str) -> str:
-    return "".join("\\" + c if c in r".^$*+?()[]{}|\\" else c for c in text)
+    parts = lines.groupBy("file_name", "_part").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
+    number = F.col("_before") + F.col("_place") - F.col("_first") + 1
+    return lines.join(starts, ["file_name", "_part"]).select("file_name", number.alias("line_no"), "line")

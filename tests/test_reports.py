@@ -65,10 +65,13 @@ def test_upsert_resumes_after_the_last_committed_batch(spark, tmp_path):
     from mercato.session import list_dir
 
     folder = str(data_root() / "sf0.01")
+    landed = modelling.silver_landing(spark, folder)
+    landed.where("batch_id < '20260401'").write.parquet(str(tmp_path / "early" / "silver_landing.parquet"))
     out = str(tmp_path / "upsert")
-    first = sorted(map(tuple, jobs.upsert_silver_batches(spark, folder, out=out, batches_per_commit=50).collect()))
+    jobs.upsert_silver_batches(spark, str(tmp_path / "early"), out=out).collect()
+    resumed = sorted(map(tuple, jobs.upsert_silver_batches(spark, folder, out=out).collect()))
     versions = sorted(list_dir(spark, f"{out}/silver"))
-    again = sorted(map(tuple, jobs.upsert_silver_batches(spark, folder, out=out, batches_per_commit=50).collect()))
-    assert again == first
+    assert len(versions) == 2
+    assert resumed == sorted(map(tuple, jobs.upsert_silver_batches(spark, folder, out=str(tmp_path / "fresh")).collect()))
+    assert resumed == sorted(map(tuple, jobs.upsert_silver_batches(spark, folder, out=out).collect()))
     assert sorted(list_dir(spark, f"{out}/silver")) == versions
-    assert len(versions) >= 2

@@ -22,8 +22,8 @@ def test_scan_text_lines_numbers_every_line(spark, tmp_path):
         ("hub-001/sales_20260620.csv", 2, 'TX-1,S,"P,1",10,CLP'),
         ("hub-001/sales_20260620.csv", 3, ""),
         ("hub-001/sales_20260620.csv", 4, "TX-3,S,P,5,PEN"),
-        ("hub-001/sales_20260621.csv", 1, "transaction_id,store_id,sku,amount,currency"),
-        ("hub-001/sales_20260621.csv", 2, "TX-4,S,P,1,ARS"),
+        ("hub-001/sales_20260621.csv", 1, "transaction_id,store_id,sku,amount,currency\r"),
+        ("hub-001/sales_20260621.csv", 2, "TX-4,S,P,1,ARS\r"),
     ]
     reasons = {r.line_no: r.reason for r in V.route_sales(lines).where("file_name LIKE '%0620%'").collect()}
     assert reasons == {2: None, 3: "CSV parse error: empty line", 4: None}

@@ -12,7 +12,8 @@ equal windows have equal digits and about 18 neighbours share one.
 * Pass 2 (33 bytes) and pass 3 (the full window) see only windows whose digit
   occurs elsewhere with another context: the edges of repeats and chance hits.
 
-The texts are dealt by id once; the passes read that same exchange again.
+The texts are dealt by id once, compressed; the passes read that same exchange
+again.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,10 +128,10 @@ def _last_digits(
 
 def _cut(
     text: bytes, known: np.ndarray | None, repeated: np.ndarray | None, depth: int, window: int
-) -> tuple[bytes, list[list[int]]]:
-    """The bytes that stay and the removed runs."""
+) -> tuple[int, bytes, list[list[int]]]:
+    """The number of bytes, those that stay and the removed runs."""
     if known is None:
-        return text, []
+        return len(text), text, []
     known, repeated = _as_set(known), _as_set(repeated)
     edge = np.zeros(len(text) + 1, dtype=np.int32)
     for offset, piece in blocks(text, window):
@@ -143,7 +145,7 @@ def _cut(
         edge[starts + window] -= 1
     gone = np.cumsum(edge[:-1]) > 0
     sides = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
-    return np.frombuffer(text, np.uint8)[~gone].tobytes(), sides.tolist()
+    return len(text), np.frombuffer(text, np.uint8)[~gone].tobytes(), sides.tolist()
 
 
 def remove_repeated_passages(
@@ -164,18 +166,25 @@ def remove_repeated_passages(
     ignored.
     """
 
+    @F.pandas_udf("binary")
+    def packed(text: pd.Series) -> pd.Series:
+        return text.map(zstandard.ZstdCompressor().compress)
+
+    def unpacked(text: pd.Series) -> Iterator[bytes]:
+        return map(zstandard.ZstdDecompressor().decompress, text)
+
     @F.pandas_udf("array<long>")
     def second_digits(text: pd.Series, known: pd.Series) -> pd.Series:
-        return pd.Series([_second_digits(*row, depths, window) for row in zip(text, known, strict=True)])
+        return pd.Series([_second_digits(*row, depths, window) for row in zip(unpacked(text), known, strict=True)])
 
     @F.pandas_udf("array<long>")
     def last_digits(text: pd.Series, known: pd.Series, shared: pd.Series) -> pd.Series:
-        return pd.Series([_last_digits(*row, depths, window) for row in zip(text, known, shared, strict=True)])
+        return pd.Series([_last_digits(*row, depths, window) for row in zip(unpacked(text), known, shared, strict=True)])
 
-    @F.pandas_udf("kept binary, removed array<array<long>>")
+    @F.pandas_udf("n_bytes long, kept binary, removed array<array<long>>")
     def cut(text: pd.Series, known: pd.Series, repeated: pd.Series) -> pd.DataFrame:
-        rows = [_cut(*row, depths[0], window) for row in zip(text, known, repeated, strict=True)]
-        return pd.DataFrame(rows, columns=["kept", "removed"])
+        rows = [_cut(*row, depths[0], window) for row in zip(unpacked(text), known, repeated, strict=True)]
+        return pd.DataFrame(rows, columns=["n_bytes", "kept", "removed"])
 
     texts = documents.select(
         F.col(id_column).cast("long").alias("id"),
@@ -201,7 +210,7 @@ def remove_repeated_passages(
         .groupBy("id")
         .agg(F.collect_set("mark").alias("known"))
     )
-    marked = texts.join(known, "id", "left")
+    marked = texts.select("id", packed("text").alias("text")).join(known, "id", "left")
 
     def shared(found: DataFrame, is_shared: Column, name: str) -> DataFrame:
         rows = found.select("id", "digit").withColumns(
@@ -214,6 +223,6 @@ def remove_repeated_passages(
     last = deeper.select("id", F.explode(last_digits("text", "known", "shared")).alias("digit"))
     return (
         marked.join(shared(last, F.expr("least < id"), "repeated"), "id", "left")
-        .select("id", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "known", "repeated").alias("cut"))
-        .select(F.col("id").alias(id_column), "n_bytes", "cut.kept", "cut.removed")
+        .select(F.col("id").alias(id_column), cut("text", "known", "repeated").alias("cut"))
+        .select(id_column, "cut.*")
     )

@@ -4,8 +4,10 @@ A short item shares almost nothing with a long document by Jaccard similarity,
 so documents are partitioned by size: one with up to 2**c word shingles is
 sketched with 2**c bins, and keeps the smallest hash of each bin. About two
 thirds of its shingles are such minima at any size, so an item that it contains
-nearly always meets one, however long the document is. Each meeting is then
-verified with the exact share of the item's shingles that the document holds.
+nearly always meets one, however long the document is. Items of a few shingles
+could miss all of them, so those are looked up with every shingle. Each meeting
+is then verified with the exact share of the item's shingles that the document
+holds.
 
 The items are looked up inside the tasks that read the documents, so no text is
 shuffled. Items go out in slices of bounded size, each in a pass of its own.
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from mercato.llm.words import shingle_sets
 
 SLICE_BYTES = 64 << 20
+SMALL_ITEM = 20
 
 _RESULT = "doc_id long, item_id long, item_shingles long, shared_shingles long, containment double"
 
@@ -37,6 +40,13 @@ def bin_minima(hashes: np.ndarray) -> np.ndarray:
     return hashes[np.append(True, bins[1:] != bins[:-1])]
 
 
+def _places(wanted: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where the wanted hashes stand in a sorted set, for those it holds."""
+    at = np.searchsorted(hashes, wanted)
+    inside = at < len(hashes)
+    return at[inside][hashes[at[inside]] == wanted[inside]]
+
+
 class ItemIndex:
     """The shingle sets of a slice of items, searchable by shingle."""
 
@@ -49,11 +59,13 @@ class ItemIndex:
         self.owners = owners[order]
         self.hashes, first = np.unique(found[order], return_index=True)
         self.ends = np.append(first, len(found))
+        small = [held for held in self.sets if len(held) < SMALL_ITEM]
+        self.small = np.unique(np.concatenate([np.empty(0, np.uint64), *small]))
 
-    def candidates(self, minima: np.ndarray) -> np.ndarray:
-        """The items that hold any of the hashes."""
-        _, _, at = np.intersect1d(minima, self.hashes, assume_unique=True, return_indices=True)
-        owners = [self.owners[self.ends[i] : self.ends[i + 1]] for i in at]
+    def candidates(self, held: np.ndarray) -> np.ndarray:
+        """The items that a document with these shingles may contain."""
+        probes = np.union1d(bin_minima(held), self.small[_places(held, self.small)])
+        owners = [self.owners[self.ends[i] : self.ends[i + 1]] for i in _places(probes, self.hashes)]
         return np.unique(np.concatenate(owners)) if owners else np.empty(0, dtype=int)
 
 
@@ -62,7 +74,7 @@ def _matches(batches: Iterator[pa.RecordBatch], index, size: int, percent: int)
     for batch in batches:
         found = []
         for key, held in zip(batch["id"], shingle_sets((text.as_py() for text in batch["text"]), size), strict=True):
-            for item in items.candidates(bin_minima(held)):
+            for item in items.candidates(held):
                 wanted = items.sets[item]
                 shared = int(np.isin(wanted, held, assume_unique=True).sum())
                 if 100 * shared >= percent * len(wanted):

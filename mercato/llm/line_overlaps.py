@@ -99,8 +99,9 @@ def remove_shared_lines(
     aligned if they share a rare line, or common lines of `common_characters`
     in all; so large groups of copies are found as well. Only aligned blocks of
     at least `block_characters` are deleted, and only from the document with
-    the larger id. Null texts stay null; rows with a null id, or with the id of
-    an earlier holder, are left as they are against each other.
+    the larger id. Null texts stay null, and rows with a null id stay as they
+    are. Rows that repeat an id and its text are treated alike; of different
+    texts under one id, one is compared and the others stay as they are.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     split = F.split("text", "\n", -1)
@@ -110,8 +111,10 @@ def remove_shared_lines(
     )
     lines = cut_lineage(
         texts.where("id is not null and text is not null")
-        .select("id", *sequences)
-        .dropDuplicates(["id"])
+        .select("id", F.struct(F.xxhash64("text").alias("version"), *sequences).alias("held"))
+        .groupBy("id")
+        .agg(F.min("held").alias("held"))
+        .select("id", "held.*")
     )
     held = lines.select("id", F.explode(F.arrays_zip("lines", "sizes")).alias("line")).select("id", "line.*")
     held = held.where("sizes > 0").groupBy("id", "lines").agg(F.sum("sizes").alias("size"))
@@ -129,13 +132,15 @@ def remove_shared_lines(
         for batch in batches:
             rows = zip(*(batch[name].to_pylist() for name in ("lines", "earlier", "sizes")), strict=True)
             found = [common_blocks(*row, block_characters) for row in rows]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.list_(pa.int32()))], ["id", "gone"])
+            gone = pa.array(found, pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["version"], gone], ["id", "version", "gone"])
 
-    aligned = pairs.select("id", "first").join(earlier, "first").join(lines, "id").select("id", "lines", "earlier", "sizes")
+    aligned = pairs.select("id", "first").join(earlier, "first").join(lines, "id")
     gone = (
-        aligned.mapInArrow(align, "id long, gone array<int>")
-        .select("id", F.explode("gone").alias("line"))
-        .groupBy("id")
+        aligned.select("id", "version", "lines", "earlier", "sizes")
+        .mapInArrow(align, "id long, version long, gone array<int>")
+        .select(F.col("id").alias("__id"), F.col("version").alias("__version"), F.explode("gone").alias("line"))
+        .groupBy("__id", "__version")
         .agg(F.collect_set("line").alias("__gone"))
     )
 
@@ -146,8 +151,9 @@ def remove_shared_lines(
             for text, gone in zip(text, gone, strict=True)
         ])
 
-    key = F.col(id_column).cast("long") == F.col("__id")
-    joined = documents.join(gone.withColumnRenamed("id", "__id"), key, "left")
+    version = F.xxhash64(F.col(text_column).cast("string"))
+    key = (F.col(id_column).cast("long") == F.col("__id")) & (version == F.col("__version"))
+    joined = documents.join(gone, key, "left")
     columns = {text_column: without(F.col(text_column).cast("string"), "__gone").alias(text_column)}
     return joined.select(
         *(columns.get(name, F.col(f"`{name}`")) for name in documents.columns),

@@ -39,9 +39,9 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int, bins: int, bands: int)
             mixed.append(mix(found).sum(dtype=np.uint64))
             keys.append(band_keys(sketch(found, bins), bands).view(np.int64) if len(found) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array(counts, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)),
+            [batch["id"], batch["version"], pa.array(counts, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)),
              pa.array(np.array(mixed, np.uint64).view(np.int64)), pa.array(keys, pa.list_(pa.int64()))],
-            ["id", "n_shingles", "set_sum", "set_mixed", "keys"],
+            ["id", "version", "n_shingles", "set_sum", "set_mixed", "keys"],
         )
 
 
@@ -90,25 +90,27 @@ def near_duplicate_groups(
     at least `percent` / 100. `component_id` is the smallest id reachable by
     links, and `kept` marks that document. Texts that are null or hold no word
     have an empty set and no links. Rows with a null id are linked with
-    nothing and kept. Rows that repeat an id count as copies of one document
-    if their texts agree. Other columns are ignored.
+    nothing and kept. Rows that repeat an id count as copies if their texts
+    agree, and else each text has links of its own. Other columns are ignored.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = texts.withColumn("version", F.xxhash64("text"))
     signed = cut_lineage(
         texts.mapInArrow(
             partial(_signed, size=shingle_words, bins=bins, bands=bands),
-            "id long, n_shingles long, set_sum long, set_mixed long, keys array<long>",
+            "id long, version long, n_shingles long, set_sum long, set_mixed long, keys array<long>",
         )
     )
     set_key = ["n_shingles", "set_sum", "set_mixed"]
     distinct = cut_lineage(
         signed.where("n_shingles > 0 and id is not null")
         .groupBy(set_key)
-        .agg(F.min(F.struct("id", "keys")).alias("first"), F.count("id").alias("weight"))
-        .select(*set_key, "first.id", "first.keys", "weight")
+        .agg(F.min(F.struct("id", "version", "keys")).alias("first"), F.count("id").alias("weight"))
+        .select(*set_key, "first.id", "first.version", "first.keys", "weight")
     )
     groups = candidate_groups(distinct.select("id", "keys"))
-    members = texts.dropDuplicates(["id"]).join(groups.join(distinct.select("id", "weight"), "id"), "id")
+    wanted = groups.join(distinct.select("id", "version", "weight"), "id")
+    members = texts.dropDuplicates(["id", "version"]).join(wanted, ["id", "version"])
     sets = members.mapInArrow(
         partial(_sets, size=shingle_words), "id long, group_id long, weight long, value array<long>"
     )
@@ -119,7 +121,7 @@ def near_duplicate_groups(
         (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
     )
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
-    return signed.drop("keys").join(classes, set_key, "left").select(
+    return signed.drop("keys", "version").join(classes, set_key, "left").select(
         F.col("id").alias(id_column),
         "n_shingles",
         component.alias("component_id"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -19,20 +20,42 @@ from pyspark.sql import functions as F
 # The split pattern that belongs to the rank files of byte-level BPE.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_ENCODERS: dict[int, object] = {}
+# White space the pattern splits by, in runs too long for its look-ahead: the
+# tokenizer backtracks through such a run and fails at several 100,000 characters.
+_LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{10000,}")
 
+_COUNTERS: dict[int, TokenCounter] = {}
 
-def _encoder(vocabulary):
-    """The tokenizer of a broadcast rank file, built once per worker process."""
-    import tiktoken
 
-    if vocabulary.id not in _ENCODERS:
-        pairs = (line.split() for line in vocabulary.value.splitlines() if line)
+class TokenCounter:
+    """Encoded lengths under the ranks of a byte-level BPE vocabulary."""
+
+    def __init__(self, rank_file: bytes):
+        import tiktoken
+
+        pairs = (line.split() for line in rank_file.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        _ENCODERS[vocabulary.id] = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
-    return _ENCODERS[vocabulary.id]
+        self._split = tiktoken.Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def count(self, text: str) -> int:
+        """Tokens of the whole text. A long run of white space is encoded as the
+        one piece that the pattern makes of it: all of it at the end of a text,
+        elsewhere all but its last character."""
+        total = at = 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            total += len(self._split.encode_ordinary(text[at : run.start()]))
+            total += len(self._whole.encode_ordinary(text[run.start() : end]))
+            at = end
+        return total + len(self._split.encode_ordinary(text[at:]))
+
+
+def _counter(vocabulary: _Vocabulary) -> TokenCounter:
+    """The counter of a broadcast rank file, built once per worker process."""
+    if vocabulary.id not in _COUNTERS:
+        _COUNTERS[vocabulary.id] = TokenCounter(vocabulary.value)
+    return _COUNTERS[vocabulary.id]
 
 
 class _Vocabulary:
@@ -62,9 +85,9 @@ def token_counts(documents: DataFrame, text_column: str = "text", vocabulary: st
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(ranks)
+        counter = _counter(ranks)
         for texts in batches:
-            yield pd.Series([len(encoder.encode_ordinary(text)) if text else 0 for text in texts], dtype="int64")
+            yield pd.Series([counter.count(text) if text else 0 for text in texts], dtype="int64")
 
     return documents.withColumn("n_tokens", count(F.col(text_column).cast("string")))
 

@@ -14,7 +14,7 @@ from mercato.llm.chat_format import format_conversations, loss_text, parse_conve
 from mercato.llm.main_text import extract_main_text, main_text
 from mercato.llm.quality import features, score_documents, train
 from mercato.llm.source_mixing import mix_sources, poisson_steps, source_rates
-from mercato.llm.token_lengths import length_histogram, limit_totals, token_counts
+from mercato.llm.token_lengths import TokenCounter, length_histogram, limit_totals, token_counts
 
 
 def test_items_are_found_in_documents_of_any_length(spark):
@@ -36,6 +36,16 @@ def test_items_are_found_in_documents_of_any_length(spark):
     assert all(row.containment >= 0.8 for row in found)
 
 
+def test_items_of_few_words_are_found(spark):
+    words = [f"w{i}" for i in range(3000)]
+    items = [(i, " ".join(words[50 * i : 50 * i + 5 + i % 4])) for i in range(60)]
+    found = benchmark_matches(
+        spark.createDataFrame([(1, " ".join(words)), (2, "w1 w0")], "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"),
+    ).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(1, i) for i in range(60)]
+
+
 def test_quality_on_held_out_documents(spark):
     random.seed(4)
     rows = []
@@ -84,6 +94,15 @@ def test_limit_totals_equal_sums_over_documents(spark):
         assert row.documents_share == pytest.approx(np.mean([n <= limit for n in lengths]))
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer vocabulary")
+def test_long_white_space_counts_as_its_parts_do():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        counter = TokenCounter(file.read())
+    for text in (" " * 20_000, "a" + "\n" * 20_000 + "b", f"one {' ' * 15_000}two\x1c{chr(0xA0) * 12_000}\n3", "\t" * 9_999 + "x"):
+        assert counter.count(text) == len(counter._split.encode_ordinary(text))
+    assert counter.count("a" + " " * 2_000_000 + "b") > 2
+
+
 def test_formatted_turns_read_back_exactly(spark):
     random.seed(8)
     parts = ["\\", "###", "</turn>", "\n", "b", "h", "t", "n", "é", "</tu", "rn>", "#", " assistant"]

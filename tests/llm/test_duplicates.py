@@ -61,6 +61,13 @@ def test_near_duplicates_of_empty_table_and_null_id(spark):
     assert all(row.kept and row.n_links == 0 for row in rows)
 
 
+def test_each_text_of_a_repeated_id_keeps_its_links(spark):
+    first, second = (" ".join(f"{letter}{i}" for i in range(100)) for letter in "ab")
+    rows = [(1, first), (1, second), (2, first + " end"), (3, second + " end"), (4, "alone")]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.component_id) for row in found) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_near_vectors_equal_brute_force(spark):
     random_numbers = np.random.default_rng(1)
     centres = random_numbers.standard_normal((60, 16))
@@ -122,3 +129,10 @@ def test_shared_lines_go_from_the_later_document(spark):
     texts = {row.doc_id: row.text for row in found}
     assert texts == {**dict(rows), 2: "q\nsecond"}
     assert {row.doc_id: row.n_lines_removed for row in found}[2] == 2
+
+
+def test_shared_lines_go_only_from_the_text_that_was_compared(spark):
+    lines = [f"line {i} is long enough to be removed as a block of its own" for i in range(9)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(["x", *lines])), (2, "short"), (2, "short"), (2, "other\ntext")]
+    found = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {"short", "other\ntext"} <= {row.text for row in found} and len(found) == 5

@@ -2,8 +2,8 @@
 
 1. Every line gets a fingerprint; documents become short number sequences.
 2. A document is paired with the first holder (smallest id) of each line it
-   shares, if they share a rare line, or much text in common lines. A line is
-   never the reason for more pairs than it has holders.
+   shares, if those lines hold enough text for a block. A line is never the
+   reason for more pairs than it has holders, however many those are.
 3. Each pair is aligned with a patience diff: lines that occur once in both
    are matched in their longest common order, and matches grow over equal
    neighbours.
@@ -88,18 +88,14 @@ def remove_shared_lines(
     documents: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    rare_holders: int = 100,
-    common_characters: int = 250,
     block_characters: int = 50,
 ) -> DataFrame:
     """The documents with repeated line blocks deleted from `text_column`, all
     other columns as they were, and `n_lines_removed`.
 
-    A line held by at most `rare_holders` documents is rare. Two documents are
-    aligned if they share a rare line, or common lines of `common_characters`
-    in all; so large groups of copies are found as well. Only aligned blocks of
-    at least `block_characters` are deleted, and only from the document with
-    the larger id. Null texts stay null, and rows with a null id stay as they
+    Only aligned blocks of at least `block_characters` are deleted, and only
+    from the document with the larger id. How many documents hold a block makes
+    no difference. Null texts stay null, and rows with a null id stay as they
     are. Rows that repeat an id and its text are treated alike; of different
     texts under one id, one is compared and the others stay as they are.
     """
@@ -118,13 +114,13 @@ def remove_shared_lines(
     )
     held = lines.select("id", F.explode(F.arrays_zip("lines", "sizes")).alias("line")).select("id", "line.*")
     held = held.where("sizes > 0").groupBy("id", "lines").agg(F.sum("sizes").alias("size"))
-    holders = held.groupBy("lines").agg(F.min("id").alias("first"), F.count("id").alias("holders")).where("holders > 1")
+    holders = held.groupBy("lines").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     pairs = (
         held.join(holders, "lines")
         .where("first < id")
         .groupBy("id", "first")
-        .agg(F.min("holders").alias("rarest"), F.sum("size").alias("size"))
-        .where((F.col("size") >= block_characters) & (F.expr(f"rarest <= {rare_holders} or size >= {common_characters}")))
+        .agg(F.sum("size").alias("size"))
+        .where(F.col("size") >= block_characters)
     )
     earlier = lines.select(F.col("id").alias("first"), F.col("lines").alias("earlier"))
 

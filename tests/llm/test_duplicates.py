@@ -136,3 +136,10 @@ def test_shared_lines_go_only_from_the_text_that_was_compared(spark):
     rows = [(1, "\n".join(lines)), (2, "\n".join(["x", *lines])), (2, "short"), (2, "short"), (2, "other\ntext")]
     found = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {"short", "other\ntext"} <= {row.text for row in found} and len(found) == 5
+
+
+def test_shared_lines_go_however_many_documents_hold_them(spark):
+    shared = "a line of sixty characters or so that every document here holds"
+    rows = [(i, f"only in {i}\n{shared}\nend of {i}") for i in range(150)] + [(i, shared) for i in range(150, 300)]
+    found = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.n_lines_removed for row in found} == {i: int(i > 0) for i in range(300)}

@@ -6,7 +6,7 @@
    reason for more pairs than it has holders, however many those are.
 3. Each pair is aligned with a patience diff: lines that occur once in both
    are matched in their longest common order, and matches grow over equal
-   neighbours.
+   neighbours. Where no line is unique, the largest common run is matched.
 4. Aligned common blocks are deleted from the later document.
 """
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -41,8 +42,58 @@ def _longest_rise(values: list[int]) -> list[int]:
     return found[::-1]
 
 
-def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Positions (i, j) of aligned equal lines, in order."""
+def largest_common_run(a: list[int], b: list[int], sizes: list[int]) -> tuple[int, int, int]:
+    """Start in a, start in b and length of the equal run with the largest sum
+    of `sizes` (by position in a), in linear time by a suffix automaton of b."""
+    following: list[dict[int, int]] = [{}]
+    shorter, lengths, ends = [-1], [0], [-1]
+    last = 0
+    for j, line in enumerate(b):
+        state, last = last, len(following)
+        following.append({})
+        shorter.append(0)
+        lengths.append(j + 1)
+        ends.append(j)
+        while state >= 0 and line not in following[state]:
+            following[state][line] = last
+            state = shorter[state]
+        if state >= 0:
+            after = following[state][line]
+            if lengths[after] > lengths[state] + 1:
+                copy = len(following)
+                following.append(dict(following[after]))
+                shorter.append(shorter[after])
+                lengths.append(lengths[state] + 1)
+                ends.append(ends[after])
+                while state >= 0 and following[state].get(line) == after:
+                    following[state][line] = copy
+                    state = shorter[state]
+                shorter[after] = after = copy
+            shorter[last] = after
+    totals = [0, *accumulate(sizes)]
+    best, largest = (0, 0, 0), 0
+    state = length = 0
+    for i, line in enumerate(a, 1):
+        while state and line not in following[state]:
+            state = shorter[state]
+            length = lengths[state]
+        if line in following[state]:
+            state, length = following[state][line], length + 1
+        if totals[i] - totals[i - length] > largest:
+            largest = totals[i] - totals[i - length]
+            best = i - length, ends[state] + 1 - length, length
+    return best
+
+
+def patience_matches(
+    a: list[int], b: list[int], sizes: list[int] | None = None, least_size: int = 1
+) -> list[tuple[int, int]]:
+    """Positions (i, j) of aligned equal lines, in order.
+
+    `sizes` are those of a's lines, 1 each by default. In ranges without a
+    unique common line, runs smaller than `least_size` are left out.
+    """
+    sizes = sizes or [1] * len(a)
     matches = []
     open_ranges = [(0, len(a), 0, len(b))]
     while open_ranges:
@@ -59,6 +110,10 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
         places = {line: j for j, line in enumerate(b[b0:b1], b0) if in_b[line] == 1}
         anchors = [(i, places[line]) for i, line in enumerate(a[a0:a1], a0) if in_a[line] == 1 and line in places]
         kept = [anchors[i] for i in _longest_rise([j for _, j in anchors])]
+        if not kept and sum(sizes[i] for i in range(a0, a1) if a[i] in in_b) >= least_size:
+            i, j, length = largest_common_run(a[a0:a1], b[b0:b1], sizes[a0:a1])
+            if sum(sizes[a0 + i : a0 + i + length]) >= least_size:
+                kept = [(a0 + i + k, b0 + j + k) for k in range(length)]
         if kept:
             matches.extend(kept)
             sides = [(a0 - 1, b0 - 1), *kept, (a1, b1)]
@@ -74,7 +129,7 @@ def common_blocks(
     found: list[int] = []
     block: list[int] = []
     last = (-2, -2)
-    for i, j in [*patience_matches(later, earlier), (-1, -1)]:
+    for i, j in [*patience_matches(later, earlier, sizes, least_characters), (-1, -1)]:
         if (i, j) != (last[0] + 1, last[1] + 1):
             if sum(sizes[k] for k in block) >= least_characters:
                 found.extend(block)

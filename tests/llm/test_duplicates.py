@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from mercato.llm.line_overlaps import patience_matches, remove_shared_lines
+from mercato.llm.line_overlaps import common_blocks, largest_common_run, patience_matches, remove_shared_lines
 from mercato.llm.near_duplicates import near_duplicate_groups
 from mercato.llm.near_vectors import near_vector_groups
 from mercato.llm.repeated_passages import remove_repeated_passages
@@ -143,3 +143,21 @@ def test_shared_lines_go_however_many_documents_hold_them(spark):
     rows = [(i, f"only in {i}\n{shared}\nend of {i}") for i in range(150)] + [(i, shared) for i in range(150, 300)]
     found = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {row.doc_id: row.n_lines_removed for row in found} == {i: int(i > 0) for i in range(300)}
+
+
+def test_passages_that_stand_twice_are_matched():
+    once, twice = [1, 7, 8, 2], [3, 7, 8, 4, 7, 8, 5]
+    assert common_blocks(twice, once, [30] * 7, 50) == [1, 2]
+    assert common_blocks(once, twice, [30] * 4, 50) == [1, 2]
+    assert common_blocks([3, 7, 4, 7, 8, 5], [1, 7, 8, 2, 7, 6], [30] * 6, 50) == [3, 4]
+
+
+def test_largest_common_run_equals_brute_force():
+    random.seed(9)
+    for _ in range(500):
+        a, b = ([random.randrange(4) for _ in range(random.randrange(12))] for _ in range(2))
+        sizes = [random.randrange(5) for _ in a]
+        i, j, length = largest_common_run(a, b, sizes)
+        assert a[i : i + length] == b[j : j + length]
+        runs = [(x, n) for x in range(len(a)) for n in range(len(a) - x + 1) for y in range(len(b)) if a[x : x + n] == b[y : y + n]]
+        assert sum(sizes[i : i + length]) == max((sum(sizes[x : x + n]) for x, n in runs), default=0)

@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from mercato.operators.marts import BROADCAST_ROW_LIMIT
 from mercato.session import cut_lineage
 
-FRAME, PLAIN, ARTICLE = 0, 1, 2
+# What an element is: frame for sure, frame by its class names only, unknown, article.
+FRAME, NAMED, PLAIN, ARTICLE = 0, 1, 2, 3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+|[^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.DOTALL
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^\s"'>]+)))?""")
 
 # Elements without an end tag, inside a line, and with content that is no text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,12 +40,17 @@ _RAW = set("iframe math noembed noframes noscript object script select style svg
 _FRAME_TAGS = set("aside button dialog footer form head header menu nav".split()) | _RAW
 _ARTICLE_TAGS = {"article", "main"}
 _FRAME_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-_FRAME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav|navbar|navigation|breadcrumbs?|sidebar|footer|"
+_NAMES = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav|navbar|navigation|breadcrumbs?|sidebar|footer|"
     r"header|masthead|cookies?|consent|notices?|popup|modal|newsletter|subscribe|comments?|disqus|respond|replies|"
-    r"share|sharing|social|related|widget|toolbar|pagination|login|search)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"share|sharing|social|related|widget|toolbar|pagination|login|search)(?:$|[\s_-])"
+)
+# `has-sidebar` and the like tell of another element. Articles carry their topics
+# as classes (`category-social`), so only a class that starts with a name counts.
+_FRAME_NAMES = re.compile(
+    rf"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-]){_NAMES}", re.IGNORECASE
 )
+_ARTICLE_FRAME_NAMES = re.compile(rf"(?:^|\s){_NAMES}", re.IGNORECASE)
 # A start tag ends an open element of its own kind, up to the container.
 _SIBLINGS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -54,14 +60,17 @@ _SIBLINGS = {
 
 def _label(tag: str, attributes: str) -> tuple[str, int | None]:
     """A node's name in the style tree, and the role that it names itself."""
-    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), "".join(values))
     names = " ".join(found.get(key, "") for key in ("class", "id"))
+    is_article = tag in _ARTICLE_TAGS or found.get("role", "").lower() in _ARTICLE_TAGS
     if tag in _FRAME_TAGS or "hidden" in found or found.get("role", "").lower() in _FRAME_ROLES:
         role = FRAME
-    elif tag not in ("html", "body") and _FRAME_NAMES.search(names):
-        role = FRAME
+    elif tag not in ("html", "body") and (_ARTICLE_FRAME_NAMES if is_article else _FRAME_NAMES).search(names):
+        role = NAMED
     else:
-        role = ARTICLE if tag in _ARTICLE_TAGS or found.get("role", "").lower() in _ARTICLE_TAGS else None
+        role = ARTICLE if is_article else None
     return f"{tag}.{found['class']}" if found.get("class") else tag, role
 
 
@@ -70,6 +79,8 @@ def text_blocks(html: str) -> Iterator[tuple[int, str, str]]:
 
     Character references are decoded and white space is single. Missing end
     tags are supplied as browsers do; what lies in frame elements is left out.
+    An article inside an element that only its class names call frame counts,
+    unless that element is part of an article itself, as comments are.
     """
     stack: list[tuple[str, str, int]] = [("", "", PLAIN)]
     pieces: list[str] = []
@@ -91,7 +102,7 @@ def text_blocks(html: str) -> Iterator[tuple[int, str, str]]:
                 return
 
     while match := _TOKEN.search(html, at):
-        if match.start() > at and stack[-1][2] != FRAME:
+        if match.start() > at and stack[-1][2] >= PLAIN:
             pieces.append(html[at : match.start()])
         at = match.end()
         if not match[2]:
@@ -110,15 +121,17 @@ def text_blocks(html: str) -> Iterator[tuple[int, str, str]]:
                 close(*_SIBLINGS[tag])
             label, role = _label(tag, match[3])
             above = stack[-1]
-            if role is None or above[2] == FRAME:
+            if role is None or above[2] == FRAME or (above[2] == NAMED and role != ARTICLE):
                 role = above[2]
+            elif role == NAMED and any(entry[0] == "article" for entry in stack):
+                role = FRAME
             stack.append((tag, f"{above[1]}/{label}" if tag not in _INLINE else above[1], role))
             if tag in _RAW and not match[3].endswith("/"):
                 end = re.compile(f"</{re.escape(tag)}", re.IGNORECASE).search(html, at)
                 at = end.start() if end else len(html)
         if tag not in _INLINE:
             place = stack[-1]
-    if stack[-1][2] != FRAME:
+    if stack[-1][2] >= PLAIN:
         pieces.append(html[at:])
     yield from block()
 

@@ -138,3 +138,18 @@ def test_low_entropy_branches_go_where_no_article_is_marked(spark):
     ] + [(100, None, None), (101, "no host", "<p>x &lt; y</p>")]
     found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert {row.page_id: row.text for row in found} == {**{i: f"Story {i}" for i in range(8)}, 100: "", 101: "x < y"}
+
+
+@pytest.mark.parametrize("wrapper", [
+    'div style="overflow: hidden"', 'div aria-hidden="false"', "div data-hidden=1 title='role=menu'", 'div class="has-sidebar"',
+    'div class="no-sidebar wide"', 'div class="layout sidebar-left"', 'main class="with-sidebar"',
+])
+def test_wrappers_do_not_hide_their_article(wrapper):
+    tag = wrapper.split()[0]
+    assert main_text(f"<body><{wrapper}><article class='post category-social'><p>Story</article></{tag}>", set()) == "Story"
+
+
+def test_hidden_elements_and_comments_of_an_article_go():
+    page = "<article><p>Story<p hidden>No<p HIDDEN=''>No</p><div class=comments><article><p>First!</article></div></article>"
+    assert main_text(page, set()) == "Story"
+    assert main_text("<div class=has-sidebar><p>Story</div><div class=sidebar><p>More</div>", set()) == "Story"

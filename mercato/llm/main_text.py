@@ -3,15 +3,18 @@
 The pages of a host are merged into one tree: a node is an element path (tags
 with their classes), and it remembers how its content is spread over pages. A
 node whose content hardly varies has a low entropy and is part of the site's
-frame, whatever its tags are called. Elements whose tag, role or class names
-their purpose need no evidence: menus, adverts and the like always go, and
-articles always stay, also on hosts with few pages or repeated articles.
+frame, whatever its tags are called, and so is a block that most pages repeat in
+one node. Both go inside marked articles too. Tags, roles and class names are
+added evidence: menus, adverts and the like always go, and where a page marks its
+article, only that is searched. Copies of one article count as one page, so they
+do not make it frame.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import numpy as np
@@ -136,42 +139,70 @@ def text_blocks(html: str) -> Iterator[tuple[int, str, str]]:
     yield from block()
 
 
-def main_text(html: str | None, frame: set[str]) -> str:
-    """The article's blocks; where a page marks no article, all blocks but
-    those whose path belongs to the site's frame."""
+def _number(*parts: str) -> int:
+    """A 64-bit fingerprint."""
+    data = "\0".join(parts).encode("utf-8", "surrogatepass")
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+
+def _candidates(blocks: list[tuple[int, str, str]]) -> list[tuple[int, str, str]]:
+    """The blocks of the article; all where a page marks none."""
+    return [block for block in blocks if block[0] == ARTICLE] or blocks
+
+
+def main_text(html: str | None, frame: set[int]) -> str:
+    """The article's blocks, or all where a page marks no article, but for
+    those that the site's frame holds: by their path, or by path and text."""
+    return "\n".join(
+        text for _, path, text in _candidates(list(text_blocks(html or "")))
+        if not frame or (_number(path) not in frame and _number(path, text) not in frame)
+    )
+
+
+def _page_nodes(html: str | None) -> dict:
+    """A page's article as a fingerprint, and the contents of its nodes: the
+    whole content and each distinct block, which are one where a node has one."""
     blocks = list(text_blocks(html or ""))
-    if any(role == ARTICLE for role, _, _ in blocks):
-        return "\n".join(text for role, _, text in blocks if role == ARTICLE)
-    return "\n".join(text for _, path, text in blocks if path not in frame)
+    contents: dict[str, list[str]] = {}
+    for _, path, text in blocks:
+        contents.setdefault(path, []).append(text)
+    nodes = []
+    for path, texts in contents.items():
+        node, whole = _number(path), _number(path, "\n".join(texts))
+        parts = {_number(path, text) for text in texts}
+        nodes.extend({"node": node, "content": part, "whole": int(part == whole), "part": 1} for part in parts)
+        if whole not in parts:
+            nodes.append({"node": node, "content": whole, "whole": 1, "part": 0})
+    return {"article": _number(*(text for _, _, text in _candidates(blocks))), "nodes": nodes}
 
 
 def site_frames(pages: DataFrame, least_importance: float, least_pages: int) -> DataFrame:
-    """host, path: the low-importance nodes of each host's style tree.
+    """host, number: the low-importance nodes of each host's style tree, and
+    the low-importance blocks of its other nodes, as fingerprints.
 
     A node's importance is the entropy of its content over the pages that have
-    it, as a share of the largest possible. Pages that mark their article need
-    no tree and add nothing to it.
+    it, as a share of the largest possible. A block's importance is the share
+    of those pages that lack it.
     """
 
-    @F.pandas_udf("array<struct<path: string, content: string>>")
-    def nodes(html: pd.Series) -> pd.Series:
-        found = []
-        for page in html:
-            contents: dict[str, list[str]] = {}
-            blocks = list(text_blocks(page or ""))
-            if not any(role == ARTICLE for role, _, _ in blocks):
-                for _, path, text in blocks:
-                    contents.setdefault(path, []).append(text)
-            found.append([{"path": path, "content": "\n".join(texts)} for path, texts in contents.items()])
-        return pd.Series(found)
-
-    held = pages.select("host", F.inline(nodes("html"))).groupBy("host", "path", F.xxhash64("content").alias("content"))
-    n = F.col("n")
-    spread = held.agg(F.count(F.lit(1)).alias("n")).groupBy("host", "path").agg(
-        F.sum("n").alias("pages"), F.sum(n * F.log(n)).alias("sum")
+    @F.pandas_udf("article long, nodes array<struct<node: long, content: long, whole: int, part: int>>")
+    def tree(html: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_page_nodes(page) for page in html], columns=["article", "nodes"])
+
+    distinct = pages.select("host", tree("html").alias("tree")).select("host", "tree.*").dropDuplicates(["host", "article"])
+    held = cut_lineage(
+        distinct.select("host", F.inline("nodes"))
+        .groupBy("host", "node", "content")
+        .agg(F.sum("whole").alias("whole"), F.sum("part").alias("part"))
     )
+    n = F.col("whole")
+    spread = held.where(n > 0).groupBy("host", "node").agg(F.sum(n).alias("pages"), F.sum(n * F.log(n)).alias("sum"))
+    spread = spread.where(F.col("pages") >= least_pages)
     importance = (F.log("pages") - F.col("sum") / F.col("pages")) / F.log("pages")
-    return spread.where((F.col("pages") >= least_pages) & (importance < least_importance)).select("host", "path")
+    repeated = held.where(F.col("part") >= least_pages).join(spread, ["host", "node"])
+    return spread.where(importance < least_importance).select("host", F.col("node").alias("number")).union(
+        repeated.where(1 - F.col("part") / F.col("pages") < least_importance).select("host", "content")
+    )
 
 
 def extract_main_text(pages: DataFrame, least_importance: float = 0.5, least_pages: int = 4) -> DataFrame:
@@ -183,7 +214,7 @@ def extract_main_text(pages: DataFrame, least_importance: float = 0.5, least_pag
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^[^/?#]*//([^/?#]*)", 1)), F.lit(""))
     hosted = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"))
     frames = cut_lineage(site_frames(hosted, least_importance, least_pages))
-    by_host = frames.groupBy("host").agg(F.collect_set("path").alias("frame"))
+    by_host = frames.groupBy("host").agg(F.collect_set("number").alias("frame"))
     if frames.count() <= BROADCAST_ROW_LIMIT:
         by_host = F.broadcast(by_host)
 

@@ -153,3 +153,12 @@ def test_hidden_elements_and_comments_of_an_article_go():
     page = "<article><p>Story<p hidden>No<p HIDDEN=''>No</p><div class=comments><article><p>First!</article></div></article>"
     assert main_text(page, set()) == "Story"
     assert main_text("<div class=has-sidebar><p>Story</div><div class=sidebar><p>More</div>", set()) == "Story"
+
+
+def test_repeated_blocks_go_inside_marked_articles(spark):
+    page = "<main><div>Read our terms</div><p>Members save money</p><p>Story {0}</p><p>More of {0}</p></main>"
+    pages = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)]
+    pages += [(i, f"http://b.example/{i}", "<article><p>One story</p><p>at many addresses</p></article>") for i in range(10, 18)]
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    expected = {i: f"Story {i}\nMore of {i}" for i in range(8)} | {i: "One story\nat many addresses" for i in range(10, 18)}
+    assert {row.page_id: row.text for row in found} == expected

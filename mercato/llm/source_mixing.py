@@ -23,10 +23,15 @@ def uniform(seed: int, *columns: Column) -> Column:
     return (F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1 << 52)) + 0.5) / float(1 << 52)
 
 
+def first_count(rate: float) -> int:
+    """The smallest count that a draw can meet; 0 for rates up to 100."""
+    return max(0, math.floor(rate - 10 * math.sqrt(rate)))
+
+
 def poisson_steps(rate: float) -> list[float]:
-    """The distribution function at 0, 1, 2 … until it rounds to one."""
-    chance, total, steps = math.exp(-rate), 0.0, []
-    count = 0
+    """The distribution function at `first_count` and on, until it rounds to one."""
+    count = first_count(rate)
+    chance, total, steps = math.exp((count and count * math.log(rate)) - rate - math.lgamma(count + 1)), 0.0, []
     while total < 1 - 2**-53 and (count <= rate or chance > 2**-60):
         total += chance
         steps.append(total)
@@ -41,14 +46,15 @@ def source_rates(
     size: Column,
     weights: Mapping[str, float] | None = None,
     exponent: float = 0.5,
-    most_copies: float = 8.0,
+    most_copies: float | None = None,
 ) -> DataFrame:
     """source, size, rate: how often to repeat each source's documents.
 
     `weights` gives target shares by source; sources it lacks get none. Without
     it, a source weighs its size to the power of `exponent`, which lifts small
-    sources. The mixed corpus keeps the present total size, except that no
-    rate exceeds `most_copies`.
+    sources. The mixed corpus keeps the present total size. With
+    `most_copies` no rate exceeds that; such sources miss their target, and the
+    corpus shrinks.
     """
     sizes = documents.groupBy(F.col(source_column).cast("string").alias("source")).agg(F.sum(size).cast("double").alias("size"))
     if weights is None:
@@ -59,7 +65,9 @@ def source_rates(
     weighted = cut_lineage(sizes.withColumn("weight", weight.cast("double")))
     totals = weighted.agg(F.sum("size"), F.sum("weight")).first()
     target = F.col("weight") / (totals[1] or 1.0) * (totals[0] or 0.0)
-    rate = F.when(F.col("size") > 0, F.least(target / F.col("size"), F.lit(float(most_copies)))).otherwise(F.lit(0.0))
+    rate = F.when(F.col("size") > 0, target / F.col("size")).otherwise(F.lit(0.0))
+    if most_copies is not None:
+        rate = F.least(rate, F.lit(float(most_copies)))
     return weighted.select("source", "size", rate.alias("rate"))
 
 
@@ -67,7 +75,7 @@ def mix_sources(
     documents: DataFrame,
     weights: Mapping[str, float] | None = None,
     exponent: float = 0.5,
-    most_copies: float = 8.0,
+    most_copies: float | None = None,
     seed: int = 0,
     id_column: str = "doc_id",
     source_column: str = "source",
@@ -83,14 +91,14 @@ def mix_sources(
     """
     size = F.coalesce(F.length(F.col(text_column).cast("string")), F.lit(0))
     rates = source_rates(documents, source_column, size, weights, exponent, most_copies)
-    steps = F.udf(lambda rate: poisson_steps(rate), "array<double>")
-    steps_by_source = cut_lineage(rates.select(F.col("source").alias("__source"), steps("rate").alias("__steps")))
+    steps = F.udf(lambda rate: (first_count(rate), poisson_steps(rate)), "__first int, __steps array<double>")
+    steps_by_source = cut_lineage(rates.select(F.col("source").alias("__source"), steps("rate").alias("steps")).select("__source", "steps.*"))
     draw = uniform(seed, F.col(id_column))
     joined = documents.drop("copy").join(
         checked_broadcast(steps_by_source), F.col(source_column).cast("string").eqNullSafe(F.col("__source"))
     )
-    count = F.size(F.filter("__steps", lambda step: step <= draw))
+    count = F.col("__first") + F.size(F.filter("__steps", lambda step: step <= draw))
     copies = joined.withColumn("copy", F.explode(F.sequence(F.lit(0), count))).where(F.col("copy") < count)
     order = F.xxhash64(F.lit(seed + 1), F.col(id_column), "copy")
-    mixed = copies.drop("__source", "__steps").withColumn("__order", order)
+    mixed = copies.drop("__source", "__first", "__steps").withColumn("__order", order)
     return mixed.repartition("__order").sortWithinPartitions("__order").drop("__order")

@@ -13,7 +13,7 @@ from mercato.llm.benchmark_leaks import benchmark_matches
 from mercato.llm.chat_format import format_conversations, loss_text, parse_conversation
 from mercato.llm.main_text import extract_main_text, main_text
 from mercato.llm.quality import features, score_documents, train
-from mercato.llm.source_mixing import mix_sources, poisson_steps, source_rates
+from mercato.llm.source_mixing import first_count, mix_sources, poisson_steps, source_rates
 from mercato.llm.token_lengths import TokenCounter, length_histogram, limit_totals, token_counts
 
 
@@ -162,3 +162,11 @@ def test_repeated_blocks_go_inside_marked_articles(spark):
     found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     expected = {i: f"Story {i}\nMore of {i}" for i in range(8)} | {i: "One story\nat many addresses" for i in range(10, 18)}
     assert {row.page_id: row.text for row in found} == expected
+
+
+def test_small_sources_reach_their_weight(spark):
+    rows = [(i, "x" * 10, "big" if i >= 5 else "small") for i in range(10_000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), {"big": 0.5, "small": 0.5})
+    counts = {row.source: row["count"] for row in mixed.groupBy("source").count().collect()}
+    assert counts["small"] == pytest.approx(5000, rel=0.05) and counts["big"] == pytest.approx(5000, rel=0.05)
+    assert np.searchsorted(poisson_steps(1e5), 0.5) + first_count(1e5) == pytest.approx(1e5, abs=1)

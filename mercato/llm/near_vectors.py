@@ -92,7 +92,7 @@ def near_vector_groups(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     cosine: float = 0.95,
-    recall: float = 0.95,
+    recall: float = 0.999,
     seed: int = 7,
 ) -> DataFrame:
     """One row per vector: id, n_links, component_id, kept.

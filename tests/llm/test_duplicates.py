@@ -77,7 +77,7 @@ def test_near_vectors_equal_brute_force(spark):
     links = [(a, b) for a, b in combinations(range(300), 2) if unit[a] @ unit[b] >= 0.95]
     odd = [(400, None), (401, []), (402, [0.0] * 16), (403, [float("nan")] * 16), (404, [None] * 16), (405, [1.0])]
     rows = [(i, vector.tolist()) for i, vector in enumerate(vectors)] + odd
-    found = near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), recall=0.999).collect()
+    found = near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r.vec_id: r.component_id for r in found} == components([i for i, _ in rows], links)
     assert sum(r.n_links for r in found) == 2 * len(links)
 
@@ -161,3 +161,12 @@ def test_largest_common_run_equals_brute_force():
         assert a[i : i + length] == b[j : j + length]
         runs = [(x, n) for x in range(len(a)) for n in range(len(a) - x + 1) for y in range(len(b)) if a[x : x + n] == b[y : y + n]]
         assert sum(sizes[i : i + length]) == max((sum(sizes[x : x + n]) for x, n in runs), default=0)
+
+
+def test_isolated_pairs_at_the_threshold_are_linked(spark):
+    random_numbers = np.random.default_rng(2)
+    a, b = np.linalg.qr(random_numbers.standard_normal((400, 64, 2)))[0].transpose(2, 0, 1)
+    vectors = np.concatenate([a, 0.9501 * a + np.sqrt(1 - 0.9501**2) * b])
+    rows = [(i, vector.tolist()) for i, vector in enumerate(vectors)]
+    found = near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sum(row.n_links for row in found) >= 0.99 * 800

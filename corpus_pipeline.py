@@ -18,18 +18,33 @@ from mercato.llm.near_duplicates import near_duplicate_groups
 from mercato.llm.quality import score_documents, train
 from mercato.llm.queries import unfit_labels
 from mercato.llm.source_mixing import mix_sources
-from mercato.session import ensure_checkpoint_dir
+from mercato.session import cut_lineage, ensure_checkpoint_dir
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """With `__key`, which names one text: the id, or for further texts under
+    the same id a large number of their own; null for a null id."""
+    version = F.xxhash64(F.col("text").cast("string"))
+    texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(version).alias("__first"), F.max(version).alias("last"))
+    several = cut_lineage(texts.where("__first < last").drop("last"))
+    key = F.col("doc_id").cast("long")
+    if several.isEmpty():
+        return docs.withColumn("__key", key)
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", version), 2) + F.lit(1 << 62)
+    key = F.when(version != F.col("__first"), own).otherwise(key)
+    return docs.join(several, "doc_id", "left").select(*docs.columns, key.alias("__key"))
 
 
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The documents whose id is not in `gone`; a null id never is."""
-    return docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose key is not in `gone`; a null key never is."""
+    return docs.join(gone.select("__key").distinct(), "__key", "left_anti").drop("__key")
 
 
 def drop_unfit(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop low-quality and toxic documents."""
     model = train(docs, unfit_labels(spark.read.parquet(f"{folder}/labels.parquet")))
-    return _without(docs, score_documents(docs, model).where("rejected"))
+    docs = _keyed(docs)
+    return _without(docs, score_documents(docs, model, id_column="__key").where("rejected"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,13 +57,23 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
-    return _without(docs, near_duplicate_groups(docs).where("not kept"))
+    """Keep one document of each near-duplicate group, and one row of each
+    repeated id and text."""
+    docs = _keyed(docs)
+    found = near_duplicate_groups(docs, id_column="__key").where("__key is not null").groupBy("__key")
+    found = cut_lineage(found.agg(F.min("kept").alias("kept"), F.count("kept").alias("rows")).where("not kept or rows > 1"))
+    repeated = found.where("kept").select("__key")
+    single = _without(docs, found)
+    if repeated.isEmpty():
+        return single
+    return single.unionAll(docs.join(repeated, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(docs, benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    docs = _keyed(docs)
+    found = benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column="__key")
+    return _without(docs, found.select(F.col("doc_id").alias("__key")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ embedding), pages (page_id, url, html), benchmark (item_id, text), labels
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ from mercato.llm.near_vectors import near_vector_groups
 from mercato.llm.quality import score_documents, train
 from mercato.llm.repeated_passages import remove_repeated_passages
 from mercato.llm.source_mixing import mix_sources
+from mercato.llm.text_index import add_documents
 from mercato.llm.token_lengths import length_histogram, limit_totals, token_counts
+from mercato.session import ensure_checkpoint_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -109,3 +113,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's main text."""
     found = extract_main_text(_table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of those with its text, by a new
+    index under the shared checkpoint folder."""
+    index = f"{ensure_checkpoint_dir(spark)}/text-index-{uuid.uuid4().hex}"
+    found = add_documents(_table(spark, folder, "documents"), index)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

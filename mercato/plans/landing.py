@@ -17,15 +17,15 @@ from mercato.operators import quality as Q
 from mercato.plans import modelling, retail
 from mercato.session import cut_lineage, work_dir
 from mercato.sources import sinks
-from mercato.sources.tables import read_rates, read_table
+from mercato.sources.tables import read_rates, read_table, spread
 
 LANDING_TABLE = "raw_sales"
 QUARANTINE_TABLE = "raw_sales_quarantine"
 
 
 def landing_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The landing table as it lies in ``folder``."""
-    return read_table(spark, folder, "landing_sales_json")
+    """The landing table as it lies in ``folder``, to be parsed."""
+    return spread(read_table(spark, folder, "landing_sales_json"))
 
 
 def pack_landing(silver: DataFrame) -> DataFrame:

@@ -54,6 +54,9 @@ def materialize_table(df: DataFrame, name: str, path: str, partition_by: tuple[s
     or replacing it never touches other data. Returns the published table.
     """
     spark = df.sparkSession
+    if partition_by:
+        # Few files per partition value; makes any earlier sort superfluous.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

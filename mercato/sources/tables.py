@@ -15,9 +15,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A delivered feed as text lines ``(file_name, line_no, line)``. A row
-    group is one task's work, so land large feeds in row groups of a split."""
-    return read_table(spark, folder, name).select("file_name", "line_no", "line")
+    """A delivered feed as text lines ``(file_name, line_no, line)``, to be parsed."""
+    return spread(read_table(spark, folder, name).select("file_name", "line_no", "line"))
+
+
+def spread(texts: DataFrame) -> DataFrame:
+    """``texts`` in partitions of even size, for rows that are costly to parse.
+
+    A Parquet row group is read by one task, whatever its size. Moving a line
+    costs a small part of parsing it, so all rows are dealt out anew, and
+    adaptive execution chooses the number of partitions by their bytes.
+    """
+    return texts.hint("rebalance")
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:

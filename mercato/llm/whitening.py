@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from mercato.session import cut_lineage
 
 BLOCK_VALUES = 1 << 19
+# Blocks are few and read in every pass: a task takes at least so many values.
+TASK_VALUES = 1 << 19
 INNER_STEPS = 5
 # A residual this small beside the largest eigenvalue is rounding error.
 RESIDUAL = 1000 * np.finfo(float).eps
@@ -70,12 +72,14 @@ class Covariance:
         found = places.agg(F.sum("n"), F.sum("sum")).orderBy("place").collect()
         self.n = found[0][1] if found else 0
         self.sums = np.array([row[2] for row in found], dtype=np.int64)
+        tasks = 1 + self.n * len(self.sums) // TASK_VALUES
+        self.blocks = self.blocks.select("block").coalesce(tasks)
         self.trace = 0.0
 
     def times(self, columns: np.ndarray) -> np.ndarray:
         """The covariance matrix times `columns`, by one pass over the vectors."""
         task = partial(_partial_product, columns=columns, n=self.n, sums=self.sums)
-        parts = self.blocks.select("block").mapInArrow(task, "part array<double>")
+        parts = self.blocks.mapInArrow(task, "part array<double>")
         totals = parts.select(F.posexplode("part").alias("place", "value")).groupBy("place").agg(F.sum("value"))
         flat = np.empty(columns.size + 1)
         for place, value in totals.collect():

@@ -1,9 +1,11 @@
 """Line-level deduplication by pairwise alignment.
 
 1. Every line gets a fingerprint; documents become short number sequences.
-2. A document is paired with the first holder (smallest id) of each line it
-   shares, if those lines hold enough text for a block. A line is never the
-   reason for more pairs than it has holders, however many those are.
+2. From each line on, and up to each line, the shortest run of neighbouring lines
+   that holds enough text for a block becomes a key. A document is paired with the
+   first holder (smallest id) of each of its keys. So every line of a repeated
+   block is in a key of some pair, and a key never makes more pairs than it has
+   holders, however many those are.
 3. Each pair is aligned with a patience diff: lines that occur once in both
    are matched in their longest common order, and matches grow over equal
    neighbours. Where no line is unique, the largest common run is matched.
@@ -15,6 +17,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -23,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.linking import join_frequent
+from mercato.llm.words import rolling_sums, span_hashes
 from mercato.session import cut_lineage
 
 
@@ -139,6 +144,34 @@ def common_blocks(
     return found
 
 
+def block_keys(lines: np.ndarray, sizes: np.ndarray, ends: np.ndarray, characters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the shortest runs of lines that hold at least so many characters:
+    those that start with a line and those that end with one, without empty
+    lines at their ends. `ends` says where each document's lines end. Returns the
+    document's number and the key of every run."""
+    total = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    document = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    filled = np.flatnonzero(sizes)
+    first = np.append(0, ends)[document[filled]]
+    after = np.searchsorted(total, total[filled] + characters)
+    before = np.searchsorted(total, total[filled + 1] - characters, side="right") - 1
+    forward, backward = after <= ends[document[filled]], before >= first
+    starts = np.concatenate([filled[forward], before[backward]])
+    stops = np.concatenate([after[forward], filled[backward] + 1])
+    keys = span_hashes(rolling_sums(lines.view(np.uint64)), starts, stops).view(np.int64)
+    return document[starts], keys
+
+
+def _keyed(batches: Iterator[pa.RecordBatch], characters: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if len(batch):
+            ends = np.cumsum(batch["lines"].value_lengths().to_numpy())
+            lines, sizes = (batch[name].flatten().to_numpy() for name in ("lines", "sizes"))
+            found = pd.DataFrame(dict(zip(("row", "key"), block_keys(lines, sizes, ends, characters), strict=True))).drop_duplicates()
+            ids = batch["id"].take(pa.array(found["row"].to_numpy()))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(found["key"].to_numpy())], ["id", "key"])
+
+
 def remove_shared_lines(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -146,7 +179,8 @@ def remove_shared_lines(
     block_characters: int = 50,
 ) -> DataFrame:
     """The documents with repeated line blocks deleted from `text_column`, all
-    other columns as they were, and `n_lines_removed`.
+    other columns as they were, and `n_lines_removed` (in place of a column of
+    that name).
 
     Only aligned blocks of at least `block_characters` are deleted, and only
     from the document with the larger id. How many documents hold a block makes
@@ -167,26 +201,21 @@ def remove_shared_lines(
         .agg(F.min("held").alias("held"))
         .select("id", "held.*")
     )
-    held = lines.select("id", F.explode(F.arrays_zip("lines", "sizes")).alias("line")).select("id", "line.*")
-    held = held.where("sizes > 0").groupBy("id", "lines").agg(F.sum("sizes").alias("size"))
-    holders = held.groupBy("lines").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    pairs = (
-        held.join(holders, "lines")
-        .where("first < id")
-        .groupBy("id", "first")
-        .agg(F.sum("size").alias("size"))
-        .where(F.col("size") >= block_characters)
+    held = cut_lineage(
+        lines.select("id", "lines", "sizes").mapInArrow(partial(_keyed, characters=block_characters), "id long, key long")
     )
+    holders = held.groupBy("key").agg(F.min("id").alias("first"), F.count("id").alias("holders")).where("holders > 1")
+    pairs = join_frequent(held, holders, "key").where("first < id").select("id", "first").distinct()
     earlier = lines.select(F.col("id").alias("first"), F.col("lines").alias("earlier"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch[name].to_pylist() for name in ("lines", "earlier", "sizes")), strict=True)
-            found = [common_blocks(*row, block_characters) for row in rows]
-            gone = pa.array(found, pa.list_(pa.int32()))
+            columns = [batch[name] for name in ("lines", "earlier", "sizes")]
+            rows = ([column[row].as_py() for column in columns] for row in range(len(batch)))
+            gone = pa.array([common_blocks(*row, block_characters) for row in rows], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch["id"], batch["version"], gone], ["id", "version", "gone"])
 
-    aligned = pairs.select("id", "first").join(earlier, "first").join(lines, "id")
+    aligned = pairs.join(earlier, "first").join(lines, "id")
     gone = (
         aligned.select("id", "version", "lines", "earlier", "sizes")
         .mapInArrow(align, "id long, version long, gone array<int>")
@@ -202,11 +231,14 @@ def remove_shared_lines(
             for text, gone in zip(text, gone, strict=True)
         ])
 
+    # Filters on the new text would repeat a deterministic function's work.
+    once = without.asNondeterministic()
     version = F.xxhash64(F.col(text_column).cast("string"))
     key = (F.col(id_column).cast("long") == F.col("__id")) & (version == F.col("__version"))
-    joined = documents.join(gone, key, "left")
-    columns = {text_column: without(F.col(text_column).cast("string"), "__gone").alias(text_column)}
+    names = [name for name in documents.columns if name != "n_lines_removed"]
+    joined = documents.select(*(F.col(f"`{name}`") for name in names)).join(gone, key, "left")
+    columns = {text_column: once(F.col(text_column).cast("string"), "__gone").alias(text_column)}
     return joined.select(
-        *(columns.get(name, F.col(f"`{name}`")) for name in documents.columns),
+        *(columns.get(name, F.col(f"`{name}`")) for name in names),
         F.greatest(F.size("__gone"), F.lit(0)).alias("n_lines_removed"),
     )

@@ -18,6 +18,21 @@ from pyspark.sql import functions as F
 from mercato.session import cut_lineage
 
 BLOCK_ROWS = 512
+# Keys held by one in so many rows are joined by a broadcast. There can be no more
+# of them than this number.
+FREQUENT_SHARE = 1000
+
+
+def join_frequent(rows: DataFrame, holders: DataFrame, key: str) -> DataFrame:
+    """`rows` joined to `holders`, which has one row for a key and says in
+    `holders` how many of the rows have it.
+
+    Rows of a frequent key stay where they are, as its row comes to them; so no
+    task gets all of them. `rows` is read twice.
+    """
+    frequent = F.broadcast(holders.where(F.col("holders") * FREQUENT_SHARE >= rows.count()))
+    others = rows.join(frequent.select(key), key, "left_anti")
+    return rows.join(frequent, key).unionByName(others.join(holders, key))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -13,12 +13,9 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.llm.linking import join_frequent
 from mercato.session import cut_lineage, list_dir
 
-# Texts held by one in so many documents are looked up by a broadcast. There
-# can be no more of them than this number.
-FREQUENT_SHARE = 1000
-
 
 def text_digest(text: Column) -> Column:
     """SHA-256 of a text in which every run of white space (the space and the
@@ -71,16 +68,16 @@ def add_documents(
     rows = cut_lineage(
         documents.select(F.col(id_column).cast("long").alias("id"), text_digest(F.col(text_column)).alias("digest"))
     )
-    texts = cut_lineage(rows.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("digest").alias("group_size")))
+    texts = cut_lineage(rows.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("digest").alias("holders")))
     new = texts.join(spark.table(index).hint("merge"), "digest", "left_anti")
     new.select("digest", "first_id").write.insertInto(index)
 
     known = spark.table(index).groupBy("digest").agg(F.min("first_id").alias("keep_id"))
     owners = cut_lineage(texts.drop("first_id").join(known.hint("merge"), "digest"))
-    frequent = F.broadcast(owners.where(F.col("group_size") * FREQUENT_SHARE >= rows.count()))
-    found = rows.join(frequent, "digest").unionByName(
-        rows.join(frequent.select("digest"), "digest", "left_anti").join(owners, "digest")
-    )
-    return found.select(
-        F.col("id").alias(id_column), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
+    return join_frequent(rows, owners, "digest").select(
+        F.col("id").alias(id_column),
+        "keep_id",
+        F.col("holders").alias("group_size"),
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        "digest",
     )

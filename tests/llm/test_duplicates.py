@@ -170,3 +170,30 @@ def test_isolated_pairs_at_the_threshold_are_linked(spark):
     rows = [(i, vector.tolist()) for i, vector in enumerate(vectors)]
     found = near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert sum(row.n_links for row in found) >= 0.99 * 800
+
+
+def test_shared_lines_are_found_whoever_else_holds_single_ones(spark):
+    one, two = "x" * 30, "y" * 30
+    rows = [(1, one), (2, two), (5, f"{one}\n{two}"), (9, f"{one}\n{two}")]
+    documents = spark.createDataFrame([(*row, "kept", "here before") for row in rows], "doc_id long, text string, id string, n_lines_removed string")
+    found = {row.doc_id: (row.text, row.n_lines_removed, row.id) for row in remove_shared_lines(documents).collect()}
+    assert found == {**{i: (text, 0, "kept") for i, text in rows[:3]}, 9: ("", 2, "kept")}
+
+
+def test_shared_lines_equal_the_alignment_of_all_pairs(spark):
+    random.seed(4)
+    passages = [[f"{k}.{i} " + "z" * random.randrange(40) for i in range(random.randrange(1, 6))] for k in range(12)]
+    rows = []
+    for i in range(60):
+        lines = [line for passage in passages if random.random() < 0.3 for line in [f"own {i}", "", *passage]]
+        rows.append((i, "\n".join(lines)))
+    expected = {}
+    for i, text in rows:
+        lines = text.split("\n")
+        gone = set()
+        for _, other in rows[:i]:
+            gone |= set(common_blocks(lines, other.split("\n"), [len(line) for line in lines], 50))
+        expected[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    found = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.text for row in found} == expected
+    assert sum(row.n_lines_removed for row in found) > 100

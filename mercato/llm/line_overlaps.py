@@ -172,6 +172,20 @@ def _keyed(batches: Iterator[pa.RecordBatch], characters: int) -> Iterator[pa.Re
             yield pa.RecordBatch.from_arrays([ids, pa.array(found["key"].to_numpy())], ["id", "key"])
 
 
+def _kept_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many lines go, and the runs of lines that stay: start (from 1) and length."""
+    for batch in batches:
+        counts, kept = [], []
+        for row in range(len(batch)):
+            gone = sorted(batch["gone"][row].as_py())
+            sides = zip([-1, *gone], [*gone, batch["n"][row].as_py()], strict=True)
+            counts.append(len(gone))
+            kept.append([{"start": a + 2, "length": b - a - 1} for a, b in sides if b > a + 1])
+        runs = pa.array(kept, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())])))
+        names = ["__id", "__version", "__gone", "__kept"]
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["version"], pa.array(counts, pa.int32()), runs], names)
+
+
 def remove_shared_lines(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -213,32 +227,31 @@ def remove_shared_lines(
             columns = [batch[name] for name in ("lines", "earlier", "sizes")]
             rows = ([column[row].as_py() for column in columns] for row in range(len(batch)))
             gone = pa.array([common_blocks(*row, block_characters) for row in rows], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["version"], gone], ["id", "version", "gone"])
+            counts = batch["lines"].value_lengths()
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["version"], counts, gone], ["id", "version", "n", "gone"])
 
     aligned = pairs.join(earlier, "first").join(lines, "id")
-    gone = (
+    kept = (
         aligned.select("id", "version", "lines", "earlier", "sizes")
-        .mapInArrow(align, "id long, version long, gone array<int>")
-        .select(F.col("id").alias("__id"), F.col("version").alias("__version"), F.explode("gone").alias("line"))
-        .groupBy("__id", "__version")
-        .agg(F.collect_set("line").alias("__gone"))
+        .mapInArrow(align, "id long, version long, n int, gone array<int>")
+        .select("id", "version", "n", F.explode("gone").alias("line"))
+        .groupBy("id", "version")
+        .agg(F.max("n").alias("n"), F.collect_set("line").alias("gone"))
+        .mapInArrow(_kept_runs, "__id long, __version long, __gone int, __kept array<struct<start:int,length:int>>")
     )
-
-    @F.pandas_udf("string")
-    def without(text: pd.Series, gone: pd.Series) -> pd.Series:
-        return pd.Series([
-            text if gone is None or text is None else "\n".join(np.delete(np.array(text.split("\n"), object), gone))
-            for text, gone in zip(text, gone, strict=True)
-        ])
-
-    # Filters on the new text would repeat a deterministic function's work.
-    once = without.asNondeterministic()
     version = F.xxhash64(F.col(text_column).cast("string"))
     key = (F.col(id_column).cast("long") == F.col("__id")) & (version == F.col("__version"))
     names = [name for name in documents.columns if name != "n_lines_removed"]
-    joined = documents.select(*(F.col(f"`{name}`") for name in names)).join(gone, key, "left")
-    columns = {text_column: once(F.col(text_column).cast("string"), "__gone").alias(text_column)}
+    joined = documents.select(*(F.col(f"`{name}`") for name in names)).join(kept, key, "left")
+    # An array of one element holds the lines, so that a text is split only once.
+    rewritten = F.transform(
+        F.array(F.split(F.col(text_column).cast("string"), "\n", -1)),
+        lambda lines: F.array_join(
+            F.transform("__kept", lambda run: F.array_join(F.slice(lines, run.start, run.length), "\n")), "\n"
+        ),
+    )[0]
+    text = F.when(F.col("__kept").isNull(), F.col(text_column).cast("string")).otherwise(rewritten)
     return joined.select(
-        *(columns.get(name, F.col(f"`{name}`")) for name in names),
-        F.greatest(F.size("__gone"), F.lit(0)).alias("n_lines_removed"),
+        *(text.alias(name) if name == text_column else F.col(f"`{name}`") for name in names),
+        F.coalesce("__gone", F.lit(0)).alias("n_lines_removed"),
     )

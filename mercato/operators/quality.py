@@ -127,8 +127,3 @@ def failing_runs(results: DataFrame, run: str) -> DataFrame:
         .withColumn("failing_runs", (F.col("_place") - F.coalesce("_last_pass", F.lit(0))).cast("bigint"))
         .drop("_place", "_last_pass")
     )
-
-
-def suite_failed(results: DataFrame) -> bool:
-    """True when any check of a ``check_suite`` result failed."""
-    return results.where(~F.col("passed")).limit(1).count() > 0

@@ -12,9 +12,10 @@ from mercato.operators import nesting
 from mercato.operators import validate as V
 from mercato.plans import retail
 from mercato.schemas import SILVER_COLUMNS
-from mercato.session import cut_lineage, work_dir
+from mercato.session import cut_lineage, published_dir
 from mercato.sources import sinks
 from mercato.sources.tables import read_feed, read_silver
+from mercato.sources.versions import next_version
 
 
 def run_parameters(now: dt.datetime | None = None) -> tuple[str, str]:
@@ -30,10 +31,12 @@ def run_time(processed_at: str) -> Column:
     return F.lit(processed_at).cast("timestamp")
 
 
-def routed_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    sales = V.route_sales(read_feed(spark, folder, "sale_feed"))
-    logs = V.route_logs(read_feed(spark, folder, "status_feed"))
-    return sales, logs
+def routed_feeds(spark: SparkSession, folder: str, days: list[dt.date] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both feeds, validated; with ``days``, only the files delivered on them."""
+    feeds = [read_feed(spark, folder, name) for name in ("sale_feed", "status_feed")]
+    if days is not None:
+        feeds = [feed.where(file_day(F.col("file_name")).isin(days)) for feed in feeds]
+    return V.route_sales(feeds[0]), V.route_logs(feeds[1])
 
 
 def silver_records(valid_sales: DataFrame, valid_logs: DataFrame, batch_id: Column, processed_at: Column) -> DataFrame:
@@ -82,29 +85,31 @@ def build_silver(
 
     Each feed is parsed once, into a staging table partitioned by validity;
     Silver is built from its valid partition and the audit from its rejected
-    one. Both writes replace the previous run's output.
+    one. Both are published as the newest version in place of the previous run's.
     """
-    out = out or work_dir(spark, "build_silver")
+    out = out or published_dir(spark, folder, "build_silver")
     return publish_silver(*routed_feeds(spark, folder), batch_id, processed_at, out)
 
 
 def publish_silver(sales: DataFrame, logs: DataFrame, batch_id: str, processed_at: str, out: str) -> DataFrame:
-    """Write Silver and the audit of two routed feeds under ``out``; returns
-    Silver as written."""
+    """Write Silver and the audit of two routed feeds as new versions under
+    ``out``; returns Silver as written."""
     vs, vl, rejects = stage_routed(sales, logs, f"{out}/_routed")
     silver = silver_records(vs, vl, F.lit(batch_id), run_time(processed_at))
-    sinks.sink_nested_parquet(silver, f"{out}/silver")
-    sinks.sink_reject_audit(rejects, f"{out}/audit")
-    return read_silver(sales.sparkSession, f"{out}/silver")
+    spark = sales.sparkSession
+    target = next_version(spark, f"{out}/silver")
+    sinks.sink_nested_parquet(silver, target)
+    sinks.sink_reject_audit(rejects, next_version(spark, f"{out}/audit"))
+    return read_silver(spark, target)
 
 
 def reject_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rejected lines of both feeds with source, reason and raw text; writes
-    the audit CSV (replacing the last one) and returns the rows."""
-    out = out or work_dir(spark, "reject_audit")
+    the audit CSV (the newest version counts) and returns the rows."""
+    out = out or published_dir(spark, folder, "reject_audit")
     sales, logs = routed_feeds(spark, folder)
     audit = cut_lineage(V.union_rejects(V.rejects(sales, "sales"), V.rejects(logs, "logs")))
-    sinks.sink_reject_audit(audit, f"{out}/audit")
+    sinks.sink_reject_audit(audit, next_version(spark, f"{out}/audit"))
     return audit
 
 
@@ -125,22 +130,18 @@ def daily_batch_silver(
 
     All days are built in one job keyed by (delivery_day, transaction_id)
     and written partitioned by day. Given
-    ``days`` (ISO dates), only those days are rebuilt and only their folders
+    ``days`` (ISO dates), only their files are parsed and only their folders
     are replaced; the other days stay as they were. Returns every day.
     """
-    out = out or work_dir(spark, "daily_batch_silver")
-    vs, vl, _ = stage_routed(*routed_feeds(spark, folder), f"{out}/_routed")
+    out = out or published_dir(spark, folder, "daily_batch_silver")
+    rebuilt = None if days is None else [dt.date.fromisoformat(day) for day in days]
+    vs, vl, _ = stage_routed(*routed_feeds(spark, folder, rebuilt), f"{out}/_routed")
     vs = vs.withColumn("delivery_day", file_day(F.col("file_name")))
     vl = vl.withColumn("delivery_day", file_day(F.col("file_name")))
-    if days is not None:
-        wanted = [F.lit(d).cast("date") for d in days]
-        vs = vs.where(F.col("delivery_day").isin(wanted))
-        vl = vl.where(F.col("delivery_day").isin(wanted))
     batch = F.concat(F.date_format("delivery_day", "yyyyMMdd"), F.lit("000000"))
     first = nesting.first_sale_per_id(vs, ["delivery_day", "transaction_id"])
     joined = nesting.attach_history(first, vl, ["delivery_day", "transaction_id"])
     silver = nesting.nest_record(joined, run_time(processed_at), batch, keep=["delivery_day"])
-    rebuilt = None if days is None else {dt.date.fromisoformat(day) for day in days}
     sinks.replace_days(silver, f"{out}/silver", "delivery_day", lambda day: rebuilt is None or day in rebuilt)
     back = spark.read.schema(silver.schema).parquet(f"{out}/silver")
     return back.select("delivery_day", *SILVER_COLUMNS)

@@ -15,7 +15,7 @@ from mercato.operators import lifecycle as L
 from mercato.operators import marts as M
 from mercato.operators import quality as Q
 from mercato.plans import modelling, retail
-from mercato.session import cut_lineage, work_dir
+from mercato.session import cut_lineage, published_dir
 from mercato.sources import sinks
 from mercato.sources.tables import read_rates, read_table, spread
 
@@ -41,7 +41,7 @@ def pack_landing(silver: DataFrame) -> DataFrame:
 
 def load_landing_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Copy landed Silver into the relational landing table, replacing it."""
-    out = out or work_dir(spark, "load_landing_table")
+    out = out or published_dir(spark, folder, "load_landing_table")
     packed = pack_landing(read_table(spark, folder, "silver_landing"))
     return sinks.materialize_table(packed, LANDING_TABLE, f"{out}/{LANDING_TABLE}")
 
@@ -86,15 +86,12 @@ def gold_from_landing_json(spark: SparkSession, folder: str, out: str | None = N
 
     Failing checks are reported as rows and never raise.
     """
-    out = out or work_dir(spark, "gold_from_landing_json")
+    out = out or published_dir(spark, folder, "gold_from_landing_json")
     rates = sinks.load_seed(read_rates(spark, folder), modelling.RATES_TABLE, f"{out}/{modelling.RATES_TABLE}")
     staged = sinks.materialize_view(cut_lineage(stage_landing(landing_rows(spark, folder))), modelling.STG_VIEW)
     life = sinks.materialize_view(L.lifecycle(staged), modelling.LIFECYCLE_VIEW)
-    gold = sinks.materialize_table(
-        M.daily_store_kpis(life, rates), modelling.GOLD_TABLE, f"{out}/{modelling.GOLD_TABLE}", partition_by=("sale_date",)
-    ).select(*M.KPI_COLUMNS)
-    results = modelling.run_checks(staged, life, gold, rates)
-    sinks.materialize_table(results, "check_results", f"{out}/check_results")
+    gold = sinks.materialize_table(M.daily_store_kpis(life, rates), modelling.GOLD_TABLE, f"{out}/{modelling.GOLD_TABLE}")
+    modelling.record_checks(modelling.run_checks(staged, life, gold, rates), f"{out}/{modelling.CHECKS_TABLE}")
     return M.order_daily_kpis(gold)
 
 
@@ -135,6 +132,6 @@ def quarantine(landing: DataFrame) -> DataFrame:
 
 def landing_json_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Quarantined landing rows, written to their own table (replaced)."""
-    out = out or work_dir(spark, "landing_json_quarantine")
+    out = out or published_dir(spark, folder, "landing_json_quarantine")
     rows = quarantine(landing_rows(spark, folder))
     return sinks.materialize_table(rows, QUARANTINE_TABLE, f"{out}/{QUARANTINE_TABLE}")

@@ -12,9 +12,10 @@ from mercato.operators import marts as M
 from mercato.operators import quality as Q
 from mercato.operators.nesting import one_row_per_key
 from mercato.plans import retail
-from mercato.session import cut_lineage, path_exists, published_dir, work_dir
+from mercato.session import cut_lineage, published_dir
 from mercato.sources import sinks
 from mercato.sources.tables import read_rates, read_table
+from mercato.sources.versions import newest_version, point_table
 
 # Names under which the models are published.
 STG_VIEW = "stg_sales"
@@ -22,6 +23,7 @@ LIFECYCLE_VIEW = "int_sales_enriched"
 GOLD_TABLE = "fct_sales"
 RATES_TABLE = "ref_exchange_rates"
 STORE_REVENUE_TABLE = "sales_metrics"
+CHECKS_TABLE = "check_results"
 
 
 def silver_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,15 +50,14 @@ def gold(silver: DataFrame, rates: DataFrame) -> DataFrame:
 
 def daily_store_kpis(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Build Gold from landed Silver and replace the ``fct_sales`` table."""
-    out = out or work_dir(spark, "daily_store_kpis")
+    out = out or published_dir(spark, folder, "daily_store_kpis")
     kpis = gold(silver_landing(spark, folder), read_rates(spark, folder))
-    table = sinks.materialize_table(kpis, GOLD_TABLE, f"{out}/{GOLD_TABLE}", partition_by=("sale_date",))
-    return M.order_daily_kpis(table.select(*M.KPI_COLUMNS))
+    return M.order_daily_kpis(sinks.materialize_table(kpis, GOLD_TABLE, f"{out}/{GOLD_TABLE}"))
 
 
 def store_currency_revenue(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The older mart over current Silver, written as ``sales_metrics``."""
-    out = out or work_dir(spark, "store_currency_revenue")
+    out = out or published_dir(spark, folder, "store_currency_revenue")
     revenue = M.store_currency_revenue(current_staged(silver_landing(spark, folder)))
     table = sinks.materialize_table(revenue, STORE_REVENUE_TABLE, f"{out}/{STORE_REVENUE_TABLE}")
     return table.orderBy(F.col("total_revenue").desc_nulls_first())
@@ -78,7 +79,7 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_seed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Replace the rates table with the seed rows."""
-    out = out or work_dir(spark, "load_seed")
+    out = out or published_dir(spark, folder, "load_seed")
     return sinks.load_seed(read_rates(spark, folder), RATES_TABLE, f"{out}/{RATES_TABLE}")
 
 
@@ -106,11 +107,30 @@ def run_checks(staged_all: DataFrame, lifecycle: DataFrame, kpis: DataFrame, rat
     return Q.check_suite(models, retail.declared_checks(), rates=rates)
 
 
-def check_suite(spark: SparkSession, folder: str) -> DataFrame:
+def record_checks(results: DataFrame, path: str) -> DataFrame:
+    """Publish a run's check results as the table ``check_results``, with the
+    mark ``run_failed`` on every row: whether any check of the run failed.
+    Returns the published table. Failures withdraw nothing and never raise."""
+    results = cut_lineage(results)
+    failed = not results.where(~F.col("passed")).isEmpty()
+    return sinks.materialize_table(results.withColumn("run_failed", F.lit(failed)), CHECKS_TABLE, path)
+
+
+def last_run_failed(spark: SparkSession, path: str) -> bool | None:
+    """Whether the last run whose checks were recorded under ``path`` failed, in
+    whatever process it ran; None if there is none."""
+    newest = newest_version(spark, path)
+    return None if newest is None else spark.read.parquet(newest).first()["run_failed"]
+
+
+def check_suite(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run the declared checks and record their results and the run's mark."""
+    out = out or published_dir(spark, folder, "check_suite")
     silver = silver_landing(spark, folder)
     rates = read_rates(spark, folder)
     lc = cut_lineage(L.transaction_lifecycle(silver))
-    return run_checks(L.stage_silver(silver), lc, M.daily_store_kpis(lc, rates), rates)
+    results = run_checks(L.stage_silver(silver), lc, M.daily_store_kpis(lc, rates), rates)
+    return record_checks(results, f"{out}/{CHECKS_TABLE}").drop("run_failed")
 
 
 def run_check_log(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
@@ -153,33 +173,25 @@ def restate_gold_dates(
     out: str | None = None,
 ) -> DataFrame:
     """Recompute Gold for sale dates in ``[from_date, to_date]`` and replace
-    only those dates' partitions of ``fct_sales``.
+    only those dates in ``fct_sales``.
 
-    The table is restated where the daily job published it: recomputed dates
-    are replaced, dates of the range that have no sales any more are emptied,
-    and other dates and the NULL-date group stay as they were. When there is
-    no such table yet, it is first built in full under ``out``.
+    The new version of the table has the recomputed dates, and the rows of other
+    dates and of the NULL-date group as they were; dates of the range that have
+    no sales any more are gone. When there is no such table yet, it is first
+    built in full.
     """
     silver = silver_landing(spark, folder)
     rates = read_rates(spark, folder)
     lo, hi = dt.date.fromisoformat(from_date), dt.date.fromisoformat(to_date)
-    path = _table_path(spark, GOLD_TABLE) if spark.catalog.tableExists(GOLD_TABLE) else None
-    by_day = path and any(c.name == "sale_date" and c.isPartition for c in spark.catalog.listColumns(GOLD_TABLE))
-    if not by_day or not path_exists(spark, path):
-        path = f"{out or work_dir(spark, 'restate_gold_dates')}/{GOLD_TABLE}"
-        sinks.materialize_table(gold(silver, rates), GOLD_TABLE, path, partition_by=("sale_date",))
-    lc = L.transaction_lifecycle(silver)
-    in_range = lc.where(F.to_date("created_at").between(F.lit(lo), F.lit(hi)))
-    fresh = M.daily_store_kpis(in_range, rates)
-    sinks.replace_days(fresh, path, "sale_date", lambda day: day is not None and lo <= day <= hi)
-    spark.catalog.refreshTable(GOLD_TABLE)
-    spark.sql(f"ALTER TABLE {GOLD_TABLE} RECOVER PARTITIONS")
-    restated = spark.table(GOLD_TABLE).where(F.col("sale_date").between(F.lit(lo), F.lit(hi)))
-    return M.order_daily_kpis(restated.select(*fresh.columns))
-
-
-def _table_path(spark: SparkSession, name: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    if not rows:
-        return None
-    return rows[0]["data_type"].removeprefix("file:")
+    root = f"{out or published_dir(spark, folder, 'daily_store_kpis')}/{GOLD_TABLE}"
+    if not spark.catalog.tableExists(GOLD_TABLE):
+        newest = newest_version(spark, root)
+        if newest:
+            point_table(spark, GOLD_TABLE, newest)
+        else:
+            sinks.materialize_table(gold(silver, rates), GOLD_TABLE, root)
+    in_range = F.col("sale_date").between(F.lit(lo), F.lit(hi))
+    life = L.transaction_lifecycle(silver).where(F.to_date("created_at").between(F.lit(lo), F.lit(hi)))
+    others = spark.table(GOLD_TABLE).where(~F.coalesce(in_range, F.lit(False)))
+    restated = M.order_daily_kpis(others.unionByName(M.daily_store_kpis(life, rates)))
+    return M.order_daily_kpis(sinks.materialize_table(restated, GOLD_TABLE, root).where(in_range))

@@ -16,8 +16,9 @@ from mercato.operators import validate as V
 from mercato.plans.ingest import routed_feeds, valid_logs, valid_sales
 from mercato.plans.modelling import current_staged, gold, silver_landing
 from mercato.schemas import SILVER_COLUMNS
-from mercato.session import list_dir, path_exists, work_dir
+from mercato.session import published_dir
 from mercato.sources.tables import read_feed, read_rates, read_silver
+from mercato.sources.versions import newest_version, next_version
 
 
 def _lifecycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,37 +215,35 @@ def approx_top_skus(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 # --- merging landed batches ---------------------------------------------------
 
 
-def _complete_versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed versions under ``root`` (those with a ``_SUCCESS`` marker)."""
-    names = [n for n in list_dir(spark, root) if n.startswith("v=")]
-    return sorted(n for n in names if path_exists(spark, f"{root}/{n}/_SUCCESS"))
-
-
 def upsert_silver_batches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Merge landed batches, in ascending batch_id, into one Silver table
     keyed by id; a newer (batch_id, processed_at) replaces the stored record.
 
-    A run merges all batches that are not in the table yet and commits them as
-    a new table version ``v=<last batch_id>``. "Newer" is a total order, so
-    this equals merging them one by one, with a single write of the table. A
-    run that was stopped leaves the last version as it was, and the next one
-    starts from there; without new batches nothing is written.
+    A run merges all batches that are not in the table yet and publishes the next
+    version of it. "Newer" is a total order, so this equals merging them one by
+    one, with a single write of the table. What has been merged is noted after
+    that write: a run that was stopped leaves the last noted version as it was,
+    and the next one, in whatever process, starts from there. Without new batches
+    nothing is written. If merged batches were landed anew with other rows, the
+    table is built from the start.
     """
-    out = out or work_dir(spark, "upsert_silver_batches")
-    root = f"{out}/silver"
+    out = out or published_dir(spark, folder, "upsert_silver_batches")
     landed = silver_landing(spark, folder).select(*SILVER_COLUMNS)
-    versions = _complete_versions(spark, root)
-    if versions:
-        stored = read_silver(spark, f"{root}/{versions[-1]}")
-        pending = landed.where(F.col("batch_id") > versions[-1].removeprefix("v="))
-    else:
-        stored = spark.createDataFrame([], landed.schema)
-        pending = landed
+    stored, pending = spark.createDataFrame([], landed.schema), landed
+    note = newest_version(spark, f"{out}/merged")
+    if note:
+        merged = spark.read.parquet(note).first()
+        if landed.where(F.col("batch_id") <= merged["last_batch"]).count() == merged["records"]:
+            stored = read_silver(spark, merged["path"])
+            pending = landed.where(F.col("batch_id") > merged["last_batch"])
     last = pending.agg(F.max("batch_id")).first()[0]
     if last is None:
         return stored
-    target = f"{root}/v={last}"
-    B.merge_batch(stored, pending).write.mode("overwrite").parquet(target)
+    target = next_version(spark, f"{out}/silver")
+    B.merge_batch(stored, pending).write.parquet(target)
+    records = F.count(F.lit(1)).alias("records")
+    noted = landed.where(F.col("batch_id") <= last).agg(records, F.lit(last).alias("last_batch"), F.lit(target).alias("path"))
+    noted.write.parquet(next_version(spark, f"{out}/merged"))
     return read_silver(spark, target)
 
 

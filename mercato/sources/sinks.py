@@ -1,8 +1,9 @@
 """Sinks: Silver Parquet, the reject audit, relational tables and views.
 
-Every sink replaces what the previous run wrote at the same place, so a
-rerun or a retried attempt never duplicates output. Output is a folder of
-part files written by all tasks in parallel, never a single file.
+A rerun or a retried attempt never duplicates output: tables are published in
+versions, of which the newest counts, and the other sinks replace what lies at
+their path. Output is a folder of part files written by all tasks in parallel,
+never a single file.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mercato import schemas
 from mercato.session import cut_lineage, list_dir
+from mercato.sources.versions import next_version, point_table
 
 # CSV options of the reject audit: every field quoted, quotes doubled, white
 # space kept and only line feeds ending a row, so that commas, quotes, padding
@@ -47,21 +49,12 @@ def read_reject_audit(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.AUDIT).options(**AUDIT_CSV).option("nullValue", "\u0000").csv(path)
 
 
-def materialize_table(df: DataFrame, name: str, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Publish ``df`` as the table ``name``, fully rebuilt at ``path``.
-
-    The table is registered as an external table over Parquet, so dropping
-    or replacing it never touches other data. Returns the published table.
-    """
-    spark = df.sparkSession
-    if partition_by:
-        # Few files per partition value; makes any earlier sort superfluous.
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return spark.table(name)
+def materialize_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Publish ``df`` as the table ``name``, fully rebuilt: a new version under
+    ``path``, to which the table is then pointed. Returns the published table."""
+    version = next_version(df.sparkSession, path)
+    df.write.parquet(version)
+    return point_table(df.sparkSession, name, version)
 
 
 def replace_days(df: DataFrame, path: str, column: str, wanted: Callable[[dt.date | None], bool]) -> None:

@@ -43,17 +43,27 @@ def history_to_json(status: Column, date: Column) -> Column:
     return nested_to_json(pairs)
 
 
-def read_whole(text: Column, data_type: str) -> Column:
-    """``from_json`` for text that is one value and nothing more; NULL when
-    anything follows the value."""
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{data_type}>")
-    return F.when(F.size(values) == 1, values[0])
+def parse_json(text: Column) -> Column:
+    """Text parsed once into a VARIANT, for ``json_field`` to read from.
+
+    The value is wrapped in an array with an end mark behind it, since the parser
+    takes text that goes on after its first value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
+
+
+def json_field(value: Column, path: str, data_type: str) -> Column:
+    """The field at ``path`` ('' for all) of text read by ``parse_json``; NULL if
+    it is missing or of another type, or if the text was not one value and
+    nothing more."""
+    whole = F.try_variant_get(value, "$[1]", "string") == "end"
+    return F.when(whole, F.try_variant_get(value, f"$[0]{path}", data_type))
 
 
 def unwrap_json_string(text: Column) -> Column:
     """Text that is one JSON string literal, decoded; other text unchanged."""
     t = trim_unicode(text)
-    return F.when(t.startswith('"'), read_whole(t, "string")).otherwise(t)
+    return F.when(t.startswith('"'), json_field(parse_json(t), "", "string")).otherwise(t)
 
 
 def repr_history_to_json(text: Column) -> Column:
@@ -65,12 +75,6 @@ def repr_history_to_json(text: Column) -> Column:
     return F.regexp_replace(quoted, _ENTRY_GAP, "}, {")
 
 
-def _complete(events: Column, date_of) -> Column:
-    """The parsed events when every one has a status and a readable date."""
-    bad = F.exists(events, lambda e: e["status"].isNull() | date_of(e).isNull())
-    return F.when(~bad, events)
-
-
 def _datetime_parts(parts: Column) -> Column:
     """``[Y, M, D, h, m(, s(, us))]`` as a zoneless timestamp; NULL when
     the parts do not name a real calendar time."""
@@ -85,6 +89,34 @@ def _datetime_parts(parts: Column) -> Column:
     return F.when(valid, ts)
 
 
+def is_repr_history(body: Column) -> Column:
+    """Whether a history text is a Python-style list and not JSON."""
+    return body.contains("datetime.datetime(") | body.startswith("[{'")
+
+
+def parse_history(body: Column) -> Column:
+    """An unwrapped history text parsed once, a Python-style list as its JSON
+    form; NULL for anything but a list."""
+    written = F.when(is_repr_history(body), repr_history_to_json(body)).otherwise(body)
+    return parse_json(F.when(body.startswith("["), written))
+
+
+def history_of(value: Column, is_repr: Column) -> Column:
+    """The events of a history read by ``parse_history``; NULL unless every one
+    has a status and a readable date."""
+    events = json_field(value, "", "array<struct<status:string,date:variant>>")
+
+    def date(event: Column) -> Column:
+        written = parse_wallclock_ntz(trim_unicode(F.try_variant_get(event["date"], "$", "string")))
+        return F.when(is_repr, _datetime_parts(F.try_variant_get(event["date"], "$", "array<int>"))).otherwise(written)
+
+    typed = F.transform(events, lambda e: F.struct(e["status"].alias("status"), date(e).alias("date")))
+    # The outer array of one element keeps the events from being read again for the test.
+    return F.transform(
+        F.array(typed), lambda h: F.when(~F.exists(h, lambda e: e["status"].isNull() | e["date"].isNull()), h)
+    )[0]
+
+
 def parse_history_text(text: Column) -> Column:
     """Read a history text into ``array<struct<status, date: timestamp_ntz>>``.
 
@@ -94,36 +126,27 @@ def parse_history_text(text: Column) -> Column:
     read completely; ``[]`` gives an empty array.
     """
     body = unwrap_json_string(text)
-    is_repr = body.contains("datetime.datetime(") | body.startswith("[{'")
-    json_events = read_whole(body, "array<struct<status:string,date:string>>")
-    json_ok = _complete(json_events, lambda e: parse_wallclock_ntz(trim_unicode(e["date"])))
-    json_typed = F.transform(
-        json_ok, lambda e: F.struct(e["status"].alias("status"), parse_wallclock_ntz(trim_unicode(e["date"])).alias("date"))
-    )
-    repr_events = read_whole(repr_history_to_json(body), "array<struct<status:string,date:array<int>>>")
-    repr_ok = _complete(repr_events, lambda e: _datetime_parts(e["date"]))
-    repr_typed = F.transform(
-        repr_ok, lambda e: F.struct(e["status"].alias("status"), _datetime_parts(e["date"]).alias("date"))
-    )
-    starts_list = body.startswith("[")
-    return F.when(starts_list & is_repr, repr_typed).when(starts_list, json_typed)
+    return history_of(parse_history(body), is_repr_history(body))
+
+
+def financials_of(value: Column) -> Column:
+    """``{raw_amount decimal(18,4), currency}`` of parsed financials; NULL fields
+    when unreadable. Amounts round half up to 4 places."""
+    amount = trim_unicode(json_field(value, ".raw_amount", "string")).try_cast("decimal(18,4)")
+    return F.struct(amount.alias("raw_amount"), json_field(value, ".currency", "string").alias("currency"))
 
 
 def read_financials(text: Column) -> Column:
-    """``{raw_amount decimal(18,4), currency}`` from the financials text;
-    NULL fields when unreadable. Amounts round half up to 4 places."""
-    f = read_whole(text, "struct<raw_amount:string,currency:string>")
-    amount = trim_unicode(f["raw_amount"]).try_cast("decimal(18,4)")
-    return F.struct(amount.alias("raw_amount"), f["currency"].alias("currency"))
+    """``financials_of`` a text."""
+    return financials_of(parse_json(text))
 
 
-def read_metadata(text: Column) -> Column:
-    """``{processed_at timestamp_ntz, batch_id}``; the written wall-clock
-    time with its offset ignored."""
-    m = read_whole(text, "struct<processed_at:string,batch_id:string>")
+def metadata_of(value: Column) -> Column:
+    """``{processed_at timestamp_ntz, batch_id}`` of parsed metadata; the written
+    wall-clock time with its offset ignored."""
     return F.struct(
-        parse_wallclock_ntz(trim_unicode(m["processed_at"])).alias("processed_at"),
-        m["batch_id"].alias("batch_id"),
+        parse_wallclock_ntz(trim_unicode(json_field(value, ".processed_at", "string"))).alias("processed_at"),
+        json_field(value, ".batch_id", "string").alias("batch_id"),
     )
 
 

@@ -109,10 +109,14 @@ def order_daily_kpis(kpis: DataFrame) -> DataFrame:
     return kpis.orderBy(F.col("sale_date").desc_nulls_first(), F.col("total_sales_usd").desc_nulls_first())
 
 
+def gold_rows(lifecycle: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rows of the Gold fact table, in no order, as they are published."""
+    return kpis_by(lifecycle, rates, ["store_id", "sale_date", "currency"]).select(*KPI_COLUMNS)
+
+
 def daily_store_kpis(lifecycle: DataFrame, rates: DataFrame) -> DataFrame:
     """The Gold fact table by store, sale date and currency, in its order."""
-    kpis = kpis_by(lifecycle, rates, ["store_id", "sale_date", "currency"])
-    return order_daily_kpis(kpis.select(*KPI_COLUMNS))
+    return order_daily_kpis(gold_rows(lifecycle, rates))
 
 
 def country_daily_kpis(lifecycle: DataFrame, rates: DataFrame) -> DataFrame:

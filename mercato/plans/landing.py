@@ -1,13 +1,13 @@
 """Jobs over the relational landing table, whose nested fields are JSON text.
 
-Staging reads each text field once with ``from_json`` and repairs
-Python-style history text into typed arrays; from there the landing rows
+Staging parses each text once into a VARIANT value, from which fields are read by
+path; Python-style history text is repaired first. From there the landing rows
 follow the same lifecycle, Gold and check operators as landed Silver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions import json as J
@@ -25,7 +25,7 @@ QUARANTINE_TABLE = "raw_sales_quarantine"
 
 def landing_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The landing table as it lies in ``folder``, to be parsed."""
-    return spread(read_table(spark, folder, "landing_sales_json"))
+    return spread(read_table(spark, folder, "landing_sales_json"), "id")
 
 
 def pack_landing(silver: DataFrame) -> DataFrame:
@@ -46,18 +46,34 @@ def load_landing_table(spark: SparkSession, folder: str, out: str | None = None)
     return sinks.materialize_table(packed, LANDING_TABLE, f"{out}/{LANDING_TABLE}")
 
 
+def _once(rows: DataFrame, **values: Column) -> DataFrame:
+    """``rows`` with further columns, each computed once for a row however many
+    columns and filters read it: nothing above a generator is merged with the
+    expressions below it."""
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
+
+
+def read_texts(landing: DataFrame) -> DataFrame:
+    """The landing rows with their text fields read: ``_f`` financials, ``_m``
+    metadata and ``_h`` history, NULL where the text cannot be read."""
+    body = F.col("_body")
+    parsed = _once(
+        _once(landing, _body=J.unwrap_json_string(F.col("status_history"))),
+        _vf=J.parse_json(F.col("financials")),
+        _vm=J.parse_json(F.col("metadata")),
+        _vh=J.parse_history(body),
+        _repr=J.is_repr_history(body),
+    )
+    return _once(
+        parsed, _f=J.financials_of(F.col("_vf")), _m=J.metadata_of(F.col("_vm")), _h=J.history_of(F.col("_vh"), F.col("_repr"))
+    )
+
+
 def stage_landing(landing: DataFrame) -> DataFrame:
     """Typed staging columns from the landing table's text fields."""
-    parsed = landing.select(
+    return read_texts(landing).select(
         F.col("id").alias("transaction_id"),
         F.col("store").alias("store_id"),
-        J.read_financials(F.col("financials")).alias("_f"),
-        J.read_metadata(F.col("metadata")).alias("_m"),
-        J.parse_history_text(F.col("status_history")).alias("_h"),
-    )
-    return parsed.select(
-        "transaction_id",
-        "store_id",
         F.col("_f.raw_amount").alias("raw_amount"),
         F.col("_f.currency").alias("currency"),
         F.col("_m.processed_at").alias("processed_at"),
@@ -90,7 +106,7 @@ def gold_from_landing_json(spark: SparkSession, folder: str, out: str | None = N
     rates = sinks.load_seed(read_rates(spark, folder), modelling.RATES_TABLE, f"{out}/{modelling.RATES_TABLE}")
     staged = sinks.materialize_view(cut_lineage(stage_landing(landing_rows(spark, folder))), modelling.STG_VIEW)
     life = sinks.materialize_view(L.lifecycle(staged), modelling.LIFECYCLE_VIEW)
-    gold = sinks.materialize_table(M.daily_store_kpis(life, rates), modelling.GOLD_TABLE, f"{out}/{modelling.GOLD_TABLE}")
+    gold = sinks.materialize_table(M.gold_rows(life, rates), modelling.GOLD_TABLE, f"{out}/{modelling.GOLD_TABLE}")
     modelling.record_checks(modelling.run_checks(staged, life, gold, rates), f"{out}/{modelling.CHECKS_TABLE}")
     return M.order_daily_kpis(gold)
 
@@ -111,9 +127,7 @@ def check_usd_positive(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine(landing: DataFrame) -> DataFrame:
     """One row per (id, problem) for text that staging cannot read."""
-    fin = J.read_financials(F.col("financials"))
-    meta = J.read_metadata(F.col("metadata"))
-    hist = J.parse_history_text(F.col("status_history"))
+    fin, meta, hist = F.col("_f"), F.col("_m"), F.col("_h")
     problems = F.array(
         F.when(fin["raw_amount"].isNull() | fin["currency"].isNull(), F.struct(F.lit("financials").alias("problem"), F.col("financials").alias("raw"))),
         F.when(meta["processed_at"].isNull() | meta["batch_id"].isNull(), F.struct(F.lit("metadata").alias("problem"), F.col("metadata").alias("raw"))),
@@ -126,7 +140,7 @@ def quarantine(landing: DataFrame) -> DataFrame:
             F.struct(F.lit("status_history_missing").alias("problem"), F.lit(None).cast("string").alias("raw")),
         ),
     )
-    flagged = landing.select("id", F.filter(problems, lambda p: p.isNotNull()).alias("_p"))
+    flagged = read_texts(landing).select("id", F.filter(problems, lambda p: p.isNotNull()).alias("_p"))
     return flagged.select("id", F.inline("_p"))
 
 

@@ -51,7 +51,7 @@ def gold(silver: DataFrame, rates: DataFrame) -> DataFrame:
 def daily_store_kpis(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Build Gold from landed Silver and replace the ``fct_sales`` table."""
     out = out or published_dir(spark, folder, "daily_store_kpis")
-    kpis = gold(silver_landing(spark, folder), read_rates(spark, folder))
+    kpis = M.gold_rows(L.transaction_lifecycle(silver_landing(spark, folder)), read_rates(spark, folder))
     return M.order_daily_kpis(sinks.materialize_table(kpis, GOLD_TABLE, f"{out}/{GOLD_TABLE}"))
 
 
@@ -189,9 +189,9 @@ def restate_gold_dates(
         if newest:
             point_table(spark, GOLD_TABLE, newest)
         else:
-            sinks.materialize_table(gold(silver, rates), GOLD_TABLE, root)
+            sinks.materialize_table(M.gold_rows(L.transaction_lifecycle(silver), rates), GOLD_TABLE, root)
     in_range = F.col("sale_date").between(F.lit(lo), F.lit(hi))
     life = L.transaction_lifecycle(silver).where(F.to_date("created_at").between(F.lit(lo), F.lit(hi)))
     others = spark.table(GOLD_TABLE).where(~F.coalesce(in_range, F.lit(False)))
-    restated = M.order_daily_kpis(others.unionByName(M.daily_store_kpis(life, rates)))
+    restated = others.unionByName(M.gold_rows(life, rates))
     return M.order_daily_kpis(sinks.materialize_table(restated, GOLD_TABLE, root).where(in_range))

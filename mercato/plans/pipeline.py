@@ -35,7 +35,7 @@ def raw_to_gold(
     rates = sinks.load_seed(read_rates(spark, folder), modelling.RATES_TABLE, f"{out}/{modelling.RATES_TABLE}")
     staged = sinks.materialize_view(L.stage_silver(silver), modelling.STG_VIEW)
     life = sinks.materialize_view(cut_lineage(L.lifecycle(staged)), modelling.LIFECYCLE_VIEW)
-    gold = sinks.materialize_table(M.daily_store_kpis(life, rates), modelling.GOLD_TABLE, f"{out}/{modelling.GOLD_TABLE}")
+    gold = sinks.materialize_table(M.gold_rows(life, rates), modelling.GOLD_TABLE, f"{out}/{modelling.GOLD_TABLE}")
     modelling.record_checks(modelling.run_checks(staged, life, gold, rates), f"{out}/{modelling.CHECKS_TABLE}")
     return M.order_daily_kpis(gold)
 

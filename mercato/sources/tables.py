@@ -16,17 +16,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A delivered feed as text lines ``(file_name, line_no, line)``, to be parsed."""
-    return spread(read_table(spark, folder, name).select("file_name", "line_no", "line"))
+    return spread(read_table(spark, folder, name).select("file_name", "line_no", "line"), "file_name", "line_no")
 
 
-def spread(texts: DataFrame) -> DataFrame:
-    """``texts`` in partitions of even size, for rows that are costly to parse.
+def spread(texts: DataFrame, *key: str) -> DataFrame:
+    """``texts`` dealt out evenly by their ``key``, for rows that are costly to
+    parse.
 
-    A Parquet row group is read by one task, whatever its size. Moving a line
-    costs a small part of parsing it, so all rows are dealt out anew, and
-    adaptive execution chooses the number of partitions by their bytes.
+    A Parquet row group is read by one task, whatever its size, and moving a line
+    costs a small part of parsing it. The number of partitions is the session's
+    for shuffles and stays so: merged by their bytes, which are few, they would
+    leave cores idle.
     """
-    return texts.hint("rebalance")
+    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:

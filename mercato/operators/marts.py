@@ -26,6 +26,19 @@ KPI_COLUMNS = (
     "ticket_promedio_usd",
 )
 
+GOLD_KEY = KPI_COLUMNS[:3]
+
+# The exact sums behind the measures of a Gold row. They can be added up, and a
+# record can be taken out of them again.
+GOLD_SUMS = {
+    "rows": "bigint",
+    "amount": "decimal(28,4)",
+    "amounts": "bigint",
+    "hours": "decimal(28,2)",
+    "timed": "bigint",
+    "refunded": "bigint",
+}
+
 # A side is broadcast only when it holds at most this many rows.
 BROADCAST_ROW_LIMIT = 100_000
 
@@ -104,6 +117,37 @@ def kpis_by(lifecycle: DataFrame, rates: DataFrame, keys: Sequence[str]) -> Data
     return joined.groupBy(*keys).agg(*kpi_aggregates())
 
 
+def gold_sums(signed: DataFrame) -> DataFrame:
+    """The sums of every Gold key over lifecycle rows with a ``sale_date`` and a
+    ``sign``: 1 to count a row, -1 to take it out."""
+    sign = F.col("sign")
+    values = {
+        "rows": sign,
+        "amount": F.col("raw_amount") * sign,
+        "amounts": F.when(F.col("raw_amount").isNotNull(), sign),
+        "hours": F.col("conversion_time_hours") * sign,
+        "timed": F.when(F.col("conversion_time_hours").isNotNull(), sign),
+        "refunded": F.when(F.col("is_refunded"), sign),
+    }
+    sums = [F.coalesce(F.sum(value), F.lit(0)).cast(GOLD_SUMS[name]).alias(name) for name, value in values.items()]
+    return signed.groupBy(*GOLD_KEY).agg(*sums)
+
+
+def gold_from_sums(sums: DataFrame, rates: DataFrame) -> DataFrame:
+    """Gold rows from one row of sums per key; keys without rows give none."""
+    rate = usable_rate(F.col("rate_to_usd"))
+    measures = kpi_measures(
+        rows=F.col("rows"),
+        amount=F.when(F.col("amounts") > 0, F.col("amount")),
+        priced=F.when(F.col("amounts") > 0, F.col("amounts")),
+        rate=rate,
+        hours=F.when(F.col("timed") > 0, F.col("hours")),
+        timed=F.when(F.col("timed") > 0, F.col("timed")),
+        refunded=F.col("refunded"),
+    )
+    return join_rates(sums.where("rows > 0"), rates).select(*GOLD_KEY, *measures)
+
+
 def order_daily_kpis(kpis: DataFrame) -> DataFrame:
     """Newest date first, then highest revenue, NULLs first in both."""
     return kpis.orderBy(F.col("sale_date").desc_nulls_first(), F.col("total_sales_usd").desc_nulls_first())

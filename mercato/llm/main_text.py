@@ -43,17 +43,21 @@ _RAW = set("iframe math noembed noframes noscript object script select style svg
 _FRAME_TAGS = set("aside button dialog footer form head header menu nav".split()) | _RAW
 _ARTICLE_TAGS = {"article", "main"}
 _FRAME_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-_NAMES = (
-    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav|navbar|navigation|breadcrumbs?|sidebar|footer|"
-    r"header|masthead|cookies?|consent|notices?|popup|modal|newsletter|subscribe|comments?|disqus|respond|replies|"
-    r"share|sharing|social|related|widget|toolbar|pagination|login|search)(?:$|[\s_-])"
+# Words of class names that tell of frame, and words that go along with them. Other
+# words tell of something else: `related-work` and `search-engines` are topics, and
+# `has-sidebar` speaks of another element.
+_FRAME_WORD = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav|navbar|navigation|breadcrumbs?|sidebar|footer|header|"
+    r"masthead|cookies?|consent|notices?|popup|modal|newsletter|subscribe|comments?|disqus|respond|replies|share|"
+    r"sharing|social|related|widget|toolbar|pagination|login|search",
+    re.IGNORECASE,
 )
-# `has-sidebar` and the like tell of another element. Articles carry their topics
-# as classes (`category-social`), so only a class that starts with a name counts.
-_FRAME_NAMES = re.compile(
-    rf"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-]){_NAMES}", re.IGNORECASE
+_COMPANIONS = set(
+    "area articles bar block bottom box button buttons container content count form icons inner item items left link "
+    "links list main media outer page panel posts primary right row secondary section site slot stories thread top "
+    "unit wrap wrapper".split()
 )
-_ARTICLE_FRAME_NAMES = re.compile(rf"(?:^|\s){_NAMES}", re.IGNORECASE)
+_HEADINGS = {f"h{level}" for level in range(1, 7)}
 # A start tag ends an open element of its own kind, up to the container.
 _SIBLINGS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -61,6 +65,16 @@ _SIBLINGS = {
 }
 
 
+def _names_frame(names: str) -> bool:
+    """Whether a class or id consists of words for frame."""
+    for name in names.split():
+        words = [word for word in re.split(r"[_-]+|\d+", name) if word]
+        frame = [bool(_FRAME_WORD.fullmatch(word)) for word in words]
+        if any(frame) and all(known or word.lower() in _COMPANIONS for known, word in zip(frame, words, strict=True)):
+            return True
+    return False
+
+
 def _label(tag: str, attributes: str) -> tuple[str, int | None]:
     """A node's name in the style tree, and the role that it names itself."""
     found: dict[str, str] = {}
@@ -70,7 +84,7 @@ def _label(tag: str, attributes: str) -> tuple[str, int | None]:
     is_article = tag in _ARTICLE_TAGS or found.get("role", "").lower() in _ARTICLE_TAGS
     if tag in _FRAME_TAGS or "hidden" in found or found.get("role", "").lower() in _FRAME_ROLES:
         role = FRAME
-    elif tag not in ("html", "body") and (_ARTICLE_FRAME_NAMES if is_article else _FRAME_NAMES).search(names):
+    elif tag not in ("html", "body") and _names_frame(names):
         role = NAMED
     else:
         role = ARTICLE if is_article else None
@@ -152,11 +166,22 @@ def _candidates(blocks: list[tuple[int, str, str]]) -> list[tuple[int, str, str]
 
 def main_text(html: str | None, frame: set[int]) -> str:
     """The article's blocks, or all where a page marks no article, but for
-    those that the site's frame holds: by their path, or by path and text."""
-    return "\n".join(
-        text for _, path, text in _candidates(list(text_blocks(html or "")))
-        if not frame or (_number(path) not in frame and _number(path, text) not in frame)
-    )
+    those that the site's frame holds: by their path, or by path and text.
+
+    A heading in a marked article goes only with what it stands above: many
+    articles of a site may well have the same one.
+    """
+    kept: list[str] = []
+    below = False
+    for role, path, text in reversed(_candidates(list(text_blocks(html or "")))):
+        stays = not frame or (_number(path) not in frame and _number(path, text) not in frame)
+        if role == ARTICLE and path.rpartition("/")[2].partition(".")[0] in _HEADINGS:
+            stays = stays or below
+        else:
+            below = stays
+        if stays:
+            kept.append(text)
+    return "\n".join(reversed(kept))
 
 
 def _page_nodes(html: str | None) -> dict:

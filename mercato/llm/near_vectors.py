@@ -26,6 +26,9 @@ from mercato.llm.words import mix
 from mercato.session import cut_lineage
 
 STEP = 2.0
+# How many unrelated vectors a vector meets on average. Well below 1, such meetings
+# make no long chains, so what is compared grows with the vectors, not their pairs.
+CHANCE_MEETINGS = 0.2
 
 
 def same_step_probability(distance: float, step: float = STEP) -> float:
@@ -39,9 +42,12 @@ def table_plan(rows: int, cosine: float, recall: float) -> tuple[int, int]:
     """Projections per key and number of tables for so many vectors."""
     near = same_step_probability(math.sqrt(2 - 2 * cosine))
     far = same_step_probability(math.sqrt(2))
-    projections = max(4, math.ceil(math.log(100 * max(rows, 1)) / -math.log(far)))
-    tables = math.ceil(math.log(1 - recall) / math.log(1 - near**projections))
-    return projections, tables
+    projections = 3
+    while True:
+        projections += 1
+        tables = math.ceil(math.log(1 - recall) / math.log(1 - near**projections))
+        if rows * tables * far**projections <= CHANCE_MEETINGS:
+            return projections, tables
 
 
 def _keys(batches: Iterator[pa.RecordBatch], projections: int, tables: int, seed: int) -> Iterator[pa.RecordBatch]:

@@ -170,3 +170,15 @@ def test_small_sources_reach_their_weight(spark):
     counts = {row.source: row["count"] for row in mixed.groupBy("source").count().collect()}
     assert counts["small"] == pytest.approx(5000, rel=0.05) and counts["big"] == pytest.approx(5000, rel=0.05)
     assert np.searchsorted(poisson_steps(1e5), 0.5) + first_count(1e5) == pytest.approx(1e5, abs=1)
+
+
+def test_topics_in_class_names_and_shared_headings_stay(spark):
+    parts = "<p class='related-work'>Older work</p><section class='search-engines'><p>Engines</p></section>"
+    ads = "<div class='related-posts'><p>Elsewhere</p></div><div class=ad>Buy</div>"
+    assert main_text(f"<article><h1>Title</h1>{parts}{ads}</article>", set()) == "Title\nOlder work\nEngines"
+    pages = [
+        (i, "https://site.example/", f"<article><h1>Weekly report</h1><p>Week {i}</p><h2>Read on</h2><p>Our archive</p></article>")
+        for i in range(8)
+    ]
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {row.page_id: row.text for row in found} == {i: f"Weekly report\nWeek {i}" for i in range(8)}

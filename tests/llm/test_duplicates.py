@@ -9,7 +9,9 @@ import pytest
 
 from mercato.llm.line_overlaps import common_blocks, largest_common_run, patience_matches, remove_shared_lines
 from mercato.llm.near_duplicates import near_duplicate_groups
-from mercato.llm.near_vectors import near_vector_groups
+from mercato.llm import near_vectors
+from mercato.llm.linking import candidate_groups
+from mercato.llm.near_vectors import near_vector_groups, table_plan
 from mercato.llm.repeated_passages import remove_repeated_passages
 
 
@@ -197,3 +199,19 @@ def test_shared_lines_equal_the_alignment_of_all_pairs(spark):
     found = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {row.doc_id: row.text for row in found} == expected
     assert sum(row.n_lines_removed for row in found) > 100
+
+
+def test_unrelated_vectors_form_no_groups(spark):
+    for rows in (2_000, 10_000):
+        vectors = np.random.default_rng(rows).standard_normal((rows, 64))
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, value array<double>")
+        projections, tables = table_plan(rows, 0.95, 0.999)
+        keyed = table.mapInArrow(lambda batches, p=projections, t=tables: near_vectors._keys(batches, p, t, 7), "id long, keys array<long>")
+        sizes = [row["count"] for row in candidate_groups(keyed).groupBy("group_id").count().collect()]
+        assert sum(sizes) < 0.5 * rows and max(sizes) < 30
+
+
+def test_the_chance_of_meeting_stays_the_same_at_any_size():
+    for rows in (1, 10_000, 10**6, 10**9):
+        projections, tables = table_plan(rows, 0.95, 0.999)
+        assert rows * tables * near_vectors.same_step_probability(2**0.5) ** projections <= near_vectors.CHANCE_MEETINGS

@@ -9,14 +9,15 @@ partial per-group limit before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.numeric import ratio_round
-from mercato.operators.lifecycle import events_by_status, first_time_of, has_status
-from mercato.operators.marts import join_rates, priced_amount, usable_rate
+from mercato.operators.lifecycle import current_records, events_by_status, first_time_of, has_status, stage_silver
+from mercato.operators.marts import checked_broadcast, join_rates, priced_amount, usable_rate
 from mercato.operators.validate import sales_columns
 from mercato.plans import retail
 from mercato.session import cut_lineage
@@ -444,3 +445,81 @@ def lost_sales(routed_sales: DataFrame, logs: DataFrame) -> DataFrame:
     return lost.join(outcome, "transaction_id").select(
         "transaction_id", "rejected_lines", "line.*", "completed_at", "is_refunded"
     )
+
+
+def product_refunds(sales: DataFrame, logs: DataFrame) -> DataFrame:
+    """Completed and refunded sales per product and currency, beside the refunds
+    that chance alone would give.
+
+    ``sales`` has one row per transaction. A product's expected refunds are its
+    completed sales times the refunded share of all completed sales in its
+    currency; ``z_score`` says by how many standard deviations it exceeds them.
+    """
+    reached = logs.groupBy("transaction_id").agg(
+        F.max(F.col("status") == retail.COMPLETED).alias("completed"), F.max(F.col("status") == retail.REFUNDED).alias("refunded")
+    )
+    completed = sales.select("transaction_id", "sku", "currency").join(reached.where("completed"), "transaction_id")
+    products = completed.groupBy("sku", "currency").agg(
+        F.count("sku").alias("completed_sales"), F.count_if("refunded").alias("refunded_sales")
+    )
+    shares = products.groupBy("currency").agg((F.sum("refunded_sales") / F.sum("completed_sales")).alias("share"))
+    expected = F.col("completed_sales") * F.col("share")
+    deviation = F.sqrt(expected * (1 - F.col("share")))
+    return products.join(checked_broadcast(shares), "currency").select(
+        "sku",
+        "currency",
+        "completed_sales",
+        "refunded_sales",
+        expected.alias("expected_refunds"),
+        F.when(deviation > 0, (F.col("refunded_sales") - expected) / deviation).alias("z_score"),
+    )
+
+
+def refund_reserve(silver: DataFrame, rates: DataFrame, as_of: dt.date) -> DataFrame:
+    """Refunds still to be expected from the sales completed by ``as_of``, per
+    currency and week of completion (week 0 ends with ``as_of``).
+
+    Sales of a currency are refunded at each age, in weeks, at the rate seen so far
+    in the weeks old enough to show it. What a week's sales can still expect are the
+    rates of all ages that it has not reached. All sums are taken over local amounts,
+    which a currency's one rate turns into dollars.
+    """
+    end = F.lit(as_of + dt.timedelta(days=1))
+    known = current_records(silver.where(F.unix_micros("processed_at") < F.unix_date(end) * 86_400_000_000))
+
+    def week(status: str) -> Column:
+        return F.floor(F.datediff(F.lit(as_of), F.to_date(first_time_of(status))) / 7)
+
+    sold = join_rates(stage_silver(known), rates).select(
+        "currency",
+        usable_rate(F.col("rate_to_usd")).alias("rate"),
+        F.coalesce(priced_amount(), F.lit(0)).alias("amount"),
+        week(retail.COMPLETED).alias("week"),
+        week(retail.REFUNDED).alias("refund_week"),
+    )
+    age = F.when(F.col("refund_week") >= 0, F.greatest(F.col("week") - F.col("refund_week"), F.lit(0)))
+    cells = sold.where("week >= 0").groupBy("currency", "week", age.alias("age")).agg(F.max("rate").alias("rate"), F.sum("amount").alias("amount"))
+    cells = cut_lineage(cells)
+    weeks = cells.groupBy("currency", "week").agg(
+        F.max("rate").alias("rate"), F.sum("amount").alias("amount"), F.sum(F.when(F.col("age").isNotNull(), F.col("amount"))).alias("refunded")
+    )
+    refunds = cells.where("age is not null").groupBy("currency", "age").agg(F.sum("amount").alias("at_age"))
+    old_enough = weeks.select(F.col("currency").alias("_c"), F.col("week").alias("_w"), F.col("amount").alias("_a"))
+    shares = (
+        refunds.join(old_enough, F.col("currency").eqNullSafe(F.col("_c")) & (F.col("_w") >= F.col("age")))
+        .groupBy(F.col("currency").alias("_c"), "age")
+        .agg(F.try_divide(F.max("at_age").cast("double"), F.sum("_a").cast("double")).alias("share"))
+    )
+    ahead = weeks.join(shares, F.col("currency").eqNullSafe(F.col("_c")) & (F.col("age") > F.col("week")), "left")
+    found = ahead.groupBy("currency", "week", "rate", "amount", "refunded").agg(F.coalesce(F.sum("share"), F.lit(0.0)).alias("to_come"))
+
+    def dollars(amount: Column) -> Column:
+        return F.coalesce(ratio_round(F.coalesce(amount, F.lit(0)), F.col("rate"), 2), F.lit(0)).cast("decimal(28,2)")
+
+    return found.select(
+        "currency",
+        F.date_sub(F.lit(as_of), (F.col("week") * 7).cast("int")).alias("week_end"),
+        dollars(F.col("amount")).alias("completed_usd"),
+        dollars(F.col("refunded")).alias("refunded_usd"),
+        F.coalesce(F.col("amount").cast("double") / F.col("rate").cast("double") * F.col("to_come"), F.lit(0.0)).alias("expected_usd"),
+    )

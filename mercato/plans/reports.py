@@ -3,6 +3,8 @@ returns its result as a DataFrame."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -310,3 +312,14 @@ def lost_sales(spark: SparkSession, folder: str) -> DataFrame:
     with the first of these lines, so that the revenue can be recovered."""
     sales, logs = routed_feeds(spark, folder)
     return R.lost_sales(sales, V.valid_logs(logs))
+
+
+def product_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """For buyers: products refunded more often than chance explains. Silver drops
+    the product code, so this reads both feeds."""
+    return R.product_refunds(nesting.first_sale_per_id(valid_sales(spark, folder)), valid_logs(spark, folder))
+
+
+def refund_reserve(spark: SparkSession, folder: str, as_of: str = "2026-06-30") -> DataFrame:
+    """For closing a period: money to set aside for refunds still to come."""
+    return R.refund_reserve(silver_landing(spark, folder), read_rates(spark, folder), dt.date.fromisoformat(as_of))

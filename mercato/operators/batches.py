@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import lifecycle as L
 from mercato.operators.marts import KPI_COLUMNS, join_rates, kpi_measures, priced_amount, usable_rate
+from mercato.plans import retail
 
 
 def batch_summary(silver: DataFrame) -> DataFrame:
@@ -189,3 +190,36 @@ def gold_change_feed(silver: DataFrame, rates: DataFrame) -> DataFrame:
     changed = state.withColumn("before", F.lag("now").over(by_batch)).where(~F.col("now").eqNullSafe(F.col("before")))
     change = F.when(F.col("before").isNull(), "insert").when(F.col("now").isNull(), "delete").otherwise("update")
     return changed.select("batch_id", *key, change.alias("change"), *[F.col(f"now.{name}") for name in KPI_COLUMNS[3:]])
+
+
+def revenue_entries(silver: DataFrame, balances: DataFrame) -> DataFrame:
+    """What each landed batch adds to and takes from recognised revenue.
+
+    A sale's revenue is its amount once it is completed, and nothing after a
+    refund. ``balances`` holds the revenue ``(id, store, currency, revenue)`` that was
+    booked before the first of these batches. A batch gives an entry per id,
+    store and currency whose revenue it changes; a sale moved to another store is
+    taken from the old one and given to the new. All steps by id share one shuffle.
+    """
+    earned = L.has_status(retail.COMPLETED) & ~L.has_status(retail.REFUNDED)
+    revenue = F.when(earned, F.coalesce("raw_amount", F.lit(0))).otherwise(0).cast("decimal(28,4)")
+    landed = L.stage_silver(silver).select(
+        F.col("transaction_id").alias("id"), F.col("store_id").alias("store"), "currency", revenue.alias("revenue"), "batch_id", "processed_at"
+    )
+    in_order = Window.partitionBy("id").orderBy("batch_id", "processed_at")
+    steps = (
+        landed.unionByName(balances, allowMissingColumns=True)
+        .withColumn("_next", F.lead("batch_id").over(in_order))
+        .where(~F.col("_next").eqNullSafe(F.col("batch_id")))
+        .withColumn("_old", F.lag(F.struct("store", "currency", "revenue")).over(in_order))
+        .where("batch_id is not null")
+    )
+    before = F.coalesce("_old.revenue", F.lit(0).cast("decimal(28,4)"))
+    kind = F.when(before == 0, "sale").when(F.col("revenue") == 0, "reversal").otherwise("correction")
+    given = F.struct("store", "currency", F.col("revenue").alias("amount"))
+    taken = F.struct(F.col("_old.store").alias("store"), F.col("_old.currency").alias("currency"), (-before).cast("decimal(28,4)").alias("amount"))
+    same_place = F.struct("store", "currency").eqNullSafe(F.struct("_old.store", "_old.currency"))
+    net = F.struct("store", "currency", (F.col("revenue") - before).cast("decimal(28,4)").alias("amount"))
+    posted = F.when(same_place, F.array(net)).otherwise(F.array(given, taken))
+    entries = steps.select("batch_id", "id", kind.alias("kind"), F.inline(posted)).where("amount <> 0")
+    return entries.select("batch_id", "id", "store", "currency", "kind", "amount")

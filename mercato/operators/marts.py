@@ -39,6 +39,8 @@ GOLD_SUMS = {
     "refunded": "bigint",
 }
 
+SUMS_SCHEMA = "store_id string, sale_date date, currency string, " + ", ".join(f"{n} {kind}" for n, kind in GOLD_SUMS.items())
+
 # A side is broadcast only when it holds at most this many rows.
 BROADCAST_ROW_LIMIT = 100_000
 
@@ -117,9 +119,9 @@ def kpis_by(lifecycle: DataFrame, rates: DataFrame, keys: Sequence[str]) -> Data
     return joined.groupBy(*keys).agg(*kpi_aggregates())
 
 
-def gold_sums(signed: DataFrame) -> DataFrame:
+def gold_sums(signed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The sums of every Gold key over lifecycle rows with a ``sale_date`` and a
-    ``sign``: 1 to count a row, -1 to take it out."""
+    ``sign``: 1 to count a row, -1 to take it out. Columns ``by`` split them further."""
     sign = F.col("sign")
     values = {
         "rows": sign,
@@ -130,7 +132,12 @@ def gold_sums(signed: DataFrame) -> DataFrame:
         "refunded": F.when(F.col("is_refunded"), sign),
     }
     sums = [F.coalesce(F.sum(value), F.lit(0)).cast(GOLD_SUMS[name]).alias(name) for name, value in values.items()]
-    return signed.groupBy(*GOLD_KEY).agg(*sums)
+    return signed.groupBy(*by, *GOLD_KEY).agg(*sums)
+
+
+def added_sums(sums: DataFrame) -> DataFrame:
+    """One row of sums per Gold key from any number of partial ones."""
+    return sums.groupBy(*GOLD_KEY).agg(*[F.sum(name).cast(kind).alias(name) for name, kind in GOLD_SUMS.items()])
 
 
 def gold_from_sums(sums: DataFrame, rates: DataFrame) -> DataFrame:

@@ -96,13 +96,13 @@ def route(parsed: DataFrame, rules: Sequence[Column]) -> DataFrame:
 # --- the two retail feeds ---------------------------------------------------
 
 
-def route_sales(feed: DataFrame) -> DataFrame:
+def route_sales(feed: DataFrame, currencies: Sequence[str] = retail.ACCEPTED_CURRENCIES) -> DataFrame:
     """Sales lines with their parsed fields and reject ``reason``."""
     parsed = parse_csv_fields(feed, retail.SALES_FEED.fields, keep_line=True)
     rules = [
         reject_empty_line(F.col("line")),
         *require_fields(retail.SALES_REQUIRED),
-        require_allowed_values("currency", retail.ACCEPTED_CURRENCIES, retail.REASON_CURRENCY),
+        require_allowed_values("currency", currencies, retail.REASON_CURRENCY),
         require_positive_number("amount", retail.AMOUNT_PRECISION, retail.AMOUNT_SCALE),
     ]
     return route(parsed, rules)

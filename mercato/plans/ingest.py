@@ -61,7 +61,11 @@ def stage_routed(sales: DataFrame, logs: DataFrame, path: str) -> tuple[DataFram
         .unionByName(V.both_sides(logs, V.logs_columns()).withColumn("source", F.lit("logs")), allowMissingColumns=True)
     )
     both.write.mode("overwrite").partitionBy("source", "side").parquet(path)
-    back = both.sparkSession.read.schema(both.schema).parquet(path)
+    return read_routed(both.sparkSession.read.schema(both.schema).parquet(path))
+
+
+def read_routed(back: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(valid sales, valid logs, rejects) of a staging table of routed feeds."""
     side = {
         (src, sd): back.where((F.col("source") == src) & (F.col("side") == sd)) for src in ("sales", "logs") for sd in ("valid", "rejected")
     }

@@ -67,6 +67,10 @@ class KeyedLog:
                 covered = first
         return found
 
+    def next_batch(self) -> int:
+        """The number after the last written batch, for jobs that do not count theirs."""
+        return max((int(path.rpartition("-")[2]) + 1 for path in self.segments()), default=0)
+
     def read(self, before: int | None = None, buckets: list[int] | None = None, since: int = 0) -> DataFrame:
         """All rows of those batches, only from ``buckets`` if these are given."""
         paths = self.segments(before, since)

@@ -51,13 +51,14 @@ class KeyedLog:
         """The buckets that the keys of ``rows`` fall into."""
         return [row[0] for row in rows.select(self.bucket).distinct().collect()]
 
-    def segments(self, before: int | None = None, since: int = 0) -> list[str]:
+    def segments(self, before: int | None = None, since: int = 0, below: int | None = None) -> list[str]:
         """Paths of the complete segments that together cover the batches from
-        ``since`` to ``before`` (not included), each batch once."""
+        ``since`` to ``before`` (not included), each batch once; if given, only
+        segments of fewer than ``below`` batches."""
         spans = []
         for name in list_dir(self.spark, self.root):
             first, last = map(int, name.removeprefix("batches=").split("-"))
-            if first >= since and (before is None or last < before):
+            if first >= since and (before is None or last < before) and (below is None or last - first + 1 < below):
                 spans.append((-last, first, name))
         found: list[str] = []
         covered = None
@@ -71,9 +72,11 @@ class KeyedLog:
         """The number after the last written batch, for jobs that do not count theirs."""
         return max((int(path.rpartition("-")[2]) + 1 for path in self.segments()), default=0)
 
-    def read(self, before: int | None = None, buckets: list[int] | None = None, since: int = 0) -> DataFrame:
-        """All rows of those batches, only from ``buckets`` if these are given."""
-        paths = self.segments(before, since)
+    def read(
+        self, before: int | None = None, buckets: list[int] | None = None, since: int = 0, below: int | None = None
+    ) -> DataFrame:
+        """All rows of those segments, only from ``buckets`` if these are given."""
+        paths = self.segments(before, since, below)
         if not paths or buckets == []:
             return self.spark.createDataFrame([], self.schema)
         stored = T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())])
@@ -89,7 +92,9 @@ class KeyedLog:
         while (batch + 1) % (span * FAN_IN) == 0:
             span *= FAN_IN
         if span > 1:
-            self._save(self.merge(self.read(batch + 1, since=batch + 1 - span)), batch + 1 - span, batch)
+            # Written again after a failure, the batch may find its own merged segment: that one is outdated.
+            parts = self.read(batch + 1, since=batch + 1 - span, below=span)
+            self._save(self.merge(parts), batch + 1 - span, batch)
 
     def _save(self, rows: DataFrame, first: int, last: int) -> None:
         placed = rows.select(*self.schema.names, self.bucket.alias("bucket")).hint("rebalance", "bucket")

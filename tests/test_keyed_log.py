@@ -54,10 +54,11 @@ def test_small_batches_touch_only_their_buckets(spark, tmp_path, capsys):
 def test_a_batch_written_again_counts_once(spark, tmp_path):
     log = KeyedLog(spark, str(tmp_path), "id", SCHEMA)
     assert log.read().count() == 0
-    for batch in (0, 1, 2, 3, 3):
-        log.write(spark.createDataFrame([("a", batch, 1)], SCHEMA), batch)
+    for batch, value in ((0, 1), (1, 1), (2, 1), (3, 1), (3, 2)):
+        log.write(spark.createDataFrame([("a", batch, value)], SCHEMA), batch)
     reopened = KeyedLog(spark, str(tmp_path), "id", SCHEMA, buckets=99)
-    assert sorted(row.batch for row in reopened.read().collect()) == [0, 1, 2, 3]
+    assert sorted((row.batch, row.value) for row in reopened.read().collect()) == [(0, 1), (1, 1), (2, 1), (3, 2)]
+    assert reopened.next_batch() == 4
 
 
 def test_streamed_silver_equals_the_batch_build(spark, tmp_path):

@@ -6,11 +6,14 @@ A turn is written as
     text</turn>
 
 and each text's place in the result is kept in bytes, as the loss mask of
-assistant turns. A deterministic parser reads the result back: it cuts at
-`</turn>`, takes the first line as the role and undoes escapes. Turns that
-would not come back as they were are escaped: `\` becomes `\b`, `###` becomes
-`\h`, `</turn>` becomes `\t`, and a line break in a role `\n`. Escaped text holds no
-control string, so one pass always settles it, and most texts stay as they are.
+assistant turns. A deterministic parser reads the result back: a turn begins at
+every `###`, its first line is the role, and its text ends at `</turn>`; then escapes
+are undone. Each turn is first written as it is, read back by this parser and
+compared with its source. If it comes back otherwise, it is written with escapes:
+`\` becomes `\b`, `###` becomes `\h`, `</turn>` becomes `\t`, and a line break in a
+role `\n`. Escaped text holds no control string, so a second try always succeeds, and
+most texts stay as they are. No control string can arise across two turns, so a
+conversation reads back exactly when each of its turns does.
 
 Everything here is built from Spark's own functions.
 """
@@ -20,8 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HEAD, END = "### ", "</turn>"
-ESCAPES = (("\\", "\\b"), ("###", "\\h"), (END, "\\t"), ("\n", "\\n"))
+MARK, END = "###", "</turn>"
+ESCAPES = (("\\", "\\b"), (MARK, "\\h"), (END, "\\t"), ("\n", "\\n"))
 
 
 def _replace(text: Column, old: str, new: str) -> Column:
@@ -42,12 +45,9 @@ def unescape(text: Column, breaks: bool = False) -> Column:
     return text
 
 
-def _settled(text: Column, breaks: bool = False) -> Column:
-    """The text as it is if the parser returns it unchanged, else escaped."""
-    comes_back = (unescape(text, breaks) == text) & ~F.contains(text, F.lit(END)) & ~F.contains(text, F.lit("###"))
-    if breaks:
-        comes_back &= ~F.contains(text, F.lit("\n"))
-    return F.when(comes_back, text).otherwise(escape(text, breaks))
+def _written(role: Column, text: Column) -> Column:
+    """A turn with its marks, from role and text as they are to be written."""
+    return F.concat(F.lit(MARK + " "), role, F.lit("\n"), text, F.lit(END))
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -61,23 +61,20 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    head = F.concat(F.lit(HEAD), _settled(role, breaks=True), F.lit("\n"))
-    written = turns.select(
-        "conv_id", "turn", role.alias("role"), text.alias("text"), head.alias("head"), _settled(text).alias("body")
+    sources = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+    comes_back = parse_conversation(_written(F.col("role"), F.col("text"))) == F.array(F.struct("role", "text"))
+    body = F.when(F.col("comes_back"), F.col("text")).otherwise(escape(F.col("text")))
+    name = F.when(F.col("comes_back"), F.col("role")).otherwise(escape(F.col("role"), breaks=True))
+    written = sources.withColumn("comes_back", comes_back).select(
+        "conv_id", "turn", "role", "text", F.octet_length(body).alias("body_size"), _written(name, body).alias("piece")
     )
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    size = F.octet_length("head") + F.octet_length("body") + len(END)
+    end = F.sum(F.octet_length("piece")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - len(END)
     placed = written.select(
         "conv_id",
         F.row_number().over(in_order).alias("place"),
-        F.concat("head", "body", F.lit(END)).alias("piece"),
-        F.when(
-            F.col("role") == trained_role,
-            F.array(
-                F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.octet_length("body") - len(END),
-                F.octet_length("body").cast("long"),
-            ),
-        ).alias("span"),
+        "piece",
+        F.when(F.col("role") == trained_role, F.array(end - F.col("body_size"), F.col("body_size").cast("long"))).alias("span"),
     )
     rows = F.array_sort(F.collect_list(F.struct("place", "piece", "span")))
     return placed.groupBy("conv_id").agg(rows.alias("rows")).select(
@@ -89,14 +86,17 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
 
 def parse_conversation(formatted: Column) -> Column:
     """The turns of a formatted conversation as an array of (role, text)."""
-    pieces = F.split(formatted, END, -1)
-    return F.transform(
-        F.slice(pieces, 1, F.size(pieces) - 1),
-        lambda piece: F.struct(
-            unescape(F.substring_index(piece, "\n", 1).substr(F.lit(len(HEAD) + 1), F.length(piece)), True).alias("role"),
-            unescape(piece.substr(F.locate("\n", piece) + 1, F.length(piece))).alias("text"),
-        ),
-    )
+    pieces = F.split(formatted, MARK, -1)
+
+    def turn(piece: Column) -> Column:
+        role = F.substring_index(piece, "\n", 1)
+        rest = piece.substr(F.length(role) + 2, F.length(piece))
+        return F.struct(
+            unescape(F.substring_index(role.substr(F.lit(2), F.length(role)), END, 1), breaks=True).alias("role"),
+            unescape(F.substring_index(rest, END, 1)).alias("text"),
+        )
+
+    return F.transform(F.slice(pieces, F.lit(2), F.size(pieces) - 1), turn)
 
 
 def loss_text(formatted: Column, spans: Column) -> Column:

@@ -1,9 +1,8 @@
 """Staging and lifecycle measures of Silver records.
 
-The measures are read straight off each record's history arrays (sorted
-``(status, date)`` pairs, ``array_position``, ``array_contains``), so
-deriving the lifecycle needs no unnest, no self-join and no shuffle: it is
-a projection of the staged rows, inside generated code.
+The measures are read straight off each record's history arrays, so deriving
+the lifecycle needs no unnest, no self-join and no shuffle: it is a projection
+of the staged rows.
 """
 
 from __future__ import annotations
@@ -46,22 +45,10 @@ def stage_silver(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def events_by_status() -> Column:
-    """The history as ``(status, date)`` pairs sorted by status, then date.
-
-    In this order the first pair of a status holds its earliest date, so
-    first times are found with ``array_position`` instead of a lambda, and
-    the expression stays inside generated code. Event dates of a staged
-    history are never NULL.
-    """
-    return F.sort_array(F.arrays_zip(F.col("history_status").alias("s"), F.col("history_date").alias("d")))
-
-
-def first_time_of(status: str, events: Column | None = None) -> Column:
+def first_time_of(status: str) -> Column:
     """Earliest history date whose status equals ``status``; NULL if none."""
-    ev = events_by_status() if events is None else events
-    pos = F.array_position(ev["s"], F.lit(status))
-    return F.when(pos > 0, F.element_at(ev["d"], pos.cast("int")))
+    events = F.arrays_zip(F.col("history_status").alias("s"), F.col("history_date").alias("d"))
+    return F.array_min(F.filter(events, lambda event: event["s"] == status))["d"]
 
 
 def has_status(status: str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.numeric import ratio_round
-from mercato.operators.lifecycle import current_records, events_by_status, first_time_of, has_status, stage_silver
+from mercato.operators.lifecycle import current_records, first_time_of, has_status, stage_silver
 from mercato.operators.marts import checked_broadcast, join_rates, priced_amount, usable_rate
 from mercato.operators.validate import sales_columns
 from mercato.plans import retail
@@ -237,33 +237,29 @@ def status_step_latency(staged: DataFrame) -> DataFrame:
     PENDING and from first PENDING to first COMPLETED, per store and hour of
     creation: slow tills show up as long steps. A step whose end is missing
     is left out of its median; ``n_*`` count the steps measured."""
-    events = events_by_status()
-    rows = staged.select(
-        "store_id",
-        first_time_of(retail.CREATED, events).alias("_c"),
-        first_time_of(retail.PENDING, events).alias("_p"),
-        first_time_of(retail.COMPLETED, events).alias("_d"),
-    ).where(F.col("_c").isNotNull())
-    steps = rows.select(
+    times = staged.select(
         "store_id",
-        F.hour("_c").cast("int").alias("hour"),
-        minutes_between(F.col("_c"), F.col("_p")).alias("to_pending"),
-        minutes_between(F.col("_p"), F.col("_d")).alias("to_completed"),
-    )
-    keys = ["store_id", "hour"]
-    pending = nearest_rank_percentiles(steps, keys, "to_pending", [50]).select(
-        *keys, F.col("n").alias("n_to_pending"), F.col("p50").alias("median_to_pending")
-    )
-    completed = nearest_rank_percentiles(steps, keys, "to_completed", [50]).select(
-        *keys, F.col("n").alias("n_to_completed"), F.col("p50").alias("median_to_completed")
-    )
-    joined = pending.join(completed, keys, "full")
-    return joined.select(
-        *keys,
-        F.coalesce("n_to_pending", F.lit(0)).cast("bigint").alias("n_to_pending"),
-        "median_to_pending",
-        F.coalesce("n_to_completed", F.lit(0)).cast("bigint").alias("n_to_completed"),
-        "median_to_completed",
+        first_time_of(retail.CREATED).alias("_c"),
+        first_time_of(retail.PENDING).alias("_p"),
+        first_time_of(retail.COMPLETED).alias("_d"),
+    )
+
+    def step(name: str, start: str, end: str) -> Column:
+        minutes = minutes_between(F.col(start), F.col(end)).alias("minutes")
+        return F.struct(F.hour("_c").cast("int").alias("hour"), F.lit(name).alias("step"), minutes)
+
+    # Both steps in one table: the histories are read and searched once.
+    steps = times.select("store_id", F.inline(F.array(step("to_pending", "_c", "_p"), step("to_completed", "_p", "_d"))))
+    medians = nearest_rank_percentiles(steps.where("hour is not null"), ["store_id", "hour", "step"], "minutes", [50])
+
+    def of(name: str, value: str) -> Column:
+        return F.max(F.when(F.col("step") == name, F.col(value)))
+
+    return medians.groupBy("store_id", "hour").agg(
+        F.coalesce(of("to_pending", "n"), F.lit(0)).cast("bigint").alias("n_to_pending"),
+        of("to_pending", "p50").alias("median_to_pending"),
+        F.coalesce(of("to_completed", "n"), F.lit(0)).cast("bigint").alias("n_to_completed"),
+        of("to_completed", "p50").alias("median_to_completed"),
     )
 
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
+from mercato import schemas
+from mercato.operators import lifecycle as L
+from mercato.operators import reports as R
 from mercato.operators import validate as V
 
 # HotSpot interprets longer methods for good.
@@ -39,3 +43,16 @@ def test_validation_is_compiled(spark, tmp_path, capsys):
     assert logs.count() == 1
     assert longest_method(sales, capsys) < LONGEST_METHOD
     assert longest_method(logs, capsys) < LONGEST_METHOD
+
+
+def test_step_latency_is_compiled_and_reads_histories_once(spark, capsys):
+    at = [dt.datetime(2026, 1, 1, 10, minute, tzinfo=dt.timezone.utc) for minute in (0, 7, 9)]
+    rows = [
+        ("T1", "S", 1.0, "CLP", ["CREATED", "PENDING", "COMPLETED"], at, at[0], "1"),
+        ("T2", "S", 1.0, "CLP", ["CREATED", "PENDING"], at[:2], at[0], "1"),
+        ("T3", "S", 1.0, "CLP", ["PENDING"], at[:1], at[0], "1"),
+    ]
+    found = R.status_step_latency(L.stage_silver(spark.createDataFrame(rows, schemas.SILVER)))
+    assert [tuple(r) for r in found.collect()] == [("S", 10, 2, 7, 1, 2)]
+    assert longest_method(found, capsys) < LONGEST_METHOD
+    assert plan(found, "simple", capsys).count("ExistingRDD") == 1

@@ -455,8 +455,11 @@ def product_refunds(sales: DataFrame, logs: DataFrame) -> DataFrame:
         F.max(F.col("status") == retail.COMPLETED).alias("completed"), F.max(F.col("status") == retail.REFUNDED).alias("refunded")
     )
     completed = sales.select("transaction_id", "sku", "currency").join(reached.where("completed"), "transaction_id")
-    products = completed.groupBy("sku", "currency").agg(
-        F.count("sku").alias("completed_sales"), F.count_if("refunded").alias("refunded_sales")
+    # Read twice below, so written once: the feeds behind it are costly to parse.
+    products = cut_lineage(
+        completed.groupBy("sku", "currency").agg(
+            F.count("sku").alias("completed_sales"), F.count_if("refunded").alias("refunded_sales")
+        )
     )
     shares = products.groupBy("currency").agg((F.sum("refunded_sales") / F.sum("completed_sales")).alias("share"))
     expected = F.col("completed_sales") * F.col("share")

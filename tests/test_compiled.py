@@ -9,6 +9,7 @@ from mercato import schemas
 from mercato.operators import lifecycle as L
 from mercato.operators import reports as R
 from mercato.operators import validate as V
+from mercato.plans import reports
 
 # HotSpot interprets longer methods for good.
 LONGEST_METHOD = 8000
@@ -56,3 +57,11 @@ def test_step_latency_is_compiled_and_reads_histories_once(spark, capsys):
     assert [tuple(r) for r in found.collect()] == [("S", 10, 2, 7, 1, 2)]
     assert longest_method(found, capsys) < LONGEST_METHOD
     assert plan(found, "simple", capsys).count("ExistingRDD") == 1
+
+
+def test_product_refunds_parse_the_feeds_once(spark, tmp_path):
+    feed(spark, tmp_path, "sale_feed", ["T1,S,P,5,CLP", "T2,S,P,5,CLP"])
+    feed(spark, tmp_path, "status_feed", [f"{t},{s},2026-01-01T10:00:00Z" for t, s in (("T1", "COMPLETED"), ("T2", "COMPLETED"), ("T2", "REFUNDED"))])
+    found = reports.product_refunds(spark, str(tmp_path))
+    assert not found.inputFiles()
+    assert [tuple(r)[:5] for r in found.collect()] == [("P", "CLP", 2, 1, 1.0)]

@@ -3,7 +3,10 @@ written under its declared schema."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from mercato.operators import validate as V
+from mercato.sources import sinks
 from mercato.sources.tables import scan_text_lines
 
 
@@ -52,3 +55,10 @@ def test_load_seed_csv_replaces_the_rates_table(spark, tmp_path):
         ("ARS", Decimal("800.000000")), ("CLP", Decimal("950.000000")), ("PEN", Decimal("3.700000"))
     ]
     assert [(r.currency, r.rate_to_usd) for r in second] == [("CLP", Decimal("931.250000"))]
+
+
+def test_a_replaced_day_gets_few_files_however_many_tasks_write(spark, tmp_path):
+    rows = spark.range(400).select("id", F.expr("date_add(date'2026-06-01', int(id % 3))").alias("day")).repartition(8)
+    sinks.replace_days(rows, str(tmp_path / "days"), "day", lambda day: True)
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 400
+    assert len(list(tmp_path.glob("days/day=*/part-*.parquet"))) == 3

@@ -36,11 +36,7 @@ def nested_to_json(col: Column) -> Column:
 def history_to_json(status: Column, date: Column) -> Column:
     """Pair parallel status and date arrays place by place as a JSON array
     of ``{status, date}`` objects."""
-    pairs = F.transform(
-        F.arrays_zip(status.alias("s"), date.alias("d")),
-        lambda e: F.struct(e["s"].alias("status"), e["d"].alias("date")),
-    )
-    return nested_to_json(pairs)
+    return nested_to_json(F.arrays_zip(status.alias("status"), date.alias("date")))
 
 
 def parse_json(text: Column) -> Column:

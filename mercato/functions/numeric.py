@@ -9,6 +9,8 @@ one exact step with integral division (``div``), which never loses digits.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,7 +37,9 @@ def ratio_round(numerator: Column, denominator: Column, places: int, precision:
 def hours_between(start: Column, end: Column) -> Column:
     """Hours from ``start`` to ``end`` rounded half away from zero to 2 places.
 
-    Negative when ``end`` precedes ``start``; NULL if either is NULL.
+    Negative when ``end`` precedes ``start``; NULL if either is NULL. Counted in whole
+    hundredths of an hour, of 36,000,000 microseconds each.
     """
     micros = F.timestamp_diff("MICROSECOND", start, end)
-    return ratio_round(micros, F.lit(3_600_000_000), 2, precision=12)
+    hundredths = F.call_function("div", F.abs(micros) + F.lit(18_000_000), F.lit(36_000_000)) * F.sign(micros).cast("bigint")
+    return (hundredths.cast("decimal(12,0)") * F.lit(Decimal("0.01"))).cast("decimal(12,2)")

@@ -1,14 +1,14 @@
 """Nesting: one record per transaction with its sorted status history.
 
-The Silver build is shaped so that it shuffles each feed once, by
-transaction id, and the join reuses both partitionings:
+The Silver build is shaped so that the logs, the larger feed, are shuffled once
+and grouped once, by transaction id:
 
 1. ``one_row_per_key`` picks one sale per id (a window over the id).
 2. ``drop_hot_orphans`` removes, without a shuffle, the logs of very hot ids
    that have no sale: such an id (a replaying terminal) can hold a third of
    all lines, and shuffling it would load one task with all of them.
-3. The remaining logs are semi-joined to the sale ids, so orphans never
-   reach the grouping, then collected per id and sorted inside the array.
+3. Sales and the remaining logs are put under one another and grouped by id in a
+   single pass, which needs no join; groups without a sale are dropped.
 """
 
 from __future__ import annotations
@@ -58,33 +58,39 @@ def drop_hot_orphans(
 ) -> DataFrame:
     """Remove the rows of hot keys that have no parent row, map-side.
 
-    ``parents`` must hold one row per key. The hot keys are found by a
+    ``parents`` hold every key that has a parent row. The hot keys are found by a
     combined count and matched to ``parents`` with a broadcast of the hot
     set (size bounded by ``hot_keys``); the logs are then filtered with a
     broadcast anti join, which needs no shuffle of the logs.
     """
     keys = _keys(key)
     hot = hot_keys(logs, keys, share)
-    hot_orphans = hot.join(parents.select(*keys), keys, "left_anti")
+    sold = parents.select(*keys).join(F.broadcast(hot), keys, "left_semi").distinct()
+    hot_orphans = hot.join(F.broadcast(sold), keys, "left_anti")
     return logs.join(F.broadcast(hot_orphans), keys, "left_anti")
 
 
 def sort_history(events: Column) -> Column:
     """Sort an array of ``struct(date, status)`` by date, then status."""
-    return F.array_sort(events)
+    return F.sort_array(events)
 
 
-def collect_history(logs: DataFrame, key: Keys, status: str, date: str) -> DataFrame:
+def collect_history(logs: DataFrame, key: Keys, status: str, date: str, sale: str | None = None) -> DataFrame:
     """Per key, its events as parallel ``history_status`` / ``history_date``
-    arrays sorted by date, ties by status; repeated events stay."""
+    arrays sorted by date, ties by status; repeated events stay.
+
+    With ``sale``, a column that is filled on one row per key and NULL on those of
+    events, the same pass also returns that value.
+    """
     keys = _keys(key)
-    grouped = logs.groupBy(*keys).agg(
-        sort_history(F.collect_list(F.struct(F.col(date).alias("d"), F.col(status).alias("s")))).alias("_h")
-    )
+    event = F.struct(F.col(date).alias("date"), F.col(status).alias("status"))
+    found = [] if sale is None else [F.first(sale, ignorenulls=True).alias(sale)]
+    events = F.collect_list(event if sale is None else F.when(F.col(sale).isNull(), event))
+    # Dealt by key first, each key is gathered whole at once; partial groups would be sorted and moved for nothing.
+    # Ids often begin alike: with a hash in front, sorting them compares numbers.
+    grouped = logs.repartition(*keys).groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(sort_history(events).alias("_h"), *found)
     return grouped.select(
-        *keys,
-        F.transform("_h", lambda e: e["s"]).alias("history_status"),
-        F.transform("_h", lambda e: e["d"]).alias("history_date"),
+        *keys, *([] if sale is None else [sale]), F.col("_h.status").alias("history_status"), F.col("_h.date").alias("history_date")
     )
 
 
@@ -93,21 +99,21 @@ def attach_history(
     logs: DataFrame,
     key: Keys = "transaction_id",
     hot_share: float = HOT_KEY_SHARE,
+    parents: DataFrame | None = None,
 ) -> DataFrame:
-    """Sales (one row per key) left-joined to their sorted histories.
+    """Sales (one row per key) with their sorted histories.
 
-    A sale without logs gets empty arrays; logs without a sale vanish.
+    A sale without logs gets empty arrays; logs without a sale vanish, and so do
+    those with a NULL in their key. ``parents`` may name rows with the same keys that
+    cost less to read than ``sales``; there, keys may repeat.
     """
     keys = _keys(key)
-    logs = drop_hot_orphans(logs, sales, keys, hot_share)
-    kept = logs.join(sales.select(*keys), keys, "left_semi")
-    histories = collect_history(kept, keys, "status", "status_date")
-    joined = sales.join(histories, keys, "left")
-    empty_status = F.array().cast("array<string>")
-    empty_dates = F.array().cast("array<timestamp>")
-    return joined.withColumn("history_status", F.coalesce("history_status", empty_status)).withColumn(
-        "history_date", F.coalesce("history_date", empty_dates)
-    )
+    logs = drop_hot_orphans(logs.dropna(subset=keys), sales if parents is None else parents, keys, hot_share)
+    sale = F.struct(*[name for name in sales.columns if name not in keys])
+    events = logs.select(*keys, "status", "status_date")
+    rows = sales.select(*keys, sale.alias("_sale")).unionByName(events, allowMissingColumns=True)
+    histories = collect_history(rows, keys, "status", "status_date", sale="_sale")
+    return histories.where(F.col("_sale").isNotNull()).select(*keys, "_sale.*", "history_status", "history_date")
 
 
 def nest_record(df: DataFrame, processed_at: Column, batch_id: Column, keep: Sequence[str] = ()) -> DataFrame:

@@ -42,7 +42,7 @@ def routed_feeds(spark: SparkSession, folder: str, days: list[dt.date] | None =
 def silver_records(valid_sales: DataFrame, valid_logs: DataFrame, batch_id: Column, processed_at: Column) -> DataFrame:
     """Valid sales and logs nested into Silver records, one per id."""
     first = nesting.first_sale_per_id(valid_sales)
-    joined = nesting.attach_history(first, valid_logs)
+    joined = nesting.attach_history(first, valid_logs, parents=valid_sales)
     return nesting.nest_record(joined, processed_at, batch_id)
 
 
@@ -60,7 +60,9 @@ def stage_routed(sales: DataFrame, logs: DataFrame, path: str) -> tuple[DataFram
         .withColumn("source", F.lit("sales"))
         .unionByName(V.both_sides(logs, V.logs_columns()).withColumn("source", F.lit("logs")), allowMissingColumns=True)
     )
-    both.write.mode("overwrite").partitionBy("source", "side").parquet(path)
+    # Nearly every id is new, so a dictionary of them would be built in vain.
+    plain = {"parquet.enable.dictionary#transaction_id": "false"}
+    both.write.mode("overwrite").options(**plain).partitionBy("source", "side").parquet(path)
     return read_routed(both.sparkSession.read.schema(both.schema).parquet(path))
 
 
@@ -144,7 +146,7 @@ def daily_batch_silver(
     vl = vl.withColumn("delivery_day", file_day(F.col("file_name")))
     batch = F.concat(F.date_format("delivery_day", "yyyyMMdd"), F.lit("000000"))
     first = nesting.first_sale_per_id(vs, ["delivery_day", "transaction_id"])
-    joined = nesting.attach_history(first, vl, ["delivery_day", "transaction_id"])
+    joined = nesting.attach_history(first, vl, ["delivery_day", "transaction_id"], parents=vs)
     silver = nesting.nest_record(joined, run_time(processed_at), batch, keep=["delivery_day"])
     sinks.replace_days(silver, f"{out}/silver", "delivery_day", lambda day: rebuilt is None or day in rebuilt)
     back = spark.read.schema(silver.schema).parquet(f"{out}/silver")

@@ -220,3 +220,15 @@ def test_hot_orphan_ids_are_dropped_before_the_shuffle(spark):
     rows = {r.transaction_id: len(r.history_status) for r in guarded.collect()}
     assert rows == {"TX-1": 12, "TX-2": 2}
     assert sorted(map(tuple, guarded.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_histories_are_attached_in_one_grouping_without_a_sort_merge_join(spark):
+    from mercato.operators import nesting
+
+    # Made-up rows: a sale with two logs, one without any, and a key that is partly NULL.
+    sales = spark.createDataFrame([("D", "A", 1), ("D", "B", 2), (None, "A", 3)], "day string, id string, n int")
+    logs = [("D", "A", "Z", 2), ("D", "A", "Y", 2), ("D", "C", "Y", 1), (None, "A", "Y", 1)]
+    events = spark.createDataFrame(logs, "day string, id string, status string, s int").selectExpr("day", "id", "status", "timestamp_seconds(s) status_date")
+    found = nesting.attach_history(sales, events, ["day", "id"])
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.n: (r.day, r.id, r.history_status) for r in found.collect()} == {1: ("D", "A", ["Y", "Z"]), 2: ("D", "B", []), 3: (None, "A", [])}

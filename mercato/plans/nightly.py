@@ -72,7 +72,8 @@ def transaction_nights(sales: DataFrame, logs: DataFrame) -> DataFrame:
     def first(status: str) -> Column:
         return F.min(F.when(F.col("status") == status, F.col("status_date")))
 
-    nights = events.groupBy("transaction_id", "day").agg(
+    # Ids often begin alike: with a hash in front, sorting them compares numbers.
+    nights = events.groupBy(F.xxhash64("transaction_id").alias("_hash"), "transaction_id", "day").agg(
         F.min("sale").alias("sale"),
         F.count("status").alias("logs"),
         first(retail.CREATED).alias("created"),
@@ -133,7 +134,8 @@ def nightly_runs(
         number = int(report.rpartition("=")[2])
         last, waited = done.agg(F.max("delivery_day"), F.max_by("waiting_logs", "delivery_day")).first()
     files = [read_table(spark, folder, name).select("file_name") for name in ("sale_feed", "status_feed")]
-    delivered = files[0].unionByName(files[1]).select(file_day(F.col("file_name")).alias("day")).distinct().collect()
+    names = files[0].unionByName(files[1]).distinct()
+    delivered = names.select(file_day(F.col("file_name")).alias("day")).distinct().collect()
     end = dt.date.fromisoformat(until) if until else dt.date.max
     days = sorted(row.day for row in delivered if row.day and row.day <= end and (last is None or row.day > last))
     if not days:
@@ -209,8 +211,9 @@ def nightly_runs(
 
     gold = M.gold_from_sums(M.added_sums(sums.read(number + 1)), rates)
     gold = sinks.materialize_table(gold, modelling.GOLD_TABLE, f"{out}/{modelling.GOLD_TABLE}")
-    staged = L.stage_silver(newest_records(silver.read(number + 1)))
-    modelling.record_checks(modelling.run_checks(staged, L.lifecycle(staged), gold, rates), f"{out}/{modelling.CHECKS_TABLE}")
+    # Every staged row once, with all columns that the checks of staging and lifecycle read.
+    life = cut_lineage(L.lifecycle(L.stage_silver(newest_records(silver.read(number + 1)))))
+    modelling.record_checks(modelling.run_checks(life, life, gold, rates), f"{out}/{modelling.CHECKS_TABLE}")
     target = next_version(spark, f"{out}/runs")
     done.unionByName(runs).write.parquet(target)
     return spark.read.parquet(target).orderBy("delivery_day")

@@ -77,3 +77,15 @@ def test_an_equal_line_of_an_earlier_file_keeps_its_place(spark, tmp_path):
     assert [(r.new_transactions, r.changed_transactions, int(r.total_sales_usd)) for r in report.collect()] == [(1, 0, 5), (0, 0, 5), (0, 0, 5)]
     (record,) = nightly.newest_records(nightly.silver_log(spark, str(tmp_path / "out")).read()).collect()
     assert (record.raw_amount, record.file_name[0:2], record.batch_id) == (5.0, "a/", "20260101000000")
+
+
+def test_checks_after_a_run_read_silver_once(spark, tmp_path, monkeypatch):
+    # Made-up feeds of one transaction.
+    for name, line in (("sale_feed", "T1,S,P,5,CLP"), ("status_feed", "T1,CREATED,2026-01-01T10:00:00Z")):
+        rows = [("hub-000/feed_20260101.csv", i + 1, text) for i, text in enumerate(["header", line])]
+        spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.createDataFrame([("CLP", 900.0)], "currency string, rate_to_usd double").write.parquet(f"{tmp_path}/fx_rates.parquet")
+    run_checks, read = modelling.run_checks, []
+    monkeypatch.setattr(modelling, "run_checks", lambda *models: read.extend(m.inputFiles() for m in models[:2]) or run_checks(*models))
+    assert nightly.nightly_runs(spark, str(tmp_path), out=f"{tmp_path}/out").first().new_transactions == 1
+    assert read == [[], []]

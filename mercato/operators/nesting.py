@@ -86,9 +86,10 @@ def collect_history(logs: DataFrame, key: Keys, status: str, date: str, sale: st
     event = F.struct(F.col(date).alias("date"), F.col(status).alias("status"))
     found = [] if sale is None else [F.first(sale, ignorenulls=True).alias(sale)]
     events = F.collect_list(event if sale is None else F.when(F.col(sale).isNull(), event))
-    # Dealt by key first, each key is gathered whole at once; partial groups would be sorted and moved for nothing.
+    # Dealt and sorted by key first, each key is gathered whole in one pass (see ``grouping_in_order``).
     # Ids often begin alike: with a hash in front, sorting them compares numbers.
-    grouped = logs.repartition(*keys).groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(sort_history(events).alias("_h"), *found)
+    by_key = logs.repartition(*keys).withColumn("_hash", F.xxhash64(*keys)).sortWithinPartitions("_hash", *keys)
+    grouped = by_key.groupBy("_hash", *keys).agg(sort_history(events).alias("_h"), *found)
     return grouped.select(
         *keys, *([] if sale is None else [sale]), F.col("_h.status").alias("history_status"), F.col("_h.date").alias("history_date")
     )
@@ -105,7 +106,8 @@ def attach_history(
 
     A sale without logs gets empty arrays; logs without a sale vanish, and so do
     those with a NULL in their key. ``parents`` may name rows with the same keys that
-    cost less to read than ``sales``; there, keys may repeat.
+    cost less to read than ``sales``; there, keys may repeat. Run it within
+    ``grouping_in_order``, which saves sorting the events again.
     """
     keys = _keys(key)
     logs = drop_hot_orphans(logs.dropna(subset=keys), sales if parents is None else parents, keys, hot_share)
@@ -134,8 +136,12 @@ def nest_record(df: DataFrame, processed_at: Column, batch_id: Column, keep: Seq
 
 
 def first_sale_per_id(valid_sales: DataFrame, key: Keys = "transaction_id") -> DataFrame:
-    """The sale line with the smallest (file_name, line_no) of each id."""
-    return one_row_per_key(valid_sales, key, [F.col("file_name"), F.col("line_no")])
+    """The sale line with the smallest (file_name, line_no) of each id.
+
+    Ids often begin alike: with a hash in front, sorting them compares numbers.
+    """
+    hashed = valid_sales.withColumn("_hash", F.xxhash64(*_keys(key)))
+    return one_row_per_key(hashed, ["_hash", *_keys(key)], [F.col("file_name"), F.col("line_no")]).drop("_hash")
 
 
 def cogroup_by_key(sales: DataFrame, logs: DataFrame, key: str = "transaction_id") -> DataFrame:

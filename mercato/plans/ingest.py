@@ -12,7 +12,7 @@ from mercato.operators import nesting
 from mercato.operators import validate as V
 from mercato.plans import retail
 from mercato.schemas import SILVER_COLUMNS
-from mercato.session import cut_lineage, published_dir
+from mercato.session import cut_lineage, grouping_in_order, published_dir
 from mercato.sources import sinks
 from mercato.sources.tables import read_feed, read_silver
 from mercato.sources.versions import next_version
@@ -60,8 +60,8 @@ def stage_routed(sales: DataFrame, logs: DataFrame, path: str) -> tuple[DataFram
         .withColumn("source", F.lit("sales"))
         .unionByName(V.both_sides(logs, V.logs_columns()).withColumn("source", F.lit("logs")), allowMissingColumns=True)
     )
-    # Nearly every id is new, so a dictionary of them would be built in vain.
-    plain = {"parquet.enable.dictionary#transaction_id": "false"}
+    # Nearly every id and time is new, so dictionaries of them would be built in vain.
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name in ("transaction_id", "status_date")}
     both.write.mode("overwrite").options(**plain).partitionBy("source", "side").parquet(path)
     return read_routed(both.sparkSession.read.schema(both.schema).parquet(path))
 
@@ -104,7 +104,8 @@ def publish_silver(sales: DataFrame, logs: DataFrame, batch_id: str, processed_a
     silver = silver_records(vs, vl, F.lit(batch_id), run_time(processed_at))
     spark = sales.sparkSession
     target = next_version(spark, f"{out}/silver")
-    sinks.sink_nested_parquet(silver, target)
+    with grouping_in_order(spark):
+        sinks.sink_nested_parquet(silver, target)
     sinks.sink_reject_audit(rejects, next_version(spark, f"{out}/audit"))
     return read_silver(spark, target)
 
@@ -148,7 +149,8 @@ def daily_batch_silver(
     first = nesting.first_sale_per_id(vs, ["delivery_day", "transaction_id"])
     joined = nesting.attach_history(first, vl, ["delivery_day", "transaction_id"], parents=vs)
     silver = nesting.nest_record(joined, run_time(processed_at), batch, keep=["delivery_day"])
-    sinks.replace_days(silver, f"{out}/silver", "delivery_day", lambda day: rebuilt is None or day in rebuilt)
+    with grouping_in_order(spark):
+        sinks.replace_days(silver, f"{out}/silver", "delivery_day", lambda day: rebuilt is None or day in rebuilt)
     back = spark.read.schema(silver.schema).parquet(f"{out}/silver")
     return back.select("delivery_day", *SILVER_COLUMNS)
 

@@ -15,7 +15,7 @@ from mercato.operators import lifecycle as L
 from mercato.operators import marts as M
 from mercato.operators import nesting
 from mercato.plans import ingest, modelling, retail
-from mercato.session import cut_lineage, published_dir
+from mercato.session import cut_lineage, grouping_in_order, published_dir
 from mercato.sources import sinks
 from mercato.sources.keyed_log import KeyedLog
 from mercato.sources.tables import read_rates, read_table
@@ -204,7 +204,8 @@ def nightly_runs(
     run_at = ingest.run_time(processed_at or ingest.run_parameters()[1])
     batch = F.concat(F.date_format("day", "yyyyMMdd"), F.lit("000000"))
     nested = nesting.attach_history(rebuilt, all_logs.drop("day"))
-    silver.write(nesting.nest_record(nested, run_at, batch, keep=["file_name", "line_no"]).unionByName(moved), number)
+    with grouping_in_order(spark):
+        silver.write(nesting.nest_record(nested, run_at, batch, keep=["file_name", "line_no"]).unionByName(moved), number)
     waiting.write(new_logs.join(rebuilt, "transaction_id", "left_anti").join(records, "transaction_id", "left_anti"), number)
     sums.write(M.added_sums(changes), number)
     sinks.sink_reject_audit(rejects, f"{out}/audit/run={number:06d}")

@@ -232,3 +232,19 @@ def test_histories_are_attached_in_one_grouping_without_a_sort_merge_join(spark)
     found = nesting.attach_history(sales, events, ["day", "id"])
     assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
     assert {r.n: (r.day, r.id, r.history_status) for r in found.collect()} == {1: ("D", "A", ["Y", "Z"]), 2: ("D", "B", []), 3: (None, "A", [])}
+
+
+def test_histories_are_gathered_in_one_sorted_pass(spark):
+    from mercato.operators import nesting
+    from mercato.session import grouping_in_order
+
+    setting = "spark.sql.execution.replaceHashWithSortAgg"
+    before = spark.conf.get(setting)
+    logs = spark.range(6).selectExpr("string(id % 2) id", "string(9 - id) status", "timestamp_seconds(id div 4) at")
+    with grouping_in_order(spark):
+        found = nesting.collect_history(logs, "id", "status", "at")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = {r.id: r.history_status for r in found.collect()}
+    assert plan.count("Aggregate(") == plan.count("SortAggregate(") == 1
+    assert rows == {"0": ["7", "9", "5"], "1": ["6", "8", "4"]}
+    assert spark.conf.get(setting) == before

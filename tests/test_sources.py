@@ -32,6 +32,14 @@ def test_scan_text_lines_numbers_every_line(spark, tmp_path):
     assert reasons == {2: None, 3: "CSV parse error: empty line", 4: None}
 
 
+def test_scan_text_lines_neither_stores_nor_moves_the_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("header\nTX-1\n")
+    lines = scan_text_lines(spark, str(tmp_path))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ExistingRDD" not in plan
+    assert sorted(map(tuple, lines.collect())) == [("a.csv", 1, "header"), ("a.csv", 2, "TX-1")]
+
+
 def test_run_parameters_share_one_clock_reading():
     import datetime as dt
 

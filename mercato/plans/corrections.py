@@ -14,7 +14,7 @@ from mercato.operators import validate as V
 from mercato.plans import ingest, retail
 from mercato.plans.modelling import silver_landing
 from mercato.schemas import SILVER_COLUMNS
-from mercato.session import cut_lineage, path_exists, published_dir
+from mercato.session import cut_lineage, grouping_in_order, path_exists, published_dir
 from mercato.sources import sinks
 from mercato.sources.keyed_log import KeyedLog
 from mercato.sources.tables import read_silver
@@ -46,6 +46,13 @@ def revenue_journal(spark: SparkSession, folder: str, out: str | None = None) ->
     return journal.read()
 
 
+def _matching(table: DataFrame, few: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The rows of a large ``table`` whose ``key`` is (or with ``left_anti``, is not)
+    among those of ``few`` rows. Only the few are held to look keys up; the table is
+    not sorted."""
+    return table.join(few.select(key).hint("shuffle_hash"), key, how)
+
+
 def replay_rejects(
     spark: SparkSession,
     folder: str,
@@ -74,17 +81,19 @@ def replay_rejects(
     recovered = cut_lineage(V.route_sales(lines, accepted).where(F.col("reason").isNull()))
 
     sales = V.valid_sales(recovered).withColumn("recovered", F.lit(True))
-    rivals = valid.join(sales.select("transaction_id"), "transaction_id", "left_semi").withColumn("recovered", F.lit(False))
-    first = nesting.first_sale_per_id(sales.unionByName(rivals)).where("recovered")
+    rivals = _matching(valid, sales, "transaction_id").withColumn("recovered", F.lit(False))
+    first = cut_lineage(nesting.first_sale_per_id(sales.unionByName(rivals)).where("recovered"))
     stamps = ingest.run_time(processed_at or clock[1]), F.lit(batch_id or clock[0])
-    rows = cut_lineage(nesting.nest_record(nesting.attach_history(first, logs), *stamps))
+    events = cut_lineage(_matching(logs, first, "transaction_id"))
+    with grouping_in_order(spark):
+        rows = cut_lineage(nesting.nest_record(nesting.attach_history(first, events), *stamps))
 
     silver = read_silver(spark, newest_version(spark, f"{out}/silver"))
     content = F.struct(*SILVER_COLUMNS[:6])
-    stored = silver.select("id", content.alias("_stored"))
-    changed = rows.join(stored, "id", "left").where(~F.col("_stored").eqNullSafe(content)).select(*SILVER_COLUMNS)
+    stored = _matching(silver, rows, "id").select("id", content.alias("_stored"))
+    changed = cut_lineage(rows.join(stored, "id", "left").where(~F.col("_stored").eqNullSafe(content)).select(*SILVER_COLUMNS))
     if not changed.isEmpty():
-        merged = silver.join(changed.select("id"), "id", "left_anti").unionByName(changed)
+        merged = _matching(silver, changed, "id", "left_anti").unionByName(changed)
         sinks.sink_nested_parquet(merged, next_version(spark, f"{out}/silver"))
     audit = sinks.read_reject_audit(spark, newest_version(spark, f"{out}/audit"))
     texts = recovered.select(F.lit("sales").alias("source"), F.col("line").alias("raw"))

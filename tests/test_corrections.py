@@ -96,3 +96,11 @@ def test_replayed_rejects_equal_a_build_under_the_wider_list(spark, tables, tmp_
     again = corrections.replay_rejects(spark, folder, added, "20270102000000", "2027-01-02T00:00:00Z", out)
     assert_same_rows(spark_rows(again.drop(*stamps)), spark_rows(rows.drop(*stamps)))
     assert published == [newest_version(spark, f"{out}/{name}") for name in ("silver", "audit")]
+
+
+def test_replay_looks_few_ids_up_without_sorting_the_large_table(spark):
+    large = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3), (None, 4)], "id string, n int")
+    few = spark.createDataFrame([("A",), ("A",), (None,)], "id string")
+    found, rest = corrections._matching(large, few, "id"), corrections._matching(large, few, "id", "left_anti")
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.n for r in found.collect()) == [1, 2] and sorted(r.n for r in rest.collect()) == [3, 4]
